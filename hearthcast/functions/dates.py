@@ -31,6 +31,12 @@ def season(day: ColumnOrName = "obs_date") -> dict[str, Column]:
     return {"month_of_year": F.month(day), "week_of_year": F.weekofyear(day)}
 
 
+def utc_clock(instant: ColumnOrName) -> Column:
+    """A zoned timestamp as the clock time that it had in UTC."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def date_array(days: Sequence[date]) -> Column:
     """A constant array of dates, passed to Spark as one literal however long it is."""
     texts = F.split(F.lit(",".join(map(date.isoformat, days))), ",") if days else F.array()

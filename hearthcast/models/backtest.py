@@ -80,7 +80,10 @@ def backtest(
 
 
 def fit_and_predict(
-    classifier: Classifier, train: DataFrame, test: DataFrame, predictors: Sequence[str] = PREDICTORS
+    classifier: Classifier,
+    train: DataFrame,
+    test: DataFrame,
+    predictors: Sequence[str] = PREDICTORS,
 ) -> tuple[DataFrame, Model]:
     """One step of a backtest on a split of your own: a call for every test row, and the model."""
     training_set = History(train, tuple(predictors)).everything()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.concurrency import map_concurrently
-from hearthcast.functions.numeric import call_up
+from hearthcast.functions.numeric import call_up, quoted
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,20 @@ class Model(ABC):
             rows = model.transform(rows, name)
         return rows.withColumn(output, F.array(*names)).drop(*names)
 
+    def transform_swapped(self, rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
+        """Score each row once per predictor, with only that one taken from another row.
+
+        ``rows`` has the predictors as two arrays, ``own`` and ``donor``. The result adds ``p_up``
+        and ``swapped``: the predictor's number counted from 1, or 0 for the row as it is.
+        """
+        values = (
+            f"if(swapped = {no + 1}, donor[{no}], own[{no}]) AS {quoted(name)}"
+            for no, name in enumerate(predictors)
+        )
+        variants = rows.withColumn("swapped", F.expr(f"explode(sequence(0, {len(predictors)}))"))
+        scored = self.transform(variants.selectExpr("*", *values))
+        return scored.select(*rows.columns, "swapped", "p_up")
+
 
 class Classifier(ABC):
     """A learning method with its settings.
@@ -60,7 +74,7 @@ class Classifier(ABC):
     def fit_many(
         cls, candidates: Sequence[Classifier], training_sets: Sequence[TrainingSet]
     ) -> list[Sequence[Model]]:
-        """For each training set, a model per candidate. Override this to share work between them."""
+        """For each training set, a model per candidate. Override this to let fits share work."""
         return fit_separately(candidates, training_sets)
 
 

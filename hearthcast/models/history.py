@@ -6,21 +6,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.numeric import all_present
 from hearthcast.models.base import TrainingSet
 from hearthcast.operators.folds import fold_layout, is_trainable, split_layout
 from hearthcast.operators.imputation import fill_with
-from hearthcast.operators.medians import exact_medians
+from hearthcast.operators.medians import medians_of
 from hearthcast.settings import LABEL, PREDICTORS, ROW_KEY, Schedule
 from hearthcast.sources.storage import stage
 
 
 @dataclass(frozen=True, order=True)
 class Fold:
-    """A test period and the training rows before it. Both are date ranges, which scans can skip by."""
+    """A test period and the training rows before it, as date ranges that scans can skip by."""
 
     number: int
     train_last_date: date | None
@@ -32,6 +32,13 @@ class Fold:
     n_test_complete: int
 
 
+def fold_number(folds: Sequence[Fold]) -> Column:
+    """Which of some consecutive folds tests a row's date; null before the first."""
+    day = F.col("obs_date")
+    latest_first = (F.when(day >= fold.test_first_date, fold.number) for fold in reversed(folds))
+    return F.coalesce(*latest_first, F.lit(None).cast("int"))
+
+
 @dataclass(frozen=True)
 class History:
     """One row per region and date, with the label and the predictors, and how to cut it in time."""
@@ -42,7 +49,10 @@ class History:
 
     @classmethod
     def staged(
-        cls, rows: DataFrame, predictors: Sequence[str] = PREDICTORS, schedule: Schedule = Schedule()
+        cls,
+        rows: DataFrame,
+        predictors: Sequence[str] = PREDICTORS,
+        schedule: Schedule = Schedule(),
     ) -> History:
         """Write the rows down once, since every fit reads them again."""
         columns = rows.select(*ROW_KEY, LABEL, *predictors)
@@ -93,7 +103,7 @@ class History:
         """Each fold's test rows, with nulls replaced by the medians of its own training rows."""
         needy = [fold for fold in folds if fold.n_train and fold.n_test_complete < fold.n_test]
         training_rows = [self.training_set(fold).rows for fold in needy]
-        medians = dict(zip(needy, exact_medians(training_rows, self.predictors)))
+        medians = dict(zip(needy, medians_of(training_rows, self.predictors)))
         return [
             fill_with(self.test_rows([fold]), self.predictors, medians.get(fold, {})).withColumn(
                 "fold", F.lit(fold.number)

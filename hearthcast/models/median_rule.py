@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthcast.concurrency import map_concurrently
 from hearthcast.functions.numeric import quoted
 from hearthcast.models.base import Classifier, Model, TrainingSet
-from hearthcast.operators.medians import exact_medians
+from hearthcast.operators.medians import medians_of
 from hearthcast.settings import LABEL
 
 
@@ -74,5 +74,5 @@ class MedianRule(Classifier):
                 for each in candidates
             ]
 
-        pairs = zip(tables, exact_medians(tables, features))
+        pairs = zip(tables, medians_of(tables, features))
         return map_concurrently(tables[0].sparkSession, lambda pair: fit_all(*pair), pairs)

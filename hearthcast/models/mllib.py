@@ -70,7 +70,8 @@ def exported_nodes(spark: SparkSession, ensemble: Transformer, value: Column) ->
         F.greatest("gain", F.lit(0.0)).alias("gain"),
     ).toArrow()
     prior = pc.mean(nodes.filter(pc.field("node") == 0)["value"])
-    return nodes.set_column(nodes.column_names.index("value"), "value", nodes["value"].fill_null(prior))
+    values = nodes["value"].fill_null(prior)
+    return nodes.set_column(nodes.column_names.index("value"), "value", values)
 
 
 @dataclass(frozen=True)

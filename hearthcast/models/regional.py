@@ -44,7 +44,8 @@ def backtest_by_region(
         trainable = np.flatnonzero(~np.isnan(x).any(axis=1) & ~np.isnan(label))
         calls = []
         for fold, first in enumerate(range(schedule.start, len(region), schedule.step)):
-            train, test = trainable[trainable < first - schedule.gap], slice(first, first + schedule.step)
+            train = trainable[trainable < first - schedule.gap]
+            test = slice(first, first + schedule.step)
             if len(train):
                 trees = Trees.of(_grow(forest, Binned.of(x[train], label[train])), forest.min_split)
                 filled = np.where(np.isnan(x[test]), np.median(x[train], axis=0), x[test])
@@ -95,15 +96,17 @@ def tune_by_region(
     regions = window.where(is_trainable(predictors)).groupBy("region_id")
     trials = regions.applyInPandas(try_candidates, _TRIAL_SCHEMA)
     per_region = ["region_id", "n_rows", "n_valid"]
-    rank = F.struct(-F.col("mean_mcc"), "candidate_no")
+    winner = F.min_by("candidate_no", F.struct(-F.col("mean_mcc"), "candidate_no"))
     return (
         trials.groupBy(*per_region, "candidate_no")
         .agg(F.avg(score_columns()["mcc"]).alias("mean_mcc"))
         .groupBy(*per_region)
-        .agg(F.min_by("candidate_no", rank).alias("candidate_no"), F.max("mean_mcc").alias("mean_mcc"))
+        .agg(winner.alias("candidate_no"), F.max("mean_mcc").alias("mean_mcc"))
     )
 
 
 def _grow(forest: RandomForest, data: Binned) -> pa.Table:
     n_tried = forest.n_tried(data.bins.shape[1])
-    return grow_forest(data, forest.n_trees, forest.max_depth, forest.min_leaf, n_tried, forest.seed)
+    return grow_forest(
+        data, forest.n_trees, forest.max_depth, forest.min_leaf, n_tried, forest.seed
+    )

@@ -46,7 +46,8 @@ class ResumableBacktest:
 
         def store(fitted: FittedFold) -> None:
             name = f"{_FOLD}{fitted.fold.number}"
-            storage.write_table(fitted.predictions().withColumn("run_no", F.lit(run_no)), self.path, name)
+            predictions = fitted.predictions().withColumn("run_no", F.lit(run_no))
+            storage.write_table(predictions, self.path, name)
             storage.mark_finished(self.history.spark, f"{self.path}/{name}")
 
         for some in batched(folds, _FOLDS_AT_A_TIME):

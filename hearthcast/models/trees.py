@@ -6,7 +6,7 @@ of an ensemble is set by its tree count and depth, never by the amount of traini
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,7 +26,7 @@ NODE_SCHEMA = (
     "value double, size double, gain double"
 )
 MAX_NODES = 4_000_000
-_CELLS_PER_STEP = 16_384
+_WALKS_AT_ONCE = 16_384
 
 
 def check_ensemble_size(n_trees: int, max_depth: int) -> None:
@@ -48,13 +48,13 @@ def as_arrays(matrix: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class Trees:
-    """A node table as arrays in which ``left``, ``right`` and ``roots`` are positions."""
+    """A node table as arrays. ``roots`` and ``children`` are positions; a leaf is its own child."""
 
     roots: np.ndarray
+    children: np.ndarray
+    is_split: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
     value: np.ndarray
     size: np.ndarray
 
@@ -65,36 +65,63 @@ class Trees:
         position = np.arange(len(nodes))
         root = position - column["node"]
         is_split = (column["feature"] >= 0) & (column["size"] >= min_split)
+        sides = [np.where(is_split, root + column[side], position) for side in ("left", "right")]
         return cls(
             roots=np.flatnonzero(column["node"] == 0),
-            feature=np.where(is_split, column["feature"], -1).astype(np.intp),
+            children=np.column_stack(sides),
+            is_split=is_split,
+            feature=column["feature"].clip(0).astype(np.intp),
             threshold=column["threshold"],
-            left=np.where(is_split, root + column["left"], position),
-            right=np.where(is_split, root + column["right"], position),
             value=column["value"],
             size=column["size"],
         )
 
+    def depth(self) -> int:
+        """The number of splits on the longest path."""
+        nodes, depth = self.roots, 0
+        while len(nodes := self.children[nodes[self.is_split[nodes]]].ravel()):
+            depth += 1
+        return depth
+
     def leaf_values(self, x: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row of ``x`` reaches in each tree: trees by rows."""
         cells, row_start = x.ravel(), np.arange(len(x)) * x.shape[1]
-        children = np.column_stack([self.left, self.right]).ravel()
         values = np.empty((len(self.roots), len(x)))
-        n_levels, step = sum(1 for _ in self.levels()), max(1, _CELLS_PER_STEP // len(x))
-        for first in range(0, len(self.roots), step):
-            node = self.roots[first : first + step, None]
-            for _ in range(n_levels):
-                tested = cells.take(row_start + self.feature.take(node))
-                node = children.take(2 * node + (tested > self.threshold.take(node)))
-            values[first : first + step] = self.value.take(node)
+        depth, n_at_once = self.depth(), max(1, _WALKS_AT_ONCE // len(x))
+        for first in range(0, len(self.roots), n_at_once):
+            node = self.roots[first : first + n_at_once, None]
+            for _ in range(depth):
+                node = self._step(node, cells.take(row_start + self.feature.take(node)))
+            values[first : first + n_at_once] = self.value.take(node)
         return values
 
-    def levels(self) -> Iterator[np.ndarray]:
-        """The split nodes at each depth, from the roots down."""
-        nodes = self.roots
-        while len(nodes := nodes[self.feature[nodes] >= 0]):
-            yield nodes
-            nodes = np.concatenate([self.left[nodes], self.right[nodes]])
+    def swap_effects(self, own: np.ndarray, donor: np.ndarray) -> np.ndarray:
+        """How each row's sum of leaf values changes when one predictor takes the donor's value.
+
+        A swap matters only from the first split at which the donor's value goes the other way.
+        So each row walks a tree once, and starts a detour for a predictor only at such a split.
+        """
+        n_rows, width = own.shape
+        effects, depth = np.zeros(own.size), self.depth()
+        row_start = np.arange(n_rows) * width
+        for root in self.roots:
+            node, is_detoured = np.full(n_rows, root), np.zeros(own.size, bool)
+            row = swapped = detour = np.empty(0, np.intp)
+            for _ in range(depth):
+                cell = row * width + self.feature.take(detour)
+                tested = np.where(cell == swapped, donor.take(cell), own.take(cell))
+                detour = self._step(detour, tested)
+                cell = row_start + self.feature.take(node)
+                other, node = self._step(node, donor.take(cell)), self._step(node, own.take(cell))
+                new = np.flatnonzero((other != node) & ~is_detoured.take(cell))
+                is_detoured[cell[new]] = True
+                row, swapped = np.append(row, new), np.append(swapped, cell[new])
+                detour = np.append(detour, other[new])
+            effects[swapped] += self.value.take(detour) - self.value.take(node.take(row))
+        return effects.reshape(own.shape)
+
+    def _step(self, node: np.ndarray, tested: np.ndarray) -> np.ndarray:
+        return self.children.take(2 * node + (tested > self.threshold.take(node)))
 
 
 @dataclass(frozen=True)
@@ -114,7 +141,11 @@ class TreeModel(Model):
 
     @classmethod
     def share(
-        cls, spark: SparkSession, tables: Sequence[pa.Table], predictors: Sequence[str], boosted: bool
+        cls,
+        spark: SparkSession,
+        tables: Sequence[pa.Table],
+        predictors: Sequence[str],
+        boosted: bool,
     ) -> list[TreeModel]:
         """One model per node table, all in a single broadcast."""
         if any(len(nodes) > MAX_NODES for nodes in tables):
@@ -165,6 +196,18 @@ class TreeModel(Model):
 
         return rows.withColumn(output, score(double_array(models[0].predictors)))
 
+    def transform_swapped(self, rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
+        if tuple(predictors) != self.predictors:
+            return super().transform_swapped(rows, predictors)
+
+        @F.arrow_udf("array<double>")
+        def score(own: pa.Array, donor: pa.Array) -> pa.Array:
+            trees, x = self.trees(), as_matrix(own)
+            effects = np.insert(trees.swap_effects(x, as_matrix(donor)), 0, 0.0, axis=1)
+            return as_arrays(self.probability(sum(trees.leaf_values(x))[:, None] + effects))
+
+        return rows.select("*", F.posexplode(score("own", "donor")).alias("swapped", "p_up"))
+
 
 def _probabilities(models: Sequence[TreeModel], x: np.ndarray) -> np.ndarray:
     """Rows by models. Models that differ only in their number of trees share one walk."""

@@ -1,117 +1,119 @@
-"""Exact medians of any number of rows in bounded memory.
+"""Exact medians of any number of rows, in bounded memory.
 
-Spark's ``median`` gathers every distinct value of a group in one task. Here quantile sketches
-first narrow each median down to a bracket that holds few values. Everything outside the bracket is
-then replaced by minus or plus infinity, which leaves the median where it is and gives ``median``
-only a few distinct values to gather. Each narrowing pass shrinks a bracket about 200-fold: one
-pass is enough for ten million rows per group, and three for hundreds of billions.
+Spark's ``median`` gathers every distinct value of a group in one task. Here a histogram finds the
+bucket that holds the middle, and the next pass looks only inside that bucket. The first histogram
+is logarithmic, later ones are linear, and once a bucket holds few values they are counted one by
+one. Tasks add up their buckets before the shuffle, so neither the number of rows nor a value that
+fills most of them matters. Two passes do for millions of rows, and four for a trillion.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from hearthcast.functions.numeric import quoted
-from hearthcast.operators.joins import stack
+from hearthcast.functions.numeric import double_array
+from hearthcast.operators.joins import broadcast_if_small, stack
+from hearthcast.sources.schemas import small_table
 
-MAX_BRACKET_VALUES = 50_000
-_GRID_STEPS = 1000
+N_BUCKETS = 20_000
 
+# Each way of numbering buckets never decreases with the value. The logarithmic one has 64 buckets
+# per factor of e, which covers all doubles with fewer than 100,000.
+_BUCKET = """CASE
+    WHEN n_inside IS NULL THEN signum(value) * rint(64 * (ln(abs(value) + 1e-6) + 14))
+    WHEN n_inside > {n_buckets} THEN rint((value - low) / (high - low) * {n_buckets})
+    ELSE value END"""
 
-def _doubles(values: Sequence[float]) -> str:
-    """SQL for a constant array of doubles, infinite ones included."""
-    return f"cast(split('{','.join(map(repr, values))}', ',') AS array<double>)"
 
+class _Search(NamedTuple):
+    """A median's place: among ``n_inside`` values from ``low`` to ``high``, after ``n_below``."""
 
-# The values inside a bracket at evenly spaced ranks, each off by less than one step of the grid.
-_SKETCH = f"""named_struct(
-    'n', count({{x}}),
-    'n_below', count_if({{x}} <= {{low}}),
-    'n_inside', count_if({{x}} > {{low}} AND {{x}} < {{high}}),
-    'grid', percentile_approx(
-        if({{x}} > {{low}} AND {{x}} < {{high}}, {{x}}, NULL),
-        {_doubles([step / _GRID_STEPS for step in range(_GRID_STEPS + 1)])},
-        {2 * _GRID_STEPS}))"""
-_MEDIAN = """median(CASE
-    WHEN {x} < {low} THEN double('-inf') WHEN {x} > {high} THEN double('inf') ELSE {x} END)"""
-
-
-class _Bracket(NamedTuple):
-    """Bounds on the middle values, with at most ``n_inside`` values strictly between them."""
-
+    target: int
     low: float = -math.inf
     high: float = math.inf
-    n_inside: float = math.inf
-
-    def narrowed(self, sketch: Row) -> _Bracket:
-        """Move both bounds to the grid points that enclose the middle despite the sketch's error."""
-        if sketch.n_inside == 0:
-            return self._replace(n_inside=0)
-        per_step = sketch.n_inside / _GRID_STEPS
-        middle = (sketch.n + 1) / 2 - sketch.n_below
-        first = min(math.floor((middle - 2) / per_step) - 1, _GRID_STEPS)
-        last = max(math.ceil((middle + 2) / per_step) + 1, 0)
-        return _Bracket(
-            sketch.grid[first] if first >= 0 else self.low,
-            sketch.grid[last] if last <= _GRID_STEPS else self.high,
-            (min(last, _GRID_STEPS) - max(first, 0) + 2) * per_step,
-        )
+    n_below: int = 0
+    n_inside: int | None = None
+    n_values: int | None = None
+
+
+_SEARCH_SCHEMA = "target int, low double, high double, n_below long, n_inside long, n_values long"
 
 
-def exact_medians(
-    groups: Sequence[DataFrame], columns: Sequence[str], max_values: int = MAX_BRACKET_VALUES
+def medians_of(
+    tables: Sequence[DataFrame],
+    columns: Sequence[str],
+    rank_error: float = 0.0,
+    n_buckets: int = N_BUCKETS,
 ) -> list[dict[str, float]]:
     """For each of a few tables, the median of every named column that has a value.
 
     All tables and columns share the same passes. Values must be finite or null. With an even
-    count the median is the mean of the middle two. ``max_values`` bounds the distinct values
-    that a task gathers for one median.
+    count the median is the mean of the middle two. A ``rank_error`` ends a search as soon as its
+    result is within that share of the values from the middle, which saves passes on large tables.
     """
-    if max_values < 10:
-        raise ValueError("max_values must be at least 10")
-    medians: list[dict[str, float]] = [{} for _ in groups]
-    if not groups:
+    medians: list[dict[str, float]] = [{} for _ in tables]
+    if not tables:
         return medians
-    rows = stack([group.select(*columns) for group in groups], "group_no")
-    brackets = {name: [_Bracket()] * len(groups) for name in columns}
-
-    while any(bracket.n_inside > max_values for each in brackets.values() for bracket in each):
-        sketches = _aggregate(rows, _SKETCH, brackets)
-        for name, each in brackets.items():
-            brackets[name] = [
-                bracket.narrowed(sketches[no][name]) if no in sketches else _Bracket(n_inside=0)
-                for no, bracket in enumerate(each)
-            ]
-
-    for no, found in _aggregate(rows, _MEDIAN, brackets).items():
-        medians[no] = {name: found[name] for name in columns if found[name] is not None}
-        if not all(map(math.isfinite, medians[no].values())):
-            raise ValueError(f"a median is not finite: {medians[no]}")
+    cells = (
+        stack(tables, "table_no")
+        .select("table_no", F.posexplode(double_array(columns)).alias("column_no", "value"))
+        .selectExpr(f"table_no * {len(columns)} + column_no AS target", "value")
+    )
+    found: dict[int, float] = {}
+    searches = [_Search(target) for target in range(len(tables) * len(columns))]
+    while searches:
+        narrowed, searches = _narrow(cells, searches, n_buckets), []
+        for row in narrowed:
+            if row.median is not None:
+                found[row.target] = row.median
+            elif row.n_inside <= rank_error * row.n_values:
+                found[row.target] = (row.low + row.high) / 2
+            else:
+                searches.append(_Search(*(row[name] for name in _Search._fields)))
+    for target, median in sorted(found.items()):
+        medians[target // len(columns)][columns[target % len(columns)]] = median
     return medians
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of every named column that has a value."""
-    return exact_medians([rows], columns)[0]
-
-
-def _aggregate(
-    rows: DataFrame, template: str, brackets: Mapping[str, Sequence[_Bracket]]
-) -> dict[int, Row]:
-    """Run one aggregate per column, with each group's own bounds. Gives a row per group."""
-    aggregates = [
-        F.expr(
-            template.format(
-                x=f"double({quoted(name)})",
-                low=f"{_doubles([bracket.low for bracket in each])}[group_no]",
-                high=f"{_doubles([bracket.high for bracket in each])}[group_no]",
-            )
-        ).alias(name)
-        for name, each in brackets.items()
-    ]
-    return {row.group_no: row for row in rows.groupBy("group_no").agg(*aggregates).collect()}
+    return medians_of([rows], columns)[0]
+
+
+def _narrow(cells: DataFrame, searches: Sequence[_Search], n_buckets: int) -> list[Row]:
+    """One pass: for each search, the bucket with the middle, and the ``median`` if that settles it.
+
+    It is settled if the bucket holds a single value, or if the two middle values are the last of
+    one bucket and the first of the next.
+    """
+    ranges = small_table(cells.sparkSession, searches, _SEARCH_SCHEMA)
+    search = Window.partitionBy("target")
+    bucket = F.expr(_BUCKET.format(n_buckets=n_buckets)).alias("bucket")
+    n_through = F.col("n_below") + F.sum("n_inside").over(search.orderBy("bucket"))
+    n_values = F.coalesce("n_values", F.sum("n_inside").over(search))
+    return (
+        cells.join(broadcast_if_small(ranges, len(searches)), "target")
+        .where("value BETWEEN low AND high")
+        .groupBy("target", "n_below", "n_values", bucket)
+        .agg(
+            F.expr("count(*) AS n_inside"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+        )
+        .withColumns({"n_through": n_through, "n_values": n_values})
+        .where("2 * n_through >= n_values AND 2 * (n_through - n_inside) <= n_values")
+        .groupBy("target", "n_values")
+        .agg(
+            F.expr("min(low) AS low"),
+            F.expr("max(high) AS high"),
+            F.expr("min(n_through - n_inside) AS n_below"),
+            F.expr("sum(n_inside) AS n_inside"),
+            F.expr("if(min(high) <= max(low), min(high) / 2 + max(low) / 2, NULL) AS median"),
+        )
+        .collect()
+    )

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from hearthcast.functions.numeric import call_up
 from hearthcast.functions.scores import (
     CELLS,
+    SCORES,
     TIE_DECIMALS,
     class_scores,
     confusion_counts,
+    formatted_scores,
     score_columns,
     share,
 )
@@ -58,11 +60,8 @@ def binary_metrics(
 
 def confusion_cells(metrics: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """The counts of :func:`binary_metrics` as four rows per group, empty cells included."""
-    cells = [
-        F.struct(F.lit(actual).alias(LABEL), F.lit(called).alias("prediction"), F.col(name).alias("n"))
-        for name, (actual, called) in CELLS.items()
-    ]
-    return metrics.select(*by, F.inline(F.array(*cells)))
+    values = [value for name, classes in CELLS.items() for value in (*map(F.lit, classes), name)]
+    return metrics.select(*by, F.stack(F.lit(len(CELLS)), *values).alias(LABEL, "prediction", "n"))
 
 
 def class_report(metrics: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -110,6 +109,28 @@ def metrics_by_cut(
     return binary_metrics(tallies, [*by, "cut_percent"], weight="count")
 
 
+def calibration(outcomes: DataFrame, by: Sequence[str] = BY_MODEL, n_bands: int = 10) -> DataFrame:
+    """Stated probability against the share of rises, in equal bands of probability from 0."""
+    p_up = F.col("p_up")
+    band = F.least(F.floor(p_up * n_bands), F.lit(n_bands - 1)).cast("int")
+    return (
+        outcomes.dropna(subset=[LABEL])
+        .groupBy(*by, band.alias("band"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(LABEL).alias("n_up"),
+            F.avg(p_up).alias("mean_p_up"),
+            F.avg(LABEL).alias("up_share"),
+            F.avg((p_up - F.col(LABEL)) ** 2).alias("brier_score"),
+        )
+    )
+
+
+def side_by_side_scores(metrics: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """The five scores of :func:`binary_metrics`, rounded and written out for people."""
+    return metrics.select(*by, *SCORES).withColumns(formatted_scores())
+
+
 def mark_best(metrics: DataFrame, within: Sequence[str], tie_break: str) -> DataFrame:
     """Add ``is_best``: each group's greatest ``mcc``, ties going to the least ``tie_break``."""
     ranking = Window.partitionBy(*within).orderBy(F.round("mcc", TIE_DECIMALS).desc(), tie_break)

@@ -41,7 +41,7 @@ def dated_releases(releases: DataFrame) -> DataFrame:
 
 
 def standing_releases(releases: DataFrame, **totals: Column) -> DataFrame:
-    """The last published release of each region, measure and date, even if it withdraws a figure."""
+    """The last published release of each region, measure and date, even a withdrawal."""
     return newest_per_key(dated_releases(releases), OBSERVATION_KEY, RELEASE_ORDER, **totals)
 
 

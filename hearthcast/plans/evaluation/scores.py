@@ -12,11 +12,13 @@ from hearthcast.models.voting import vote_on_calls
 from hearthcast.operators.metrics import (
     accuracy_by_fold,
     binary_metrics,
+    calibration,
     class_report,
     confusion_cells,
     mark_best,
     match_calls,
     metrics_by_cut,
+    side_by_side_scores,
 )
 from hearthcast.operators.standing import standing_calls
 from hearthcast.plans.inputs import read_truth
@@ -42,6 +44,16 @@ def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_outcomes(spark, data_dir).select(*OUTCOME_COLUMNS)
 
 
+def comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged models' five headline scores side by side, as text ready to publish."""
+    return side_by_side_scores(binary_metrics(read_outcomes(spark, data_dir)))
+
+
+def calibration_table(spark: SparkSession, data_dir: str, n_bands: int = 10) -> DataFrame:
+    """Whether each logged model's probabilities mean what they say, as a soft vote assumes."""
+    return calibration(read_outcomes(spark, data_dir), n_bands=n_bands)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged model's calls, counted by actual and predicted direction."""
     return confusion_cells(binary_metrics(read_outcomes(spark, data_dir)))

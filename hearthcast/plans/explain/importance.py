@@ -42,7 +42,7 @@ def impurity_importance(
     forest: RandomForest = FOREST,
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
-    """Rank predictors by their share of the Gini reduction in each fold, to see whether it shifts."""
+    """Rank predictors by their share of each fold's Gini reduction, to see whether it shifts."""
     history = read_history(spark, data_dir, schedule)
     folds = [fold for fold in history.folds() if fold.n_train]
     models = fit_each(forest, [history.training_set(fold) for fold in folds])

@@ -56,7 +56,9 @@ def lag_features(spark: SparkSession, data_dir: str, offsets: Offsets = Offsets(
     return with_lags(read_standing(spark, data_dir), ["reading"], offsets, SERIES_KEY)
 
 
-def momentum_features(spark: SparkSession, data_dir: str, offsets: Offsets = Offsets()) -> DataFrame:
+def momentum_features(
+    spark: SparkSession, data_dir: str, offsets: Offsets = Offsets()
+) -> DataFrame:
     """The weekly real price with its momentum, mean-reversion, rate and season predictors."""
     panel = asof_join(spark, data_dir)
     inputs = [name for name in panel.columns if name not in ROW_KEY]
@@ -68,8 +70,9 @@ def direction_labels(spark: SparkSession, data_dir: str, weeks: int = HORIZON_WE
     prices = one_measure(read_standing(spark, data_dir), "price")
     real = with_real_prices(DailyMacro.of(read_macro(spark, data_dir)).attach(prices))
     quarter_return = relative_change("next_quarter", "adj_price").alias("quarter_return")
-    labelled = with_calendar_label(real, weeks)
-    return labelled.select(*ROW_KEY, "target_date", "adj_price", "next_quarter", LABEL, quarter_return)
+    return with_calendar_label(real, weeks).select(
+        *ROW_KEY, "target_date", "adj_price", "next_quarter", LABEL, quarter_return
+    )
 
 
 def calendar_yoy(spark: SparkSession, data_dir: str, offsets: Offsets = Offsets()) -> DataFrame:

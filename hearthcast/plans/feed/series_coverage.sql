@@ -7,7 +7,8 @@ WITH marked AS (
     FROM current_series
 ),
 runs AS (
-    SELECT *, count(*) FILTER (reading IS NULL) OVER (PARTITION BY region_id, measure, run_no) AS run
+    SELECT *,
+        count(*) FILTER (reading IS NULL) OVER (PARTITION BY region_id, measure, run_no) AS run
     FROM marked
 )
 SELECT region_id, measure, count(*) AS n_rows, count(*) - count(reading) AS n_missing,

@@ -51,6 +51,7 @@ def _downloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def _load(files: CsvFiles, columns: list[str], output_dir: str | None) -> DataFrame:
     """Parse the files once, and store both what they yield and what they lose."""
     spark, name = files.lines.sparkSession, f"{files.layout}_readings"
+    folder = storage.output_folder(spark, output_dir, name)
     with storage.cached(files.lines):
-        tables = {name: files.readings().select(*columns), f"{files.layout}_quarantine": files.rejects()}
-        return storage.write_reports(spark, tables, storage.output_folder(spark, output_dir, name))[name]
+        storage.write_table(files.rejects(), folder, f"{files.layout}_quarantine")
+        return storage.write_table(files.readings().select(*columns), folder, name)

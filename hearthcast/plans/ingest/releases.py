@@ -18,7 +18,7 @@ from hearthcast.sources.tables import read_releases, read_sheets
 
 
 def current_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figure that now stands for each region, measure and date, and how many releases it had."""
+    """The figure that now stands for each region, measure and date, and its release count."""
     releases = read_releases(spark, data_dir)
     return standing_releases(releases, n_releases=F.count_distinct("release_id"))
 

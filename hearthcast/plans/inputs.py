@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from hearthcast.models.history import History
 from hearthcast.operators.alignment import filled_panel, point_in_time_panel
-from hearthcast.operators.features import labelled_features, priced, with_real_prices, with_row_label
+from hearthcast.operators.features import (
+    labelled_features,
+    priced,
+    with_real_prices,
+    with_row_label,
+)
 from hearthcast.operators.folds import number_dates
 from hearthcast.operators.joins import broadcast_if_small
 from hearthcast.settings import HORIZON_WEEKS, LABEL, ROW_KEY, Offsets, Schedule
@@ -26,16 +31,17 @@ def past_only_features(sources: Sources, offsets: Offsets = Offsets()) -> DataFr
     return labelled_features(point_in_time_panel(sources), offsets)
 
 
+def real_prices(sources: Sources) -> DataFrame:
+    """The filled panel's real prices, without reading the other sheets."""
+    return with_real_prices(filled_panel(sources.prices_only()))
+
+
 def with_folds(rows: DataFrame, sources: Sources, schedule: Schedule = Schedule()) -> DataFrame:
     """Add ``pos``, ``fold`` and ``fold_start``, which are null on dates that no region has priced.
 
     Prices alone decide the numbering, so finding it skips the other sheets and every window.
     """
-    prices = priced(with_real_prices(filled_panel(sources.prices_only())))
-    dates = number_dates(prices.select("obs_date").distinct(), schedule).withColumn(
-        "fold_start", F.min("obs_date").over(Window.partitionBy("fold"))
-    )
-    return rows.join(broadcast_if_small(dates, len(sources.price.dates)), "obs_date", "left")
+    return rows.join(_timeline(real_prices(sources), sources, schedule), "obs_date", "left")
 
 
 def backtest_rows(rows: DataFrame, sources: Sources, schedule: Schedule = Schedule()) -> DataFrame:
@@ -47,9 +53,20 @@ def backtest_truth(
     sources: Sources, schedule: Schedule = Schedule(), horizon: int = HORIZON_WEEKS
 ) -> DataFrame:
     """The real price, label and fold of every backtest row."""
-    labelled = with_row_label(with_real_prices(filled_panel(sources.prices_only())), horizon, 0)
-    tested = backtest_rows(labelled, sources, schedule)
-    return tested.select(*ROW_KEY, "fold", "fold_start", "adj_price", LABEL)
+    prices = real_prices(sources)
+    return (
+        priced(with_row_label(prices, horizon, unknown=0))
+        .join(_timeline(prices, sources, schedule), "obs_date")
+        .where(F.col("fold").isNotNull())
+        .select(*ROW_KEY, "fold", "fold_start", "adj_price", LABEL)
+    )
+
+
+def _timeline(prices: DataFrame, sources: Sources, schedule: Schedule) -> DataFrame:
+    """The numbered dates, of which there are no more than the price sheet has columns."""
+    dates = number_dates(priced(prices).select("obs_date").distinct(), schedule)
+    fold_start = F.min("obs_date").over(Window.partitionBy("fold"))
+    return broadcast_if_small(dates.withColumn("fold_start", fold_start), len(sources.price.dates))
 
 
 def read_truth(spark: SparkSession, data_dir: str) -> DataFrame:

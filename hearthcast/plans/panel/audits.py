@@ -39,7 +39,9 @@ def summarise_history(sources: Sources, schedule: Schedule = Schedule()) -> Data
     return sources.price.rows.select("region_id", "region_name").join(shuffled(counts), "region_id")
 
 
-def dataset_summary(spark: SparkSession, data_dir: str, schedule: Schedule = Schedule()) -> DataFrame:
+def dataset_summary(
+    spark: SparkSession, data_dir: str, schedule: Schedule = Schedule()
+) -> DataFrame:
     """How much history each region has, before and after the trim and for backtesting."""
     return summarise_history(read_sources(spark, data_dir), schedule)
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.functions.scores import TIE_DECIMALS
 from hearthcast.models.backtest import backtest
 from hearthcast.models.base import Classifier
 from hearthcast.models.median_rule import MedianRule
+from hearthcast.models.mllib import MLlibClassifier
 from hearthcast.models.resumable import ResumableBacktest
 from hearthcast.models.tuning import grid_search
 from hearthcast.operators.metrics import accuracy_by_fold
@@ -32,6 +34,12 @@ def custom_classifier_backtest(
     return predictions.select(*ROW_KEY, "fold", LABEL, *model_columns, "p_up", "prediction")
 
 
+def linear_backtest(spark: SparkSession, data_dir: str, penalty: float = 0.1) -> DataFrame:
+    """Backtest a ridge logistic regression, to see what the tree models add to a straight line."""
+    regression = MLlibClassifier(LogisticRegression(regParam=penalty))
+    return custom_classifier_backtest(spark, data_dir, regression, model_columns=())
+
+
 def custom_classifier_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the single predictor on which the median rule does best in the tuning splits."""
     history, grid = read_history(spark, data_dir), {"feature": sorted(PREDICTORS)}

@@ -12,7 +12,8 @@ rules AS (
     GROUP BY split_no, feature, cut_point
 ),
 calls AS (
-    SELECT split_no, feature, went_up, (if(value > cut_point, p_high, p_low) > 0.5)::INT AS prediction
+    SELECT split_no, feature, went_up,
+        (if(value > cut_point, p_high, p_low) > 0.5)::INT AS prediction
     FROM tuning_splits
     JOIN predictor_values ON is_complete AND obs_date BETWEEN valid_first_date AND valid_last_date
     JOIN rules USING (split_no, feature)

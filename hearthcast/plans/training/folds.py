@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from hearthcast.operators.folds import fold_layout, split_layout
 from hearthcast.operators.imputation import fill_in_cascade
 from hearthcast.operators.joins import union_all
+from hearthcast.operators.medians import medians_of
 from hearthcast.plans.inputs import read_history, read_model_rows
 from hearthcast.settings import PREDICTORS, ROW_KEY, Schedule
+from hearthcast.sources.schemas import small_table
 
-# The rank of an estimated median is off by at most a thousandth of the rows.
-MEDIAN_ACCURACY = 1000
+_ESTIMATE_SCHEMA = "fold int, feature string, n_train bigint, approx_median double"
 
 
 def walk_forward_folds(
@@ -58,7 +59,7 @@ def class_weights(spark: SparkSession, data_dir: str, schedule: Schedule = Sched
 def impute_train_median(
     spark: SparkSession, data_dir: str, schedule: Schedule = Schedule()
 ) -> DataFrame:
-    """The backtest rows, with null predictors filled by the exact medians of their fold's training."""
+    """The backtest rows, with null predictors filled by their fold's exact training medians."""
     history = read_history(spark, data_dir, schedule)
     nothing = history.rows.limit(0).withColumns({"n_missing": F.lit(0), "fold": F.lit(0)})
     filled = union_all([nothing, *history.filled_test_rows(history.folds())])
@@ -66,24 +67,18 @@ def impute_train_median(
 
 
 def approx_train_medians(
-    spark: SparkSession, data_dir: str, schedule: Schedule = Schedule()
+    spark: SparkSession, data_dir: str, schedule: Schedule = Schedule(), rank_error: float = 0.005
 ) -> DataFrame:
-    """Every fold's training medians within a known rank error, from a single pass of sketches."""
+    """Every fold's training medians, each off by at most ``rank_error`` of the rows in rank."""
     history = read_history(spark, data_dir, schedule)
-    nothing = history.rows.limit(0).withColumn("fold", F.lit(0))
-    training_rows = (
-        history.training_set(fold).rows.withColumn("fold", F.lit(fold.number))
-        for fold in history.folds()
-    )
-    estimates = ", ".join(
-        f"'{name}', percentile_approx(double({name}), 0.5, {MEDIAN_ACCURACY})" for name in PREDICTORS
-    )
-    return (
-        union_all([nothing, *training_rows])
-        .groupBy("fold")
-        .agg(F.count("*").alias("n_train"), F.expr(f"map({estimates})").alias("medians"))
-        .select("fold", "n_train", F.explode("medians").alias("feature", "approx_median"))
+    folds = history.folds()
+    training_rows = [history.training_set(fold).rows for fold in folds]
+    estimates = (
+        (fold.number, feature, fold.n_train, median)
+        for fold, medians in zip(folds, medians_of(training_rows, PREDICTORS, rank_error))
+        for feature, median in medians.items()
     )
+    return small_table(spark, estimates, _ESTIMATE_SCHEMA)
 
 
 def fill_cascade(spark: SparkSession, data_dir: str, schedule: Schedule = Schedule()) -> DataFrame:

@@ -19,7 +19,8 @@ from hearthcast.functions.csv_text import (
     split_fields,
     split_lines,
 )
-from hearthcast.sources.schemas import DATE_HEADING, REGION_HEADINGS
+from hearthcast.functions.dates import utc_clock
+from hearthcast.sources.schemas import DATE_HEADING, REGION_HEADINGS, small_table
 
 _FILE_COLUMNS = ("file_id", "file_name", "fetched_at")
 _LINES_PER_BLOCK = 64
@@ -28,12 +29,25 @@ _LINES_PER_BLOCK = 64
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.csv`` files under a folder as a download table. A hash of the path is the id."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
+    scanned = files.select(
+        _without_scheme("_metadata.file_path"),
+        utc_clock("modificationTime").alias("fetched_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
+    # A scan passes over files of no bytes, which is what a failed download leaves behind.
+    listed = small_table(spark, zip(files.inputFiles()), "uri string")
+    failed = listed.select(_without_scheme("uri")).join(scanned.select("path"), "path", "left_anti")
+    name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return scanned.unionByName(failed, allowMissingColumns=True).select(
+        F.xxhash64("path").alias("file_id"),
+        F.url_decode(name).alias("file_name"),
+        "fetched_at",
+        "csv_text",
+    )
+
+
+def _without_scheme(uri: str) -> Column:
+    return F.regexp_replace(uri, r"^[^/]*/+", "").alias("path")
 
 
 def _fields(line: Column) -> Column:
@@ -118,7 +132,7 @@ class CsvFiles(ABC):
         )
 
     def _numbered_lines(self, files: DataFrame) -> DataFrame:
-        """Judge each header once, then spread the lines in blocks, so no file is left to one task."""
+        """Judge each header once, then spread the lines in blocks, so no task gets a whole file."""
         lines, header = F.col("lines"), F.col("header")
         file_fault = F.when(F.size(lines) == 0, "empty").when(
             ~self._accepts(header, F.col("header_dates")), "bad_header"

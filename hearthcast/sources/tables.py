@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.concurrency import map_concurrently
+from hearthcast.functions.dates import utc_clock
 from hearthcast.settings import MEASURES
 from hearthcast.sources import schemas, storage
 from hearthcast.sources.sheets import Sheet
@@ -50,11 +51,16 @@ class Sources:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, layout: schemas.Layout) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which must have at least the columns of ``layout``."""
+    """Read ``<data_dir>/<name>.parquet``, which must have at least the columns of ``layout``.
+
+    Zoned timestamps are accepted, and become UTC clock times.
+    """
     path = f"{data_dir}/{name}.parquet"
     if not storage.exists(spark, path):
         raise schemas.SourceError(f"missing table: {path}")
     rows = spark.read.parquet(path)
+    zoned = [column for column, kind in rows.dtypes if kind == "timestamp"]
+    rows = rows.withColumns({column: utc_clock(column) for column in zoned}) if zoned else rows
     schemas.check_layout(name, dict(rows.dtypes), layout)
     return rows
 

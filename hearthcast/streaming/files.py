@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthcast.operators.standing import newest_per_key
 from hearthcast.sources import schemas, storage
 from hearthcast.sources.downloads import SeriesFiles
-from hearthcast.sources.keyed_table import KeyedTable
 from hearthcast.sources.tables import read_downloads
 from hearthcast.streaming.job import StreamJob, job_folder
 
@@ -38,14 +37,14 @@ class SeriesFileLoader(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.figures = KeyedTable(spark, f"{folder}/figures", _FIGURES, _FIGURE_KEY, _DOWNLOAD_ORDER)
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", _REJECTS, ("file_id", "line_no"))
+        self.figures = self.table("figures", _FIGURES, _FIGURE_KEY, _DOWNLOAD_ORDER)
+        self.quarantine = self.table("quarantine", _REJECTS, ("file_id", "line_no"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         files = SeriesFiles(batch)
         with storage.cached(files.lines):
-            newest = newest_per_key(files.readings().select(*_FIGURES), _FIGURE_KEY, _DOWNLOAD_ORDER)
-            self.figures.upsert(newest, batch_no)
+            figures = files.readings().select(*_FIGURES)
+            self.figures.upsert(newest_per_key(figures, _FIGURE_KEY, _DOWNLOAD_ORDER), batch_no)
             self.quarantine.upsert(files.rejects(), batch_no)
 
     def result(self) -> DataFrame:

@@ -12,7 +12,6 @@ from hearthcast.operators.standing import CALL_ORDER, standing_calls
 from hearthcast.plans.inputs import read_truth
 from hearthcast.settings import CALL_KEY, LABEL
 from hearthcast.sources import schemas, storage
-from hearthcast.sources.keyed_table import KeyedTable
 from hearthcast.sources.tables import read_forecast_log
 from hearthcast.streaming.job import StreamJob, job_folder
 
@@ -43,8 +42,8 @@ class Scoreboard(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, truth: DataFrame) -> None:
         super().__init__(spark, folder)
         self.truth = truth
-        self.calls = KeyedTable(spark, f"{folder}/calls", _CALLS, CALL_KEY, CALL_ORDER)
-        self.board = KeyedTable(spark, f"{folder}/board", _BOARD, _BOARD_KEY)
+        self.calls = self.table("calls", _CALLS, CALL_KEY, CALL_ORDER)
+        self.board = self.table("board", _BOARD, _BOARD_KEY)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self.calls.upsert(match_calls(standing_calls(batch), self.truth), batch_no)
@@ -58,10 +57,10 @@ class Scoreboard(StreamJob):
     def _moves(self, batch_no: int) -> DataFrame:
         """An ``n`` of 1 for each call of the batch that now stands, and -1 for each it replaces."""
         new = self.calls.read_batch(batch_no)
-        old = self.calls.read(before=batch_no, matching=new.select("obs_date").distinct()).select(
-            *CALL_KEY, F.struct(*CALL_ORDER).alias("old_order"), F.col("prediction").alias("old_call")
-        )
-        prevails = F.col("old_order").isNull() | (F.struct(*CALL_ORDER) > F.col("old_order"))
+        order = F.struct(*CALL_ORDER)
+        stored = self.calls.read(before=batch_no, matching=new.select("obs_date").distinct())
+        old = stored.select(*CALL_KEY, order.alias("old_order"), F.expr("prediction AS old_call"))
+        prevails = F.col("old_order").isNull() | (order > F.col("old_order"))
         moves = F.stack(F.lit(2), "prediction", F.lit(1), "old_call", F.lit(-1))
         return (
             new.join(shuffled(old), list(CALL_KEY), "left")
