@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from hearthcast.plans.jobs.direction import direction_forecast_job, national_forecast_job
+from hearthcast.plans.jobs.direction import Study, direction_forecast_job, national_forecast_job
 from hearthcast.plans.jobs.evaluation import evaluation_report_job
 from hearthcast.plans.jobs.legacy import legacy_forecast_job
 from hearthcast.plans.training.forecast import latest_forecast
@@ -40,7 +40,16 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
         command.add_argument("input_dir", help="folder of input tables or CSV files")
         command.add_argument("output_dir", help="folder for the reports")
-    national = commands.choices["national"]
+    backtest, national = commands.choices["backtest"], commands.choices["national"]
+    for command in (backtest, national):
+        command.add_argument(
+            "--point-in-time",
+            dest="study",
+            action="store_const",
+            const=Study(point_in_time=True),
+            default=Study(),
+            help="use no figure or label from after a row's date",
+        )
     national.add_argument("--region-name", default=NATION, help="the region to forecast")
     national.add_argument(
         "--file",

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthcast.functions.numeric import ColumnOrName
+from hearthcast.functions.numeric import ColumnOrName, text_array
 
 
 def month_start(day: ColumnOrName = "obs_date") -> Column:
@@ -38,6 +38,5 @@ def utc_clock(instant: ColumnOrName) -> Column:
 
 
 def date_array(days: Sequence[date]) -> Column:
-    """A constant array of dates, passed to Spark as one literal however long it is."""
-    texts = F.split(F.lit(",".join(map(date.isoformat, days))), ",") if days else F.array()
-    return texts.cast("array<date>")
+    """A constant array of dates."""
+    return text_array([day.isoformat() for day in days]).cast("array<date>")

@@ -25,6 +25,11 @@ def double_array(names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(map(quoted, names))})").cast("array<double>")
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array of strings, passed to Spark as one literal however long it is."""
+    return F.split(F.lit("\n".join(texts)), "\n") if texts else F.array().cast("array<string>")
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value, with NaN and infinity as null. Spark orders NaN above infinity."""
     return F.when(F.abs(value) < float("inf"), as_column(value))

@@ -71,11 +71,12 @@ def backtest(
 ) -> Backtest:
     """Fit ``classifier`` for each fold, by default all. Folds without training rows are skipped."""
     folds = [fold for fold in (history.folds() if folds is None else folds) if fold.n_train]
-    models, test_rows = run_concurrently(
+    models, filled = run_concurrently(
         history.spark,
         lambda: fit_each(classifier, [history.training_set(fold) for fold in folds]),
         lambda: history.filled_test_rows(folds),
     )
+    test_rows = (filled.where(fold.is_tested()) for fold in folds)
     return Backtest(history, list(map(FittedFold, folds, models, test_rows)))
 
 

@@ -9,12 +9,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.functions.numeric import all_present
+from hearthcast.functions.numeric import all_present, quoted
 from hearthcast.models.base import TrainingSet
 from hearthcast.operators.folds import fold_layout, is_trainable, split_layout
 from hearthcast.operators.imputation import fill_with
-from hearthcast.operators.medians import medians_of
+from hearthcast.operators.joins import broadcast_if_small
+from hearthcast.operators.medians import medians_by_group
 from hearthcast.settings import LABEL, PREDICTORS, ROW_KEY, Schedule
+from hearthcast.sources.schemas import small_table
 from hearthcast.sources.storage import stage
 
 
@@ -29,14 +31,16 @@ class Fold:
     n_train: int
     n_up: int
     n_test: int
-    n_test_complete: int
+
+    def is_tested(self) -> Column:
+        """Whether a row's date lies in the test period."""
+        return F.col("obs_date").between(self.test_first_date, self.test_last_date)
 
 
 def fold_number(folds: Sequence[Fold]) -> Column:
-    """Which of some consecutive folds tests a row's date; null before the first."""
-    day = F.col("obs_date")
-    latest_first = (F.when(day >= fold.test_first_date, fold.number) for fold in reversed(folds))
-    return F.coalesce(*latest_first, F.lit(None).cast("int"))
+    """Which of the folds tests a row's date, or null."""
+    numbers = (F.when(fold.is_tested(), fold.number) for fold in folds)
+    return F.coalesce(*numbers, F.lit(None).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -54,8 +58,8 @@ class History:
         predictors: Sequence[str] = PREDICTORS,
         schedule: Schedule = Schedule(),
     ) -> History:
-        """Write the rows down once, since every fit reads them again."""
-        columns = rows.select(*ROW_KEY, LABEL, *predictors)
+        """Write the rows down once, in date order, since every fit reads a range of them."""
+        columns = rows.select(*ROW_KEY, LABEL, *predictors).sortWithinPartitions("obs_date")
         return cls(stage(columns, "history"), tuple(predictors), schedule)
 
     @property
@@ -99,17 +103,38 @@ class History:
         period = F.col("obs_date").between(folds[0].test_first_date, folds[-1].test_last_date)
         return self.rows.where(period)
 
-    def filled_test_rows(self, folds: Sequence[Fold]) -> list[DataFrame]:
-        """Each fold's test rows, with nulls replaced by the medians of its own training rows."""
-        needy = [fold for fold in folds if fold.n_train and fold.n_test_complete < fold.n_test]
-        training_rows = [self.training_set(fold).rows for fold in needy]
-        medians = dict(zip(needy, medians_of(training_rows, self.predictors)))
-        return [
-            fill_with(self.test_rows([fold]), self.predictors, medians.get(fold, {})).withColumn(
-                "fold", F.lit(fold.number)
-            )
-            for fold in folds
-        ]
+    def training_medians(
+        self, folds: Sequence[Fold], predictors: Sequence[str], rank_error: float = 0.0
+    ) -> list[dict[str, float]]:
+        """Each fold's medians of some predictors over its training rows, in shared passes."""
+        if not any(fold.n_train for fold in folds):
+            return [{} for _ in folds]
+        ends = F.array(*(F.lit(fold.train_last_date) for fold in folds))
+        memberships = (
+            self.training_set(folds[-1])
+            .rows.select("obs_date", *predictors, F.posexplode(ends).alias("group_no", "end"))
+            .where(F.col("obs_date") <= F.col("end"))
+        )
+        return medians_by_group(memberships, len(folds), predictors, rank_error)
+
+    def filled_test_rows(self, folds: Sequence[Fold]) -> DataFrame:
+        """The test rows with their ``fold``, and that fold's training medians in place of nulls."""
+        rows = self.test_rows(folds).withColumn("fold", fold_number(folds))
+        gaps = self._predictors_with_gaps(rows)
+        by_fold = zip(folds, self.training_medians(folds, gaps))
+        medians = small_table(
+            self.spark,
+            ((fold.number, list(map(own.get, gaps))) for fold, own in by_fold),
+            "fold int, medians array<double>",
+        )
+        values = {name: F.expr(f"medians[{no}]") for no, name in enumerate(gaps)}
+        joined = rows.join(broadcast_if_small(medians, len(folds)), "fold")
+        return fill_with(joined, self.predictors, values).drop("medians")
+
+    def _predictors_with_gaps(self, rows: DataFrame) -> list[str]:
+        counts = rows.selectExpr("count(*)", *(f"count({quoted(n)})" for n in self.predictors))
+        n_rows, *n_values = counts.first()
+        return [name for name, n in zip(self.predictors, n_values) if n < n_rows]
 
 
 def _collect(layout: DataFrame) -> list[Fold]:

@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.arrays import as_arrays, as_matrix
 from hearthcast.functions.numeric import double_array
 from hearthcast.models.base import Model
 
@@ -35,17 +36,6 @@ def check_ensemble_size(n_trees: int, max_depth: int) -> None:
         raise ValueError(f"{n_trees} trees of depth {max_depth} must have 1 to {MAX_NODES} nodes")
 
 
-def as_matrix(rows: pa.Array) -> np.ndarray:
-    """An Arrow column of equally long arrays as a matrix."""
-    return rows.flatten().to_numpy().reshape(len(rows), -1)
-
-
-def as_arrays(matrix: np.ndarray) -> pa.Array:
-    """A matrix as an Arrow column with one array per row."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 @dataclass(frozen=True)
 class Trees:
     """A node table as arrays. ``roots`` and ``children`` are positions; a leaf is its own child."""

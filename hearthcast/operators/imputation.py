@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hearthcast.concurrency import shuffle_width
 from hearthcast.functions.numeric import all_present, count_missing
@@ -12,10 +13,13 @@ from hearthcast.functions.series import fill_both_ways, in_time_order
 from hearthcast.operators.medians import column_medians
 
 
-def fill_with(rows: DataFrame, predictors: Sequence[str], values: Mapping[str, float]) -> DataFrame:
+def fill_with(
+    rows: DataFrame, predictors: Sequence[str], values: Mapping[str, float | Column]
+) -> DataFrame:
     """Replace null predictors by the given values. ``n_missing`` counts the nulls beforehand."""
-    counted = rows.withColumn("n_missing", count_missing(predictors))
-    return counted.fillna(dict(values)) if values else counted
+    types = dict(rows.dtypes)
+    filled = {name: F.coalesce(name, F.lit(values[name]).cast(types[name])) for name in values}
+    return rows.withColumns({"n_missing": count_missing(predictors)} | filled)
 
 
 def fill_in_cascade(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_LISTED_KEYS = 50
 
 
 def shuffled(side: DataFrame) -> DataFrame:
@@ -26,6 +27,18 @@ def broadcast_if_small(side: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(side) if max_rows <= MAX_BROADCAST_ROWS else shuffled(side)
 
 
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose value is in the single column of ``keys``.
+
+    A handful of keys becomes a filter, by which a scan can skip data. More are joined.
+    """
+    (name,) = keys.columns
+    few = [key for (key,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(few) <= MAX_LISTED_KEYS:
+        return rows.where(F.col(name).isin(few))
+    return rows.join(keys, name, "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables that have the same columns."""
     return reduce(DataFrame.unionByName, parts)

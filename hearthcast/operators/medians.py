@@ -4,7 +4,7 @@ Spark's ``median`` gathers every distinct value of a group in one task. Here a h
 bucket that holds the middle, and the next pass looks only inside that bucket. The first histogram
 is logarithmic, later ones are linear, and once a bucket holds few values they are counted one by
 one. Tasks add up their buckets before the shuffle, so neither the number of rows nor a value that
-fills most of them matters. Two passes do for millions of rows, and four for a trillion.
+fills most of them matters. Each linear pass shrinks the search up to 20,000-fold.
 """
 
 from __future__ import annotations
@@ -44,28 +44,24 @@ class _Search(NamedTuple):
 _SEARCH_SCHEMA = "target int, low double, high double, n_below long, n_inside long, n_values long"
 
 
-def medians_of(
-    tables: Sequence[DataFrame],
+def medians_by_group(
+    rows: DataFrame,
+    n_groups: int,
     columns: Sequence[str],
     rank_error: float = 0.0,
     n_buckets: int = N_BUCKETS,
 ) -> list[dict[str, float]]:
-    """For each of a few tables, the median of every named column that has a value.
+    """For each ``group_no`` from 0, the median of every named column that has a value.
 
-    All tables and columns share the same passes. Values must be finite or null. With an even
+    All groups and columns share the same passes. Values must be finite or null. With an even
     count the median is the mean of the middle two. A ``rank_error`` ends a search as soon as its
     result is within that share of the values from the middle, which saves passes on large tables.
     """
-    medians: list[dict[str, float]] = [{} for _ in tables]
-    if not tables:
-        return medians
-    cells = (
-        stack(tables, "table_no")
-        .select("table_no", F.posexplode(double_array(columns)).alias("column_no", "value"))
-        .selectExpr(f"table_no * {len(columns)} + column_no AS target", "value")
-    )
+    medians: list[dict[str, float]] = [{} for _ in range(n_groups)]
+    values = rows.select("group_no", F.posexplode(double_array(columns)).alias("place", "value"))
+    cells = values.selectExpr(f"group_no * {len(columns)} + place AS target", "value")
     found: dict[int, float] = {}
-    searches = [_Search(target) for target in range(len(tables) * len(columns))]
+    searches = [_Search(target) for target in range(n_groups * len(columns))]
     while searches:
         narrowed, searches = _narrow(cells, searches, n_buckets), []
         for row in narrowed:
@@ -80,6 +76,13 @@ def medians_of(
     return medians
 
 
+def medians_of(
+    tables: Sequence[DataFrame], columns: Sequence[str], n_buckets: int = N_BUCKETS
+) -> list[dict[str, float]]:
+    """For each of one or more tables, the exact median of every named column that has a value."""
+    return medians_by_group(stack(tables, "group_no"), len(tables), columns, n_buckets=n_buckets)
+
+
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of every named column that has a value."""
     return medians_of([rows], columns)[0]

@@ -40,9 +40,9 @@ def dated_releases(releases: DataFrame) -> DataFrame:
     )
 
 
-def standing_releases(releases: DataFrame, **totals: Column) -> DataFrame:
+def standing_releases(releases: DataFrame) -> DataFrame:
     """The last published release of each region, measure and date, even a withdrawal."""
-    return newest_per_key(dated_releases(releases), OBSERVATION_KEY, RELEASE_ORDER, **totals)
+    return newest_per_key(dated_releases(releases), OBSERVATION_KEY, RELEASE_ORDER)
 
 
 def standing_readings(releases: DataFrame) -> DataFrame:

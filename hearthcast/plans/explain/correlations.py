@@ -9,15 +9,16 @@ from hearthcast.operators.correlation import (
     correlations_by_region,
     pooled_correlations,
 )
-from hearthcast.plans.inputs import backtest_rows, read_history, standard_features
+from hearthcast.plans.inputs import backtest_rows, standard_features
 from hearthcast.settings import PREDICTORS
+from hearthcast.sources.storage import stage
 from hearthcast.sources.tables import read_sources
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of predictors, over all regions together."""
-    history = read_history(spark, data_dir)
-    return pooled_correlations(history.test_rows(history.folds()), PREDICTORS)
+    complete = _backtest_features(spark, data_dir).select(*PREDICTORS).dropna()
+    return pooled_correlations(stage(complete, "complete_rows"), PREDICTORS)
 
 
 def regional_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

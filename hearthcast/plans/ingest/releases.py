@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from hearthcast.operators.joins import shuffled
 from hearthcast.operators.releases import judged_releases
-from hearthcast.operators.standing import standing_releases
+from hearthcast.operators.standing import (
+    RELEASE_ORDER,
+    dated_releases,
+    newest_per_key,
+    standing_releases,
+)
 from hearthcast.plans.ingest.sheets import sheet_readings
 from hearthcast.settings import MEASURES, OBSERVATION_KEY
 from hearthcast.sources import storage
@@ -19,8 +24,8 @@ from hearthcast.sources.tables import read_releases, read_sheets
 
 def current_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figure that now stands for each region, measure and date, and its release count."""
-    releases = read_releases(spark, data_dir)
-    return standing_releases(releases, n_releases=F.count_distinct("release_id"))
+    releases = dated_releases(read_releases(spark, data_dir)).distinct()
+    return newest_per_key(releases, OBSERVATION_KEY, RELEASE_ORDER, n_releases=F.count("*"))
 
 
 def validate_releases(

@@ -31,6 +31,11 @@ def past_only_features(sources: Sources, offsets: Offsets = Offsets()) -> DataFr
     return labelled_features(point_in_time_panel(sources), offsets)
 
 
+def leak_free_history(features: DataFrame, schedule: Schedule = LEAK_FREE_SCHEDULE) -> History:
+    """Past-only features staged for fitting, without the early years that have no complete row."""
+    return History.staged(priced(features), schedule=schedule).since_first_complete()
+
+
 def real_prices(sources: Sources) -> DataFrame:
     """The filled panel's real prices, without reading the other sheets."""
     return with_real_prices(filled_panel(sources.prices_only()))

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from hearthcast.operators.folds import fold_layout, split_layout
 from hearthcast.operators.imputation import fill_in_cascade
-from hearthcast.operators.joins import union_all
-from hearthcast.operators.medians import medians_of
 from hearthcast.plans.inputs import read_history, read_model_rows
 from hearthcast.settings import PREDICTORS, ROW_KEY, Schedule
 from hearthcast.sources.schemas import small_table
@@ -61,8 +59,7 @@ def impute_train_median(
 ) -> DataFrame:
     """The backtest rows, with null predictors filled by their fold's exact training medians."""
     history = read_history(spark, data_dir, schedule)
-    nothing = history.rows.limit(0).withColumns({"n_missing": F.lit(0), "fold": F.lit(0)})
-    filled = union_all([nothing, *history.filled_test_rows(history.folds())])
+    filled = history.filled_test_rows(history.folds())
     return filled.select(*ROW_KEY, "fold", "n_missing", *PREDICTORS)
 
 
@@ -72,10 +69,9 @@ def approx_train_medians(
     """Every fold's training medians, each off by at most ``rank_error`` of the rows in rank."""
     history = read_history(spark, data_dir, schedule)
     folds = history.folds()
-    training_rows = [history.training_set(fold).rows for fold in folds]
     estimates = (
         (fold.number, feature, fold.n_train, median)
-        for fold, medians in zip(folds, medians_of(training_rows, PREDICTORS, rank_error))
+        for fold, medians in zip(folds, history.training_medians(folds, PREDICTORS, rank_error))
         for feature, median in medians.items()
     )
     return small_table(spark, estimates, _ESTIMATE_SCHEMA)

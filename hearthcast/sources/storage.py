@@ -35,22 +35,11 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     file_system.create(location, True).close()
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` was marked with :func:`mark_finished`."""
-    return exists(spark, f"{folder}/{_FINISHED}")
-
-
 def finished_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
     """The numbers ``n``, ascending, of the finished folders ``<parent>/<prefix><n>``."""
-    file_system, location = _locate(spark, parent)
-    if not file_system.exists(location):
-        return []
-    names = [status.getPath().getName() for status in file_system.listStatus(location)]
-    return sorted(
-        int(name.removeprefix(prefix))
-        for name in names
-        if name.startswith(prefix) and is_finished(spark, f"{parent}/{name}")
-    )
+    file_system, pattern = _locate(spark, f"{parent}/{prefix}*/{_FINISHED}")
+    folders = (marker.getPath().getParent() for marker in file_system.globStatus(pattern) or [])
+    return sorted(int(folder.getName().removeprefix(prefix)) for folder in folders)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hearthcast-")
     if context.getCheckpointDir() is None:

@@ -19,10 +19,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            # The tables are tiny, so most of the time would go on describing and compiling plans.
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.leafNodeDefaultParallelism": "2",
         }
     )

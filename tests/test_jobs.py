@@ -1,5 +1,7 @@
 """Whole jobs, from their sources to their stored reports."""
 
+from dataclasses import replace
+
 import pandas as pd
 import pytest
 from pytest import approx
@@ -25,6 +27,7 @@ EVALUATION_REPORTS = (
     "fold_accuracy",
     "prediction_outcomes",
     "signal_returns",
+    "tradable_returns",
 )
 STUDY_REPORTS = (
     *EVALUATION_REPORTS,
@@ -33,8 +36,8 @@ STUDY_REPORTS = (
     "coin_flip_returns",
     "comparison",
     "correlation_matrix",
-    "dataset_summary",
     "forest_tuning",
+    "run_summary",
     "shapley_summary",
 )
 
@@ -53,12 +56,24 @@ def test_the_main_job_stores_reports_that_agree_with_its_result(spark, odd_dir,
         assert row.mcc == approx(mcc(outcomes[row.model_name]))
         assert row.mcc > 0.1
 
+    assert reports["run_summary"].query("stage == 'backtest'").n_rows.item() == len(tested)
     assert set(reports["shapley_summary"].model_name) == {"forest", "booster"}
     winner = reports["forest_tuning"].query("is_best").n_trees.item()
     kept = ModelStore(spark, f"{tmp_path}/last_fold_models").load_latest()
     assert kept.model.members["forest"].n_trees == winner
 
 
+def test_a_point_in_time_study_leaves_unknown_futures_unscored(spark, data_dir, tmp_path):
+    study = replace(STUDY, schedule=Schedule(start=200, step=50), point_in_time=True)
+    result = direction_forecast_job(spark, data_dir, str(tmp_path), study).toPandas()
+    outcomes = pd.read_parquet(tmp_path / "prediction_outcomes").query("model_name == 'forest'")
+    weeks = defined("point_in_time_features", data_dir).to_pandas()
+    both = outcomes.merge(weeks, on=["region_id", "obs_date"])
+    assert both.went_up_x.equals(both.went_up_y)
+    assert set(result.n) == {outcomes.went_up.count()} != {len(outcomes)}
+    assert (result.mcc > 0.1).all()
+
+
 def write_source_files(data_dir, folder):
     headings = {column: heading for heading, column in REGION_HEADINGS.items()}
     for measure, table in SHEET_TABLES.items():

@@ -4,7 +4,12 @@ import re
 
 import pytest
 
-from hearthcast.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from hearthcast.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    MAX_LISTED_KEYS,
+    broadcast_if_small,
+    semi_join,
+)
 from hearthcast.plans.evaluation.returns import signal_returns
 from hearthcast.plans.evaluation.scores import prediction_outcomes
 from hearthcast.plans.feed.series import asof_join, lag_features, month_join, vintage_panel
@@ -58,3 +63,10 @@ def test_picking_a_region_reaches_the_scan_and_needs_no_shuffle(spark, data_dir,
 def test_a_side_beyond_the_bound_is_not_broadcast(spark, plan_of):
     side = broadcast_if_small(spark.range(5), MAX_BROADCAST_ROWS + 1)
     assert "Broadcast" not in plan_of(spark.range(5).join(side, "id"))
+
+
+@pytest.mark.parametrize("n_keys", [0, MAX_LISTED_KEYS, MAX_LISTED_KEYS + 1])
+def test_a_semi_join_is_whole_whether_it_filters_or_joins(spark, plan_of, n_keys):
+    kept = semi_join(spark.range(1000), spark.range(n_keys))
+    assert ("LeftSemi" in plan_of(kept)) == (n_keys > MAX_LISTED_KEYS)
+    assert kept.count() == n_keys

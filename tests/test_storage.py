@@ -34,6 +34,7 @@ def test_the_latest_batch_stands_across_snapshots(spark, table):
     assert tuples_of(table.read()) == [("a", 2), ("b", None), ("c", 3)]
     folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert folders_read == {"snapshot-2", "changes-3"}
+    assert table.superseded_folders() == [f"{table.path}/changes-{no}" for no in range(3)]
     assert tuples_of(table.read(before=2)) == [("a", 2), ("b", 1)]
     assert tuples_of(table.read(matching=rows_of(spark, c=0).select("key"))) == [("c", 3)]
 
