@@ -14,7 +14,6 @@ from hearthcast.functions.numeric import finite, relative_change
 from hearthcast.functions.series import in_time_order, so_far
 from hearthcast.operators.standing import RELEASE_ORDER, dated_releases
 from hearthcast.settings import MEASURES, OBSERVATION_KEY, SERIES_KEY
-from hearthcast.sources import schemas
 
 
 def judged_releases(releases: DataFrame) -> DataFrame:
@@ -32,24 +31,26 @@ def judged_releases(releases: DataFrame) -> DataFrame:
     return copies.withColumn("reason", reason)
 
 
-def weekly_volume(releases: DataFrame) -> DataFrame:
-    """Distinct releases per publication week and measure, with missing figures and delays.
-
-    Works on a table and on a stream alike.
-    """
+def release_receipts(releases: DataFrame) -> DataFrame:
+    """Each release once: its publication week, its delay in days, and whether it has a figure."""
     published_on = F.col("published_at").cast("date")
-    delay = F.datediff(published_on, "obs_date")
-    return (
-        releases.select(*schemas.RELEASES)
-        .dropDuplicates(["release_id"])
-        .groupBy(week_end(published_on).alias("week_end"), "measure")
-        .agg(
-            F.count("*").alias("n_releases"),
-            F.count_if(finite("reading").isNull()).alias("n_missing"),
-            F.count_if(F.col("obs_date").isNull()).alias("n_undated"),
-            F.min(delay).alias("min_delay_days"),
-            F.max(delay).alias("max_delay_days"),
-        )
+    return releases.select(
+        week_end(published_on).alias("week_end"),
+        "release_id",
+        "measure",
+        F.datediff(published_on, "obs_date").alias("delay_days"),
+        finite("reading").isNull().alias("is_missing"),
+    ).distinct()
+
+
+def weekly_volume(receipts: DataFrame) -> DataFrame:
+    """Count receipts per week and measure, with missing figures and the range of delays."""
+    return receipts.groupBy("week_end", "measure").agg(
+        F.count("*").alias("n_releases"),
+        F.count_if("is_missing").alias("n_missing"),
+        F.count_if(F.col("delay_days").isNull()).alias("n_undated"),
+        F.min("delay_days").alias("min_delay_days"),
+        F.max("delay_days").alias("max_delay_days"),
     )
 
 
@@ -115,6 +116,7 @@ def knowledge_updates(releases: DataFrame, weeks: Sequence[date]) -> DataFrame:
         .where(known_from <= F.lit(max(weeks, default=None)).cast("date"))
         .groupBy(*SERIES_KEY, _first_week_from(known_from, weeks).alias("known_on"))
         .agg(F.max(figure).alias("news"))
+        .repartition("region_id")
         .withColumn("freshest", F.max("news").over(so_far(by_week)))
         .select(*SERIES_KEY, "known_on", "freshest.*")
     )

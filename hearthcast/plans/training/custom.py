@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,14 @@ from hearthcast.models.base import Classifier
 from hearthcast.models.median_rule import MedianRule
 from hearthcast.models.mllib import MLlibClassifier
 from hearthcast.models.resumable import ResumableBacktest
-from hearthcast.models.tuning import grid_search
+from hearthcast.models.tuning import Grid, Settings, grid_search
 from hearthcast.operators.metrics import accuracy_by_fold
 from hearthcast.plans.inputs import read_history
 from hearthcast.settings import LABEL, PREDICTORS, ROW_KEY
 from hearthcast.sources import storage
 
+RULE_GRID = {"feature": tuple(sorted(PREDICTORS))}
+
 
 def custom_classifier_backtest(
     spark: SparkSession,
@@ -40,10 +42,15 @@ def linear_backtest(spark: SparkSession, data_dir: str, penalty: float = 0.1) ->
     return custom_classifier_backtest(spark, data_dir, regression, model_columns=())
 
 
-def custom_classifier_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the single predictor on which the median rule does best in the tuning splits."""
-    history, grid = read_history(spark, data_dir), {"feature": sorted(PREDICTORS)}
-    tuning = grid_search(history, MedianRule, grid, tie_decimals=TIE_DECIMALS)
+def custom_classifier_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    make_classifier: Callable[..., Classifier] = MedianRule,
+    grid: Grid = RULE_GRID,
+    fixed: Settings | None = None,
+) -> DataFrame:
+    """Tune any classifier. By default, find the predictor on which the median rule does best."""
+    tuning = grid_search(read_history(spark, data_dir), make_classifier, grid, fixed, TIE_DECIMALS)
     return tuning.table(spark).drop("candidate_no")
 
 

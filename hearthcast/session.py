@@ -14,9 +14,6 @@ DEFAULTS = {
     # Plans over sheets name hundreds of columns, and are described again after every stage.
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

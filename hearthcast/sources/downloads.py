@@ -50,6 +50,17 @@ def _without_scheme(uri: str) -> Column:
     return F.regexp_replace(uri, r"^[^/]*/+", "").alias("path")
 
 
+def _body_blocks(lines: Column) -> Column:
+    """The lines after the first, in blocks. ``slice`` would copy the whole file for each block."""
+
+    def block(start: Column) -> Column:
+        positions = F.sequence(start, start + _LINES_PER_BLOCK - 1)
+        return F.array_compact(F.transform(positions, lambda position: F.get(lines, position)))
+
+    last = F.greatest(F.size(lines) - 1, F.lit(1))
+    return F.transform(F.sequence(F.lit(1), last, F.lit(_LINES_PER_BLOCK)), block)
+
+
 def _fields(line: Column) -> Column:
     return F.transform(split_fields(line), field_text)
 
@@ -61,8 +72,9 @@ def _cell(day: Column, text: Column) -> Column:
 class CsvFiles(ABC):
     """Downloaded files of one layout, parsed line by line.
 
-    ``lines`` has a row for each line after a header, and a row without ``line`` for a file that
-    has none. Callers that want several of the results can cache it.
+    ``lines`` has a row for each line after a header, and a row without ``line_no`` for a file
+    that has none. Only faulty lines keep their text. Callers that want several of the results can
+    cache it.
     """
 
     layout: str
@@ -75,7 +87,7 @@ class CsvFiles(ABC):
             *_FILE_COLUMNS,
             "file_fault",
             "line_no",
-            "line",
+            F.when(F.col("line_fault").isNotNull(), F.col("line")).alias("line"),
             "line_fault",
             *self.labels,
             F.when(is_accepted, F.col("cells")).alias("cells"),
@@ -97,7 +109,7 @@ class CsvFiles(ABC):
         """One row per rejected file, and one per rejected line of the others, with the reason."""
         file_is_good = F.col("file_fault").isNull()
         opens_file = F.coalesce("line_no", F.lit(1)) == 1
-        line_is_bad = F.col("line").isNotNull() & F.col("line_fault").isNotNull()
+        line_is_bad = F.col("line").isNotNull()
         return self.lines.where(F.when(file_is_good, line_is_bad).otherwise(opens_file)).select(
             "file_id",
             "file_name",
@@ -111,8 +123,8 @@ class CsvFiles(ABC):
         cells = F.col("cells")
         missing = F.filter(cells, lambda cell: cell["reading"].isNull())
         totals = {
-            "n_lines": F.count("line"),
-            "n_rejected": F.count("line") - F.count(cells),
+            "n_lines": F.count("line_no"),
+            "n_rejected": F.count("line_no") - F.count(cells),
             "n_readings": F.coalesce(F.sum(F.array_size(cells)), F.lit(0)),
             "n_missing": F.coalesce(F.sum(F.array_size(missing)), F.lit(0)),
             "first_date": F.min(F.array_min(cells["obs_date"])),
@@ -137,15 +149,13 @@ class CsvFiles(ABC):
         file_fault = F.when(F.size(lines) == 0, "empty").when(
             ~self._accepts(header, F.col("header_dates")), "bad_header"
         )
-        starts = F.sequence(F.lit(2), F.greatest(F.size(lines), F.lit(2)), F.lit(_LINES_PER_BLOCK))
-        blocks = F.transform(starts, lambda start: F.slice(lines, start, _LINES_PER_BLOCK))
         per_file = [*_FILE_COLUMNS, "header", "header_dates", "file_fault"]
         return (
             files.select(*_FILE_COLUMNS, split_lines("csv_text").alias("lines"))
             .withColumn("header", _fields(F.get(lines, 0)))
             .withColumn("header_dates", F.transform(header, parse_date))
             .withColumn("file_fault", file_fault)
-            .select(*per_file, F.posexplode(blocks).alias("block_no", "block"))
+            .select(*per_file, F.posexplode(_body_blocks(lines)).alias("block_no", "block"))
             .repartition("file_id", "block_no")
             .select(*per_file, "block_no", F.posexplode_outer("block").alias("offset", "line"))
             .withColumn("line_no", F.col("block_no") * _LINES_PER_BLOCK + F.col("offset") + 1)

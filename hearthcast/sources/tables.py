@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.concurrency import map_concurrently
+from hearthcast.concurrency import map_concurrently, run_concurrently
 from hearthcast.functions.dates import utc_clock
 from hearthcast.settings import MEASURES
 from hearthcast.sources import schemas, storage
@@ -83,7 +83,10 @@ def read_macro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES) -> Sources:
     """The sheets of the given measures together with the national series."""
-    return Sources(read_sheets(spark, data_dir, measures), read_macro(spark, data_dir))
+    sheets, macro = run_concurrently(
+        spark, lambda: read_sheets(spark, data_dir, measures), lambda: read_macro(spark, data_dir)
+    )
+    return Sources(sheets, macro)
 
 
 def read_releases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.scores import CELLS
-from hearthcast.operators.joins import shuffled
+from hearthcast.operators.joins import semi_join, shuffled
 from hearthcast.operators.metrics import binary_metrics, confusion_cells, match_calls
 from hearthcast.operators.standing import CALL_ORDER, standing_calls
 from hearthcast.plans.inputs import read_truth
@@ -23,6 +23,7 @@ _BOARD = {
     "accuracy": "double",
     "mcc": "double",
 }
+_DATE_FIRST_KEY = ("obs_date", "model_name", "region_id")
 _CALLS = {
     **{name: schemas.FORECASTS[name] for name in (*CALL_KEY, *CALL_ORDER)},
     **dict.fromkeys(("fold", LABEL, "prediction"), "int"),
@@ -42,11 +43,12 @@ class Scoreboard(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, truth: DataFrame) -> None:
         super().__init__(spark, folder)
         self.truth = truth
-        self.calls = self.table("calls", _CALLS, CALL_KEY, CALL_ORDER)
+        self.calls = self.table("calls", _CALLS, _DATE_FIRST_KEY, CALL_ORDER)
         self.board = self.table("board", _BOARD, _BOARD_KEY)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.calls.upsert(match_calls(standing_calls(batch), self.truth), batch_no)
+        truth = semi_join(self.truth, batch.select("obs_date").distinct())
+        self.calls.upsert(match_calls(standing_calls(batch), truth), batch_no)
         so_far = confusion_cells(self.board.read(before=batch_no), _BOARD_KEY)
         tallies = so_far.unionByName(self._moves(batch_no))
         self.board.upsert(binary_metrics(tallies, _BOARD_KEY, weight="n"), batch_no)
@@ -73,6 +75,6 @@ def stream_scoreboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each model's counts and scores per fold current as its calls arrive and are reissued."""
-    truth = storage.stage(read_truth(spark, data_dir), "truth")
+    truth = storage.stage(read_truth(spark, data_dir).sortWithinPartitions("obs_date"), "truth")
     job = Scoreboard(spark, job_folder(spark, output_dir, "stream_scoreboard"), truth)
     return job.replay(read_forecast_log(spark, data_dir))

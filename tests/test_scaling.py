@@ -12,11 +12,15 @@ from hearthcast.operators.joins import (
 )
 from hearthcast.plans.evaluation.returns import signal_returns
 from hearthcast.plans.evaluation.scores import prediction_outcomes
+from hearthcast.plans.feed.quality import revision_summary
 from hearthcast.plans.feed.series import asof_join, lag_features, month_join, vintage_panel
 from hearthcast.plans.ingest.sheets import national_series
 from hearthcast.plans.inputs import standard_features
 from hearthcast.plans.panel.audits import label_audit
+from hearthcast.sources.downloads import SeriesFiles
+from hearthcast.sources.schemas import DOWNLOADS, ddl, small_table
 from hearthcast.sources.tables import read_sources
+from tests.support import assert_same_table, defined
 
 
 @pytest.fixture
@@ -70,3 +74,18 @@ def test_a_semi_join_is_whole_whether_it_filters_or_joins(spark, plan_of, n_keys
     kept = semi_join(spark.range(1000), spark.range(n_keys))
     assert ("LeftSemi" in plan_of(kept)) == (n_keys > MAX_LISTED_KEYS)
     assert kept.count() == n_keys
+
+
+def test_one_very_long_file_is_read_whole(spark):
+    n_lines = 300_000
+    text = "observation_date,X\n" + "2020-01-01,1\n" * n_lines
+    files = small_table(spark, [(1, "long.csv", None, text)], ddl(DOWNLOADS))
+    numbers = SeriesFiles(files).readings().selectExpr("count(DISTINCT line_no)", "max(line_no)")
+    assert tuple(numbers.first()) == (n_lines, n_lines)
+
+
+def test_a_hot_observation_is_split_over_tasks_without_losing_a_change(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    summary = revision_summary(session, odd_dir).toArrow()
+    assert_same_table(summary, defined("revision_summary", odd_dir))
