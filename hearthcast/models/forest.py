@@ -21,6 +21,12 @@ FOREST_GRID = {
     "min_leaf": (1, 2),
     "max_features": ("sqrt", "log2"),
 }
+
+# Pooled trees must stop early, or the model would grow with the number of regions. Trees on a
+# single region's few hundred rows can grow out, as deep as MLlib allows.
+POOLED_DEPTH = 6
+FULL_DEPTH = 30
+
 _FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2}
 
 
@@ -29,17 +35,22 @@ class RandomForest(Classifier):
     """A forest's settings.
 
     A node needs ``min_split`` rows to be split, and a leaf ``min_leaf``. ``max_features`` is the
-    number of predictors tried per split, or a rule for it. ``max_depth`` keeps the size of the
-    model independent of the amount of data.
+    number of predictors tried per split, or a rule for it.
     """
 
     n_trees: int = 100
     min_split: int = 2
     min_leaf: int = 1
     max_features: int | str = "sqrt"
-    max_depth: int = 6
+    max_depth: int = POOLED_DEPTH
     seed: int = MODEL_SEED
 
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.min_split, self.min_leaf, self.max_depth) < 1:
+            raise ValueError(f"sizes must be positive: {self}")
+        if isinstance(self.max_features, str) and self.max_features not in _FEATURE_RULES:
+            raise ValueError(f"max_features must be a number or one of {list(_FEATURE_RULES)}")
+
     def n_tried(self, n_predictors: int) -> int:
         """The number of predictors tried per split, rounded down."""
         if isinstance(self.max_features, str):
@@ -47,7 +58,7 @@ class RandomForest(Classifier):
         return min(self.max_features, n_predictors)
 
     def fit(self, train: TrainingSet) -> TreeModel:
-        check_ensemble_size(self.n_trees, self.max_depth)
+        check_ensemble_size(self.n_trees, self.max_depth, train.n_rows)
         estimator = RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
@@ -81,8 +92,9 @@ def forests_to_grow(
     higher ``min_split`` only prunes. The default grid's 24 candidates thus need two forests.
     """
     n_trees = max(each.n_trees for each in candidates)
+    min_split = min(each.min_split for each in candidates)
     wholes = [
-        replace(each, n_trees=n_trees, min_split=2, max_features=each.n_tried(n_predictors))
+        replace(each, n_trees=n_trees, min_split=min_split, max_features=each.n_tried(n_predictors))
         for each in candidates
     ]
     grown = list(dict.fromkeys(wholes))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,5 +138,5 @@ class History:
 
 
 def _collect(layout: DataFrame) -> list[Fold]:
-    columns = layout.withColumnRenamed("fold", "number").select(*Fold.__dataclass_fields__)
-    return sorted(Fold(*row) for row in columns.collect())
+    described = layout.withColumnRenamed("fold", "number").select(*(f.name for f in fields(Fold)))
+    return sorted(Fold(*row) for row in described.collect())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hearthcast.functions.numeric import call_up
 from hearthcast.functions.scores import CELLS, score_columns
 from hearthcast.models.forest import RandomForest, forests_to_grow
-from hearthcast.models.growth import Binned, grow_forest
+from hearthcast.models.growth import Binned, Limits, grow_forest
 from hearthcast.models.trees import Trees
 from hearthcast.operators.folds import is_trainable, slice_rows
 from hearthcast.settings import LABEL, PREDICTORS, ROW_KEY, Schedule
@@ -47,7 +47,7 @@ def backtest_by_region(
             train = trainable[trainable < first - schedule.gap]
             test = slice(first, first + schedule.step)
             if len(train):
-                trees = Trees.of(_grow(forest, Binned.of(x[train], label[train])), forest.min_split)
+                trees = Trees.of(_grow(forest, Binned.of(x[train], label[train])))
                 filled = np.where(np.isnan(x[test]), np.median(x[train], axis=0), x[test])
                 p_up = trees.leaf_values(filled).mean(axis=0)
                 tested = region.iloc[test][[*ROW_KEY, LABEL]]
@@ -107,6 +107,5 @@ def tune_by_region(
 
 def _grow(forest: RandomForest, data: Binned) -> pa.Table:
     n_tried = forest.n_tried(data.bins.shape[1])
-    return grow_forest(
-        data, forest.n_trees, forest.max_depth, forest.min_leaf, n_tried, forest.seed
-    )
+    limits = Limits(forest.max_depth, n_tried, forest.min_leaf, forest.min_split)
+    return grow_forest(data, forest.n_trees, limits, forest.seed)

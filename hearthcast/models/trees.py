@@ -1,7 +1,7 @@
 """Fitted tree ensembles as a table of nodes, and scoring with them.
 
 MLlib's own models cannot be cut short, pruned or attributed from Python. Their nodes can. The size
-of an ensemble is set by its tree count and depth, never by the amount of training data.
+of an ensemble is bounded by its tree count and depth, whatever the amount of training data.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ MAX_NODES = 4_000_000
 _WALKS_AT_ONCE = 16_384
 
 
-def check_ensemble_size(n_trees: int, max_depth: int) -> None:
-    """Refuse settings whose trees could grow too large to send to every executor."""
-    if n_trees < 1 or max_depth < 1 or n_trees * 2 ** (max_depth + 1) > MAX_NODES:
-        raise ValueError(f"{n_trees} trees of depth {max_depth} must have 1 to {MAX_NODES} nodes")
+def check_ensemble_size(n_trees: int, max_depth: int, n_rows: int) -> None:
+    """Refuse a fit whose trees could grow too large to send to every executor."""
+    if n_trees * 2 * min(2**max_depth, n_rows) > MAX_NODES:
+        raise ValueError(f"{n_trees} trees of depth {max_depth} may exceed {MAX_NODES} nodes")
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hearthcast.concurrency import shuffle_width
 from hearthcast.functions.numeric import all_present, finite
 from hearthcast.functions.series import along_calendar, fill_both_ways, forward_fill, in_time_order
-from hearthcast.operators.joins import shuffled
+from hearthcast.operators.joins import MAX_BROADCAST_ROWS, shuffled
 from hearthcast.operators.macro import macro_by_date
 from hearthcast.settings import MACRO_SERIES, PANEL_COLUMNS, ROW_KEY, SHIFTED_SERIES
 from hearthcast.sources.schemas import small_table
@@ -81,7 +81,8 @@ def sparse_panel(sources: Sources) -> DataFrame:
         .withColumn("price_slot", F.when(is_valued_week, F.col("price_slot")))
     )
     panel = _spread(sources, calendar, required=["home_value"])
-    return panel.where(F.lit(bool(_value_slots_by_month(sources))))
+    has_valued_weeks = bool(_value_slots_by_month(sources))
+    return panel if has_valued_weeks else panel.limit(0)
 
 
 def observed_panel(sources: Sources) -> DataFrame:
@@ -136,16 +137,22 @@ def _spread(
         how = "inner" if measure in required else "left"
         regions = regions.join(shuffled(cells), "region_id", how)
 
-    days = calendar.agg(F.collect_list(F.struct(*calendar.columns))).scalar()
     readings = {measure: finite(F.get(measure, f"{measure}_slot")) for measure in sources.sheets}
     columns = [name for name in PANEL_COLUMNS if name in MACRO_SERIES or name in readings]
     return (
-        regions.select("region_id", *sources.sheets, F.inline(days))
+        regions.select("region_id", *sources.sheets, F.inline(_as_one_value(calendar)))
         .withColumns(readings)
         .select(*ROW_KEY, *columns, *keep)
     )
 
 
+def _as_one_value(calendar: DataFrame) -> Column:
+    """The calendar as a single array that every task receives. The bound is centuries of days."""
+    days = F.collect_list(F.struct(*calendar.columns))
+    refusal = F.raise_error(f"the sources have more than {MAX_BROADCAST_ROWS} distinct dates")
+    return calendar.agg(F.when(F.count("*") > MAX_BROADCAST_ROWS, refusal).otherwise(days)).scalar()
+
+
 def _panel_tasks(sources: Sources) -> int:
     """A fixed task count, since adaptive execution would size tasks by the packed rows."""
     spark = sources.macro.sparkSession

@@ -14,7 +14,7 @@ from hearthcast.models.booster import BOOSTER_GRID, BoostedTrees
 from hearthcast.models.comparison import ablate
 from hearthcast.models.forecaster import Forecaster, ModelStore
 from hearthcast.models.forest import FOREST_GRID, RandomForest
-from hearthcast.models.growth import Binned, grow_forest
+from hearthcast.models.growth import Binned, Limits, grow_forest
 from hearthcast.models.median_rule import MedianRule
 from hearthcast.models.regional import backtest_by_region, tune_by_region
 from hearthcast.models.resumable import ResumableBacktest
@@ -226,7 +226,7 @@ def test_regional_tuning_equals_fitting_each_candidate_on_each_split(spark):
     def score(forest, train, valid):
         x_train, x_valid = (each[list(PLANTED_PREDICTORS)].to_numpy() for each in (train, valid))
         data = Binned.of(x_train, train.went_up.to_numpy())
-        nodes = grow_forest(data, forest.n_trees, forest.max_depth, forest.min_leaf, 2, seed=1)
+        nodes = grow_forest(data, forest.n_trees, Limits(forest.max_depth, 2, forest.min_leaf), 1)
         calls = Trees.of(nodes, forest.min_split).leaf_values(x_valid).mean(axis=0) > 0.5
         varies = len(set(calls)) > 1 and valid.went_up.nunique() > 1
         return mcc(valid.assign(prediction=calls)) if varies else 0

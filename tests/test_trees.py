@@ -14,7 +14,7 @@ from hearthcast.models import booster
 from hearthcast.models.base import Model
 from hearthcast.models.booster import BoostedTrees, fit_in_tasks
 from hearthcast.models.forest import FOREST_GRID, RandomForest, forests_to_grow
-from hearthcast.models.growth import Binned, grow_booster, grow_forest
+from hearthcast.models.growth import Binned, Limits, grow_booster, grow_forest
 from hearthcast.models.importance import (
     impurity_shares,
     shuffle_importance,
@@ -97,13 +97,13 @@ def test_training_rows_of_one_class_give_that_class(spark, train, label, n_rows)
 
 def test_an_ensemble_too_large_to_broadcast_is_refused(train):
     with pytest.raises(ValueError, match="nodes"):
-        RandomForest(max_depth=30).fit(train)
+        RandomForest(max_depth=30).fit(replace(train, n_rows=1_000_000))
 
 
 def test_the_default_grid_needs_only_two_forests():
     candidates = [RandomForest(**settings) for settings in grid_candidates(FOREST_GRID)]
     grown, sources = forests_to_grow(candidates, 24)
-    assert grown == [RandomForest(n_trees=400, min_leaf=n, max_features=4) for n in (1, 2)]
+    assert grown == [RandomForest(400, min_split=5, min_leaf=n, max_features=4) for n in (1, 2)]
     assert [grown[no].min_leaf for no in sources] == [each.min_leaf for each in candidates]
 
 
@@ -116,7 +116,7 @@ def reachable(trees):
 
 def test_grown_trees_keep_to_their_size_limits():
     x, label = made_up_examples()
-    trees = Trees.of(grow_forest(Binned.of(x, label), 20, 5, 3, 2, seed=1), min_split=20)
+    trees = Trees.of(grow_forest(Binned.of(x, label), 20, Limits(5, 2, 3), seed=1), min_split=20)
     nodes = reachable(trees)
     splits = nodes[trees.is_split[nodes]]
     assert trees.depth() == 5
@@ -150,7 +150,7 @@ def expected_output(trees, node, row, present):
 @pytest.mark.parametrize("depth", [1, 2, 3, 4, 7])
 def test_attributions_equal_the_sum_over_all_coalitions(depth):
     x, label = made_up_examples()
-    trees, n = Trees.of(grow_forest(Binned.of(x, label), 2, depth, 1, 3, seed=depth)), x.shape[1]
+    trees, n = Trees.of(grow_forest(Binned.of(x, label), 2, Limits(depth, 3), depth)), x.shape[1]
     attributions, base_value = tree_attributions(trees, x[:3])
     for row, found in zip(x, attributions):
         worth = {
