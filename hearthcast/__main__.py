@@ -46,7 +46,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
         command.add_argument("input_dir", help="folder of input tables or CSV files")
         command.add_argument("output_dir", help="folder for the reports")
-    backtest, national = commands.choices["backtest"], commands.choices["national"]
+    backtest = commands.choices["backtest"]
+    national = commands.choices["national"]
     for command, study in ((backtest, Study()), (national, SINGLE_REGION_STUDY)):
         command.add_argument(
             "--point-in-time",

@@ -22,7 +22,8 @@ TIE_DECIMALS = 9
 def confusion_counts(weight: ColumnOrName | None = None) -> list[Column]:
     """Aggregates that count ``prediction`` against the label. Unlabelled rows count nowhere."""
     amount = F.lit(1) if weight is None else as_column(weight)
-    label, prediction = F.col(LABEL), F.col("prediction")
+    label = F.col(LABEL)
+    prediction = F.col("prediction")
     return [
         F.sum(F.when((label == actual) & (prediction == called), amount).otherwise(0)).alias(name)
         for name, (actual, called) in CELLS.items()

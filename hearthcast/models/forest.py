@@ -1,16 +1,24 @@
-"""Random forests, pooled over all regions and fitted by MLlib."""
+"""Random forests.
+
+A forest pooled over many regions is fitted by MLlib. One of full depth is only possible on a few
+thousand rows, where MLlib's job per level would be nearly all overhead, so it is grown in a task.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from hearthcast.concurrency import map_concurrently
 from hearthcast.models.base import Classifier, TrainingSet, fit_separately
+from hearthcast.models.growth import Limits, grow_forest
 from hearthcast.models.mllib import exported_nodes, fit_estimator
+from hearthcast.models.small_fits import Grower, fits_in_a_task, grow_in_tasks
 from hearthcast.models.trees import TreeModel, check_ensemble_size
 from hearthcast.settings import MODEL_SEED
 
@@ -57,6 +65,11 @@ class RandomForest(Classifier):
             return max(1, int(_FEATURE_RULES[self.max_features](n_predictors)))
         return min(self.max_features, n_predictors)
 
+    def grower(self, n_predictors: int) -> Grower:
+        """The function that grows this forest inside a task."""
+        limits = Limits(self.max_depth, self.n_tried(n_predictors), self.min_leaf, self.min_split)
+        return partial(grow_forest, n_trees=self.n_trees, limits=limits, seed=self.seed)
+
     def fit(self, train: TrainingSet) -> TreeModel:
         check_ensemble_size(self.n_trees, self.max_depth, train.n_rows)
         estimator = RandomForestClassifier(
@@ -66,7 +79,8 @@ class RandomForest(Classifier):
             featureSubsetStrategy=str(self.n_tried(len(train.predictors))),
             seed=self.seed,
         )
-        spark, by_class = train.rows.sparkSession, F.col("impurityStats")
+        spark = train.rows.sparkSession
+        by_class = F.col("impurityStats")
         share_of_rises = F.try_divide(by_class[1], by_class[0] + by_class[1])
         nodes = exported_nodes(spark, fit_estimator(estimator, train), share_of_rises)
         (model,) = TreeModel.share(spark, [nodes], train.predictors, boosted=False)
@@ -76,11 +90,20 @@ class RandomForest(Classifier):
     def fit_many(
         cls, candidates: Sequence[RandomForest], training_sets: Sequence[TrainingSet]
     ) -> list[Sequence[TreeModel]]:
-        grown, sources = forests_to_grow(candidates, len(training_sets[0].predictors))
-        return [
-            [models[no].cut(each.n_trees, each.min_split) for each, no in zip(candidates, sources)]
-            for models in fit_separately(grown, training_sets)
-        ]
+        n_predictors = len(training_sets[0].predictors)
+        grown, sources = forests_to_grow(candidates, n_predictors)
+
+        def fit_all(train: TrainingSet) -> list[TreeModel]:
+            if all(each.max_depth == FULL_DEPTH for each in grown) and fits_in_a_task(train):
+                check_ensemble_size(grown[0].n_trees, FULL_DEPTH, train.n_rows)
+                growers = [each.grower(n_predictors) for each in grown]
+                models = grow_in_tasks(growers, train, boosted=False)
+            else:
+                (models,) = fit_separately(grown, [train])
+            pairs = zip(candidates, sources)
+            return [models[no].cut(each.n_trees, each.min_split) for each, no in pairs]
+
+        return map_concurrently(training_sets[0].rows.sparkSession, fit_all, training_sets)
 
 
 def forests_to_grow(

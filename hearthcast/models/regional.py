@@ -10,14 +10,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.numeric import call_up
 from hearthcast.functions.scores import CELLS, score_columns
 from hearthcast.models.forest import RandomForest, forests_to_grow
-from hearthcast.models.growth import Binned, Limits, grow_forest
+from hearthcast.models.growth import Binned
 from hearthcast.models.trees import Trees
 from hearthcast.operators.folds import is_trainable, slice_rows
 from hearthcast.settings import LABEL, PREDICTORS, ROW_KEY, Schedule
@@ -37,17 +36,19 @@ def backtest_by_region(
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Walk forward through each region's own rows, with a fresh forest per region and fold."""
+    grow = forest.grower(len(predictors))
 
     def walk_forward(region: pd.DataFrame) -> pd.DataFrame:
         region = region.sort_values("obs_date")
-        x, label = region[list(predictors)].to_numpy(float), region[LABEL].to_numpy(float)
+        x = region[list(predictors)].to_numpy(float)
+        label = region[LABEL].to_numpy(float)
         trainable = np.flatnonzero(~np.isnan(x).any(axis=1) & ~np.isnan(label))
         calls = []
         for fold, first in enumerate(range(schedule.start, len(region), schedule.step)):
             train = trainable[trainable < first - schedule.gap]
             test = slice(first, first + schedule.step)
             if len(train):
-                trees = Trees.of(_grow(forest, Binned.of(x[train], label[train])))
+                trees = Trees.of(grow(Binned.of(x[train], label[train])))
                 filled = np.where(np.isnan(x[test]), np.median(x[train], axis=0), x[test])
                 p_up = trees.leaf_values(filled).mean(axis=0)
                 tested = region.iloc[test][[*ROW_KEY, LABEL]]
@@ -66,13 +67,16 @@ def tune_by_region(
 ) -> DataFrame:
     """Each region's best candidate on time-ordered splits of its own first training window."""
     grown, sources = forests_to_grow(candidates, len(predictors))
-    n_splits, gap = schedule.n_splits, schedule.gap
+    growers = [forest.grower(len(predictors)) for forest in grown]
+    prunings = [(no, each.min_split) for each, no in zip(candidates, sources)]
+    sizes = [each.n_trees for each in candidates]
+    n_splits = schedule.n_splits
+    gap = schedule.gap
 
     def validate(train: Binned, x: np.ndarray, label: np.ndarray) -> pd.DataFrame:
-        nodes = [_grow(forest, train) for forest in grown]
-        variants = [(no, each.min_split) for each, no in zip(candidates, sources)]
-        leaves = {(no, bar): Trees.of(nodes[no], bar).leaf_values(x) for no, bar in set(variants)}
-        p_up = [leaves[key][: each.n_trees].mean(axis=0) for each, key in zip(candidates, variants)]
+        nodes = [grow(train) for grow in growers]
+        leaves = {(no, bar): Trees.of(nodes[no], bar).leaf_values(x) for no, bar in set(prunings)}
+        p_up = [leaves[pruning][:size].mean(axis=0) for pruning, size in zip(prunings, sizes)]
         calls = np.array(p_up) > 0.5
         counts = {
             cell: ((label == actual) & (calls == called)).sum(axis=1)
@@ -82,13 +86,16 @@ def tune_by_region(
 
     def try_candidates(key: tuple, region: pd.DataFrame) -> pd.DataFrame:
         region = region.sort_values("obs_date")
-        x, label = region[list(predictors)].to_numpy(float), region[LABEL].to_numpy()
-        n_rows, n_valid = len(region), len(region) // (n_splits + 1)
+        x = region[list(predictors)].to_numpy(float)
+        label = region[LABEL].to_numpy()
+        n_rows = len(region)
+        n_valid = len(region) // (n_splits + 1)
         if n_valid == 0 or n_rows - n_splits * n_valid <= gap:
             return pd.DataFrame()
         trials = []
         for first in range(n_rows - n_splits * n_valid, n_rows, n_valid):
-            train, valid = slice(first - gap), slice(first, first + n_valid)
+            train = slice(first - gap)
+            valid = slice(first, first + n_valid)
             trials.append(validate(Binned.of(x[train], label[train]), x[valid], label[valid]))
         return pd.concat(trials).assign(region_id=key[0], n_rows=n_rows, n_valid=n_valid)
 
@@ -103,9 +110,3 @@ def tune_by_region(
         .groupBy(*per_region)
         .agg(winner.alias("candidate_no"), F.max("mean_mcc").alias("mean_mcc"))
     )
-
-
-def _grow(forest: RandomForest, data: Binned) -> pa.Table:
-    n_tried = forest.n_tried(data.bins.shape[1])
-    limits = Limits(forest.max_depth, n_tried, forest.min_leaf, forest.min_split)
-    return grow_forest(data, forest.n_trees, limits, forest.seed)

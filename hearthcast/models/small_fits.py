@@ -1,0 +1,57 @@
+"""Spread many fits of a small training set over the cluster, instead of spreading its rows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import functions as F
+
+from hearthcast.arrays import as_matrix
+from hearthcast.functions.numeric import double_array
+from hearthcast.models.base import TrainingSet
+from hearthcast.models.growth import Binned
+from hearthcast.models.trees import NODE_SCHEMA, TreeModel
+from hearthcast.settings import LABEL, ROW_KEY
+
+Grower = Callable[[Binned], pa.Table]
+
+# Half a million rows of 24 predictors take about 100 MB.
+MAX_TASK_ROWS = 500_000
+
+
+def fits_in_a_task(train: TrainingSet) -> bool:
+    """Whether the counted rows are few enough for every task to get a copy."""
+    return train.n_rows <= MAX_TASK_ROWS
+
+
+def grow_in_tasks(growers: Sequence[Grower], train: TrainingSet, boosted: bool) -> list[TreeModel]:
+    """Deal the ensembles out to tasks, and return one model for each."""
+    if not fits_in_a_task(train):
+        raise ValueError(f"{train.n_rows} training rows are too many for one task")
+    spark = train.rows.sparkSession
+    n_tasks = min(len(growers), spark.sparkContext.defaultParallelism)
+
+    def grow_share(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in ROW_KEY])
+        data = Binned.of(as_matrix(rows["features"]), rows[LABEL].to_numpy())
+        tables = []
+        for no in range(key[0].as_py(), len(growers), n_tasks):
+            nodes = growers[no](data)
+            tables.append(nodes.append_column("ensemble_no", pa.repeat(no, len(nodes))))
+        return pa.concat_tables(tables)
+
+    nodes = (
+        train.rows.select(*ROW_KEY, LABEL, double_array(train.predictors).alias("features"))
+        .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task")
+        .applyInArrow(grow_share, f"{NODE_SCHEMA}, ensemble_no bigint")
+        .toArrow()
+    )
+    tables = [
+        nodes.filter(pc.field("ensemble_no") == no).drop_columns("ensemble_no")
+        for no in range(len(growers))
+    ]
+    return TreeModel.share(spark, tables, train.predictors, boosted)

@@ -68,16 +68,19 @@ class Trees:
 
     def depth(self) -> int:
         """The number of splits on the longest path."""
-        nodes, depth = self.roots, 0
+        nodes = self.roots
+        depth = 0
         while len(nodes := self.children[nodes[self.is_split[nodes]]].ravel()):
             depth += 1
         return depth
 
     def leaf_values(self, x: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row of ``x`` reaches in each tree: trees by rows."""
-        cells, row_start = x.ravel(), np.arange(len(x)) * x.shape[1]
+        cells = x.ravel()
+        row_start = np.arange(len(x)) * x.shape[1]
         values = np.empty((len(self.roots), len(x)))
-        depth, n_at_once = self.depth(), max(1, _WALKS_AT_ONCE // len(x))
+        depth = self.depth()
+        n_at_once = max(1, _WALKS_AT_ONCE // len(x))
         for first in range(0, len(self.roots), n_at_once):
             node = self.roots[first : first + n_at_once, None]
             for _ in range(depth):
@@ -92,20 +95,24 @@ class Trees:
         So each row walks a tree once, and starts a detour for a predictor only at such a split.
         """
         n_rows, width = own.shape
-        effects, depth = np.zeros(own.size), self.depth()
+        effects = np.zeros(own.size)
+        depth = self.depth()
         row_start = np.arange(n_rows) * width
         for root in self.roots:
-            node, is_detoured = np.full(n_rows, root), np.zeros(own.size, bool)
+            node = np.full(n_rows, root)
+            is_detoured = np.zeros(own.size, bool)
             row = swapped = detour = np.empty(0, np.intp)
             for _ in range(depth):
                 cell = row * width + self.feature.take(detour)
                 tested = np.where(cell == swapped, donor.take(cell), own.take(cell))
                 detour = self._step(detour, tested)
                 cell = row_start + self.feature.take(node)
-                other, node = self._step(node, donor.take(cell)), self._step(node, own.take(cell))
+                other = self._step(node, donor.take(cell))
+                node = self._step(node, own.take(cell))
                 new = np.flatnonzero((other != node) & ~is_detoured.take(cell))
                 is_detoured[cell[new]] = True
-                row, swapped = np.append(row, new), np.append(swapped, cell[new])
+                row = np.append(row, new)
+                swapped = np.append(swapped, cell[new])
                 detour = np.append(detour, other[new])
             effects[swapped] += self.value.take(detour) - self.value.take(node.take(row))
         return effects.reshape(own.shape)
@@ -192,7 +199,8 @@ class TreeModel(Model):
 
         @F.arrow_udf("array<double>")
         def score(own: pa.Array, donor: pa.Array) -> pa.Array:
-            trees, x = self.trees(), as_matrix(own)
+            trees = self.trees()
+            x = as_matrix(own)
             effects = np.insert(trees.swap_effects(x, as_matrix(donor)), 0, 0.0, axis=1)
             return as_arrays(self.probability(sum(trees.leaf_values(x))[:, None] + effects))
 
@@ -207,7 +215,9 @@ def _probabilities(models: Sequence[TreeModel], x: np.ndarray) -> np.ndarray:
     result = np.empty((len(x), len(models)))
     for family in families.values():
         longest = max((models[no] for no in family), key=lambda model: model.n_trees)
-        leaves, total, n_added = longest.trees().leaf_values(x), np.zeros(len(x)), 0
+        leaves = longest.trees().leaf_values(x)
+        total = np.zeros(len(x))
+        n_added = 0
         for no in sorted(family, key=lambda no: models[no].n_trees):
             # Adding tree by tree keeps a row's result independent of the batch that it came in.
             for leaf in leaves[n_added : models[no].n_trees]:

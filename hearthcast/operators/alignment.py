@@ -34,7 +34,8 @@ def filled_panel(sources: Sources) -> DataFrame:
     exact dates only. All but price and home value are then filled forwards and, before a series
     starts, backwards, so that a late-starting source does not cost the early training years.
     """
-    by_date, by_region = along_calendar(), in_time_order("region_id")
+    by_date = along_calendar()
+    by_region = in_time_order("region_id")
     calendar = (
         _calendar(sources, value_by_month=True)
         .where("is_kept")
@@ -48,7 +49,8 @@ def filled_panel(sources: Sources) -> DataFrame:
 
 def point_in_time_panel(sources: Sources) -> DataFrame:
     """The panel without look-ahead: price weeks only, each with the latest figures up to it."""
-    by_date, by_region = along_calendar(), in_time_order("region_id")
+    by_date = along_calendar()
+    by_region = in_time_order("region_id")
     has_cell = F.coalesce(*(f"{measure}_slot" for measure in sources.sheets)).isNotNull()
     calendar = (
         _calendar(sources, value_by_month=False)

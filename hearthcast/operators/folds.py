@@ -68,7 +68,8 @@ def split_layout(
     Of the first fold's history only the dates with trainable rows count. Their end is divided
     into equal validation periods, and each split learns from all that precedes its own.
     """
-    calendar, n_splits = along_calendar(), schedule.n_splits
+    calendar = along_calendar()
+    n_splits = schedule.n_splits
     n_dates = F.count("*").over(whole(calendar))
     dates_after = n_dates - F.row_number().over(calendar)
     splits_after = F.floor(F.try_divide(dates_after, F.floor(n_dates / (n_splits + 1))))

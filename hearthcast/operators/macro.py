@@ -52,7 +52,8 @@ class DailyMacro:
     @classmethod
     def of(cls, macro: DataFrame) -> DailyMacro:
         """Build the lookup table from the stacked series."""
-        figures, calendar = macro_by_date(macro), along_calendar()
+        figures = macro_by_date(macro)
+        calendar = along_calendar()
         first_day, last_day = figures.agg(F.min("obs_date"), F.max("obs_date")).first()
         valid_until = F.coalesce(F.date_sub(F.lead("obs_date").over(calendar), 1), "obs_date")
         spans = figures.select(

@@ -63,7 +63,8 @@ def medians_by_group(
     found: dict[int, float] = {}
     searches = [_Search(target) for target in range(n_groups * len(columns))]
     while searches:
-        narrowed, searches = _narrow(cells, searches, n_buckets), []
+        narrowed = _narrow(cells, searches, n_buckets)
+        searches = []
         for row in narrowed:
             if row.median is not None:
                 found[row.target] = row.median

@@ -67,8 +67,11 @@ def confusion_cells(metrics: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFra
 def class_report(metrics: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """Precision, recall and F1 of both directions, with accuracy and two averages below them."""
     tp, fp, fn, tn = map(F.col, CELLS)
-    n_down, n_up, n = tn + fp, tp + fn, F.col("n")
-    down, up = class_scores(tn, fn, fp), class_scores(tp, fp, fn)
+    n_down = tn + fp
+    n_up = tp + fn
+    n = F.col("n")
+    down = class_scores(tn, fn, fp)
+    up = class_scores(tp, fp, fn)
     lines = {
         "down": [*down, n_down],
         "up": [*up, n_up],

@@ -58,7 +58,8 @@ def monthly_changes(readings: DataFrame, offsets: Offsets = Offsets()) -> DataFr
 def coverage(readings: DataFrame) -> DataFrame:
     """Each series' span, its longest run of null rows and its longest wait for a reading."""
     series = in_time_order(*SERIES_KEY)
-    is_read, row_no = F.col("reading").isNotNull(), F.col("row_no")
+    is_read = F.col("reading").isNotNull()
+    row_no = F.col("row_no")
     return (
         readings.withColumns(
             {"row_no": F.row_number().over(series), "read_on": F.when(is_read, F.col("obs_date"))}

@@ -18,7 +18,9 @@ from hearthcast.settings import MEASURES, OBSERVATION_KEY, SERIES_KEY
 
 def judged_releases(releases: DataFrame) -> DataFrame:
     """Each release once, with its ``n_copies`` and the ``reason`` to reject it, null if none."""
-    day, measure, reading = F.col("obs_date"), F.col("measure"), F.col("reading")
+    day = F.col("obs_date")
+    measure = F.col("measure")
+    reading = F.col("reading")
     proper_day = F.when(measure == "price", week_end(day)).otherwise(F.last_day(day))
     reason = (
         F.when(day.isNull(), "no_date")

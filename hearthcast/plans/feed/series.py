@@ -35,7 +35,8 @@ def align_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weekly price with the home value of its own calendar month, and their ratio."""
     readings = read_standing(spark, data_dir)
-    weeks, months = one_measure(readings, "price"), one_measure(readings, "home_value")
+    weeks = one_measure(readings, "price")
+    months = one_measure(readings, "home_value")
     ratio = F.try_divide("price", "home_value").alias("price_vs_value_ratio")
     paired = join_same_month(weeks, months, "value_date")
     return paired.select(*ROW_KEY, "obs_month", "price", "value_date", "home_value", ratio)

@@ -50,7 +50,8 @@ def _downloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def _load(files: CsvFiles, columns: list[str], output_dir: str | None) -> DataFrame:
     """Parse the files once, and store both what they yield and what they lose."""
-    spark, name = files.lines.sparkSession, f"{files.layout}_readings"
+    spark = files.lines.sparkSession
+    name = f"{files.layout}_readings"
     folder = storage.output_folder(spark, output_dir, name)
     with storage.cached(files.lines):
         storage.write_table(files.rejects(), folder, f"{files.layout}_quarantine")

@@ -47,7 +47,8 @@ def alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``n_different`` counts the weeks on which the standard and the point-in-time panel disagree.
     """
-    series, is_kept = in_time_order("region_id"), F.col("is_kept")
+    series = in_time_order("region_id")
+    is_kept = F.col("is_kept")
 
     def views(measure: str) -> Column:
         attached = F.when(is_kept, F.col(measure))

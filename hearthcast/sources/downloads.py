@@ -145,7 +145,8 @@ class CsvFiles(ABC):
 
     def _numbered_lines(self, files: DataFrame) -> DataFrame:
         """Judge each header once, then spread the lines in blocks, so no task gets a whole file."""
-        lines, header = F.col("lines"), F.col("header")
+        lines = F.col("lines")
+        header = F.col("header")
         file_fault = F.when(F.size(lines) == 0, "empty").when(
             ~self._accepts(header, F.col("header_dates")), "bad_header"
         )

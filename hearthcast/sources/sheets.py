@@ -41,7 +41,8 @@ class Sheet:
 
         Of the metadata only ``region_id`` is required.
         """
-        table, found = f"{measure} sheet", dict(rows.dtypes)
+        table = f"{measure} sheet"
+        found = dict(rows.dtypes)
         dated = {_column_date(table, name): name for name in found if name not in REGION_METADATA}
         expected = {name: REGION_METADATA.get(name, "double") for name in ("region_id", *found)}
         check_layout(table, found, expected)

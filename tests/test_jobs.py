@@ -9,7 +9,12 @@ from pytest import approx
 from hearthcast.__main__ import main
 from hearthcast.models.forecaster import ModelStore
 from hearthcast.models.forest import RandomForest
-from hearthcast.plans.jobs.direction import Study, direction_forecast_job, national_forecast_job
+from hearthcast.plans.jobs.direction import (
+    SINGLE_REGION_STUDY,
+    Study,
+    direction_forecast_job,
+    national_forecast_job,
+)
 from hearthcast.plans.jobs.legacy import legacy_forecast_job
 from hearthcast.plans.training.tuning import compare_models
 from hearthcast.settings import BASE_PREDICTORS, NATION, Schedule
@@ -87,13 +92,15 @@ def write_source_files(data_dir, folder):
 
 def test_the_national_job_runs_on_the_named_region_of_csv_files(spark, odd_dir, tmp_path):
     write_source_files(odd_dir, tmp_path)
-    calls = national_forecast_job(spark, str(tmp_path), f"{tmp_path}/out", study=STUDY)
+    study = replace(SINGLE_REGION_STUDY, booster_grid=STUDY.booster_grid)
+    calls = national_forecast_job(spark, str(tmp_path), f"{tmp_path}/out", study=study)
     assert all((tmp_path / "out" / name).exists() for name in STUDY_REPORTS)
 
     views = dict.fromkeys(SHEET_TABLES.values(), f"FROM {{table}} WHERE region_name = '{NATION}'")
     columns = ["region_id", "obs_date", "fold", "adj_price", "went_up"]
     expected = defined("model_rows", odd_dir, **views).select(columns).drop_null()
     assert_same_table(calls.where("model_name = 'ensemble'").select(columns).toArrow(), expected)
+    assert all(mcc(own) > 0.1 for _, own in calls.toPandas().groupby("model_name"))
     p_up = calls.toPandas().pivot(index="obs_date", columns="model_name", values="p_up")
     assert p_up.ensemble.equals((p_up.forest + p_up.booster) / 2)
 

@@ -10,9 +10,9 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 from pytest import approx
 
-from hearthcast.models import booster
+from hearthcast.models import booster, small_fits
 from hearthcast.models.base import Model
-from hearthcast.models.booster import BoostedTrees, fit_in_tasks
+from hearthcast.models.booster import BoostedTrees
 from hearthcast.models.forest import FOREST_GRID, RandomForest, forests_to_grow
 from hearthcast.models.growth import Binned, Limits, grow_booster, grow_forest
 from hearthcast.models.importance import (
@@ -23,6 +23,7 @@ from hearthcast.models.importance import (
 )
 from hearthcast.models.mllib import MLlibClassifier
 from hearthcast.models.shapley import attribute, summarise_attributions, tree_attributions
+from hearthcast.models.small_fits import grow_in_tasks
 from hearthcast.models.trees import Trees
 from hearthcast.models.tuning import grid_candidates
 from tests.support import assert_same_table, by_week, planted_history, planted_rows
@@ -44,6 +45,10 @@ def p_up(model, rows):
     return by_week(model.transform(rows))["p_up"]
 
 
+def fit_in_tasks(boosters, train):
+    return grow_in_tasks([each.grower() for each in boosters], train, boosted=True)
+
+
 def made_up_examples(n_rows=150, n_features=5):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(n_rows, n_features))
@@ -74,7 +79,7 @@ def test_a_booster_is_the_same_whether_grown_in_a_task_or_by_mllib(spark):
 
 def test_a_training_set_too_large_for_a_task_stays_distributed(train, monkeypatch):
     monkeypatch.setattr(booster, "MAX_SCHEDULED_LEVELS", 0)
-    monkeypatch.setattr(booster, "MAX_TASK_ROWS", train.n_rows - 1)
+    monkeypatch.setattr(small_fits, "MAX_TASK_ROWS", train.n_rows - 1)
     candidates = [BoostedTrees(n_rounds=n, max_depth=1) for n in (1, 2)]
     with pytest.raises(ValueError, match="too many for one task"):
         fit_in_tasks(candidates, train)
