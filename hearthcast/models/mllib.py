@@ -21,7 +21,7 @@ from hearthcast.sources import storage
 # Without this, training rows of one class would give a model that knows only that class.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 1_000_000
+_MAX_ROWS_PER_TASK = 250_000
 
 
 def fit_estimator(estimator: Estimator, train: TrainingSet, up_weight: float = 1.0) -> Transformer:
@@ -31,7 +31,7 @@ def fit_estimator(estimator: Estimator, train: TrainingSet, up_weight: float = 1
     keys, so that neither the order of the input nor a retried task changes the model.
     """
     spark = train.rows.sparkSession
-    storage.shared_folder(spark)
+    storage.enable_checkpoints(spark)
     n_tasks = max(
         min(shuffle_width(spark), math.ceil(train.n_rows / _MIN_ROWS_PER_TASK)),
         math.ceil(train.n_rows / _MAX_ROWS_PER_TASK),

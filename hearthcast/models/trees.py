@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ NODE_SCHEMA = (
     "tree int, node int, feature int, threshold double, left int, right int, "
     "value double, size double, gain double"
 )
+
+# The most nodes in one broadcast, which is about 200 MB.
 MAX_NODES = 4_000_000
 _WALKS_AT_ONCE = 16_384
 
@@ -144,15 +147,18 @@ class TreeModel(Model):
         predictors: Sequence[str],
         boosted: bool,
     ) -> list[TreeModel]:
-        """One model per node table, all in a single broadcast."""
-        if any(len(nodes) > MAX_NODES for nodes in tables):
+        """One model per node table, in as few broadcasts as the bound on their size allows."""
+        largest = max(map(len, tables))
+        if largest > MAX_NODES:
             raise ValueError(f"an ensemble of more than {MAX_NODES} nodes cannot be broadcast")
-        tables = [nodes.sort_by([("tree", "ascending"), ("node", "ascending")]) for nodes in tables]
-        shared = spark.sparkContext.broadcast(tables)
-        return [
-            cls(tuple(predictors), boosted, shared, member, nodes["tree"][-1].as_py() + 1)
-            for member, nodes in enumerate(tables)
-        ]
+        order = [("tree", "ascending"), ("node", "ascending")]
+        models = []
+        for some in batched((nodes.sort_by(order) for nodes in tables), MAX_NODES // largest):
+            shared = spark.sparkContext.broadcast(some)
+            for member, nodes in enumerate(some):
+                n_trees = nodes["tree"][-1].as_py() + 1
+                models.append(cls(tuple(predictors), boosted, shared, member, n_trees))
+        return models
 
     def cut(self, n_trees: int, min_split: int = 0) -> TreeModel:
         """The model that fewer trees, or a higher bar for splitting, would have given."""

@@ -38,18 +38,19 @@ def refresh(table: KeyedTable, rows: DataFrame) -> int:
 
 
 def refresh_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days_back: int = QUARTER_DAYS
 ) -> DataFrame:
     """Bring the stored feature table up to date, and say what happened to each of its rows.
 
-    Where no table is stored yet, the one of a quarter ago is built first.
+    A first run starts the table from the sources as they stood ``days_back`` days before their
+    last price week, and so reports what has changed since then.
     """
     sources = read_sources(spark, data_dir)
     features = standard_features(sources)
     folder = storage.output_folder(spark, output_dir, "refresh_feature_table")
     table = KeyedTable(spark, f"{folder}/current_features", dict(features.dtypes), ROW_KEY)
     if not table.batches():
-        cut = sources.price.dates[-1] - timedelta(QUARTER_DAYS)
+        cut = sources.price.dates[-1] - timedelta(days_back)
         table.upsert(standard_features(sources.until(cut)), 0)
     batch_no = refresh(table, features)
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression triples the time to build a wide plan.
+    # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Plans over sheets name hundreds of columns, and are described again after every stage.
     "spark.sql.ui.explainMode": "simple",

@@ -53,11 +53,16 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hearthcast-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of long fits, in the shared folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The caller's folder, or else a new one for this run of ``job`` in the shared folder."""
     return chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"

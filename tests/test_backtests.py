@@ -140,6 +140,13 @@ def test_a_search_scores_the_unweighted_mean_of_the_first_window(spark, history)
     assert best[2:6] == approx((*by_split, np.mean(by_split)))
 
 
+def test_a_search_can_choose_between_kinds_of_classifier(history):
+    kinds = {"vote": SoftVote({"only": Sign("noise")}), "rule": RULE, "sign": Sign("noise")}
+    tuning = grid_search(history, lambda kind: kinds[kind], {"kind": list(kinds)})
+    assert tuning.best_settings == {"kind": "rule"}
+    assert tuning.mccs[0] == tuning.mccs[2]
+
+
 def test_without_splits_the_first_candidate_wins(spark, history):
     short = replace(history, schedule=Schedule(start=3))
     tuning = grid_search(short, Sign, {"feature": ["noise", "signal"]})
