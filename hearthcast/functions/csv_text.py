@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthcast.functions.numeric import ColumnOrName, as_column, finite
+from hearthcast.functions.columns import ColumnOrName, as_column
+from hearthcast.functions.numeric import finite
 
 # A field with the comma after it. Possessive quantifiers keep long fields off the regex stack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthcast.functions.numeric import ColumnOrName, text_array
+from hearthcast.functions.columns import ColumnOrName, text_array
 
 
 def month_start(day: ColumnOrName = "obs_date") -> Column:

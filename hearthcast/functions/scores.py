@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthcast.functions.numeric import ColumnOrName, as_column
+from hearthcast.functions.columns import ColumnOrName, as_column
 from hearthcast.settings import LABEL
 
 # Each count's name with its actual and predicted class.

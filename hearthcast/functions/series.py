@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthcast.functions.numeric import ColumnOrName, as_column, relative_change
+from hearthcast.functions.columns import ColumnOrName, as_column
+from hearthcast.functions.numeric import relative_change
 
 
 def in_time_order(*keys: str, time: ColumnOrName = "obs_date") -> WindowSpec:

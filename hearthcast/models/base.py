@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.concurrency import map_concurrently
-from hearthcast.functions.numeric import call_up, quoted
+from hearthcast.functions.columns import quoted
+from hearthcast.functions.numeric import call_up
 
 
 @dataclass(frozen=True)

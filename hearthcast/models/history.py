@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.functions.numeric import all_present, quoted
+from hearthcast.functions.columns import all_present, quoted
 from hearthcast.models.base import TrainingSet
 from hearthcast.operators.folds import fold_layout, is_trainable, split_layout
 from hearthcast.operators.imputation import fill_with

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.concurrency import map_concurrently
-from hearthcast.functions.numeric import quoted
+from hearthcast.functions.columns import quoted
 from hearthcast.models.base import Classifier, Model, TrainingSet
 from hearthcast.operators.medians import medians_of
 from hearthcast.settings import LABEL

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.concurrency import shuffle_width
-from hearthcast.functions.numeric import double_array
+from hearthcast.functions.columns import double_array
 from hearthcast.models.base import Classifier, Model, TrainingSet
 from hearthcast.settings import LABEL, ROW_KEY
 from hearthcast.sources import storage

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from hearthcast.arrays import as_matrix
-from hearthcast.functions.numeric import double_array
+from hearthcast.functions.columns import double_array
 from hearthcast.models.base import TrainingSet
 from hearthcast.models.growth import Binned
 from hearthcast.models.trees import NODE_SCHEMA, TreeModel

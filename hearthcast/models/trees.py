@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.arrays import as_arrays, as_matrix
-from hearthcast.functions.numeric import double_array
+from hearthcast.functions.columns import double_array
 from hearthcast.models.base import Model
 
 # ``node`` counts from 0, the root, within each tree. A leaf has feature -1. Rows go left where

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.concurrency import shuffle_width
-from hearthcast.functions.numeric import all_present, finite
+from hearthcast.functions.columns import all_present
+from hearthcast.functions.numeric import finite
 from hearthcast.functions.series import along_calendar, fill_both_ways, forward_fill, in_time_order
 from hearthcast.operators.joins import MAX_BROADCAST_ROWS, shuffled
 from hearthcast.operators.macro import macro_by_date

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthcast.functions.numeric import all_present
+from hearthcast.functions.columns import all_present
 from hearthcast.functions.series import along_calendar, in_time_order, whole
 from hearthcast.settings import LABEL, PREDICTORS, Schedule
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.concurrency import shuffle_width
-from hearthcast.functions.numeric import all_present, count_missing
+from hearthcast.functions.columns import all_present, count_missing
 from hearthcast.functions.series import fill_both_ways, in_time_order
 from hearthcast.operators.medians import column_medians
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from hearthcast.functions.numeric import double_array
+from hearthcast.functions.columns import double_array
 from hearthcast.operators.joins import broadcast_if_small, stack
 from hearthcast.sources.schemas import small_table
 

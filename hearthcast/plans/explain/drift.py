@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthcast.functions.numeric import double_array
+from hearthcast.functions.columns import double_array, text_array
 from hearthcast.functions.series import in_time_order
 from hearthcast.models.history import fold_number
 from hearthcast.operators.folds import is_trainable
@@ -41,7 +41,7 @@ def predictor_drift(
         .withColumn("train_max", F.max("train_max").over(earlier))
         .dropna()
     )
-    feature = F.get(F.lit(list(PREDICTORS)), "position").alias("feature")
+    feature = F.get(text_array(PREDICTORS), "position").alias("feature")
     outside_share = F.try_divide(F.col("n_below") + F.col("n_above"), "n_test")
     return (
         values.join(broadcast_if_small(ranges, len(folds) * len(PREDICTORS)), ["fold", "position"])

@@ -42,7 +42,7 @@ def validate_releases(
             "quarantined_releases": judged.where(F.col("reason").isNotNull()),
         }
         folder = storage.output_folder(spark, output_dir, "validate_releases")
-        accepted, quarantined = storage.write_reports(spark, parts, folder).values()
+        accepted, quarantined = storage.write_tables(spark, parts, folder).values()
 
     n_stored = accepted.select("release_id").union(quarantined.select("release_id")).count()
     n_distinct = releases.select("release_id").distinct().count()

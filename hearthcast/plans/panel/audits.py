@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.functions.numeric import all_present
+from hearthcast.functions.columns import all_present
 from hearthcast.functions.series import fill_both_ways, forward_fill, in_time_order
 from hearthcast.operators.alignment import filled_panel, observed_panel, point_in_time_panel
 from hearthcast.operators.features import priced, with_real_prices, with_row_label

@@ -10,8 +10,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthcast.functions.columns import double_array
 from hearthcast.functions.dates import date_array
-from hearthcast.functions.numeric import double_array, finite
+from hearthcast.functions.numeric import finite
 from hearthcast.sources.schemas import REGION_METADATA, SourceError, check_layout
 
 _DATE_COLUMN = re.compile(r"d_([0-9]{4})_([0-9]{2})_([0-9]{2})")

@@ -87,12 +87,12 @@ def write_table(
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_reports(
-    spark: SparkSession, reports: Mapping[str, DataFrame], folder: str
+def write_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
-    """Store each report under its name in ``folder``, and return the stored copies."""
-    stored = map_concurrently(spark, lambda name: write_table(reports[name], folder, name), reports)
-    return dict(zip(reports, stored))
+    """Store several tables side by side, each under its name, and return the stored copies."""
+    stored = map_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
+    return dict(zip(tables, stored))
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
