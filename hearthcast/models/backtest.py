@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.concurrency import run_concurrently
+from hearthcast.functions.numeric import finite
 from hearthcast.models.base import Classifier, Model, fit_each
 from hearthcast.models.history import Fold, History
 from hearthcast.operators.imputation import fill_with
@@ -86,10 +87,14 @@ def fit_and_predict(
     test: DataFrame,
     predictors: Sequence[str] = PREDICTORS,
 ) -> tuple[DataFrame, Model]:
-    """One step of a backtest on a split of your own: a call for every test row, and the model."""
-    training_set = History(train, tuple(predictors)).everything()
+    """One step of a backtest on a split of your own: a call for every test row, and the model.
+
+    NaN and infinite predictors count as missing.
+    """
+    readings = {name: finite(name) for name in predictors}
+    training_set = History(train.withColumns(readings), tuple(predictors)).everything()
     if not training_set.n_rows:
         raise ValueError("no training row has a label and all predictors")
     model = classifier.fit(training_set)
-    filled = fill_with(test, predictors, column_medians(training_set.rows, predictors))
-    return model.predict(filled), model
+    medians = column_medians(training_set.rows, predictors)
+    return model.predict(fill_with(test.withColumns(readings), predictors, medians)), model

@@ -23,6 +23,7 @@ from hearthcast.models.tuning import best_candidate, grid_candidates, grid_searc
 from hearthcast.models.voting import SoftVote
 from hearthcast.settings import Schedule
 from tests.support import (
+    NAN,
     PLANTED_PREDICTORS,
     PLANTED_SCHEDULE,
     by_week,
@@ -102,11 +103,11 @@ def test_a_history_too_short_for_a_fold_gives_no_calls(history, forest_result):
 
 
 def test_a_gap_in_a_test_row_takes_the_median_of_the_complete_training_rows(spark):
-    train = weekly(spark, x=[1, 2, 3, 4, 99], y=[0, 0, 0, 0, None], went_up=[0, 0, 1, 1, 1])
-    test = weekly(spark, x=[None, 3], y=[0, None])
+    train = weekly(spark, x=[1, 2, 3, 4, 99], y=[0, 0, 0, 0, NAN], went_up=[0, 0, 1, 1, 1])
+    test = weekly(spark, x=[None, 3, NAN], y=[0, None, 0])
     calls, model = fit_and_predict(MedianRule("x"), train, test, ["x", "y"])
     calls = by_week(calls)
-    assert (model.cut_point, calls["x"], calls["prediction"]) == (2.5, [2.5, 3], [0, 1])
+    assert (model.cut_point, calls["x"], calls["prediction"]) == (2.5, [2.5, 3, 2.5], [0, 1, 0])
     with pytest.raises(ValueError, match="no training row"):
         fit_and_predict(MedianRule("x"), train.limit(0), test, ["x", "y"])
 
