@@ -29,6 +29,7 @@ def fill_in_cascade(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """
     medians = column_medians(rows, predictors)
     series = in_time_order("region_id")
+    # The width is fixed because the explanations that follow work long on each row.
     by_region = rows.repartition(shuffle_width(rows.sparkSession), "region_id")
     carried = by_region.withColumns({name: fill_both_ways(name, series) for name in predictors})
     return fill_with(carried, predictors, medians).drop("n_missing").where(all_present(predictors))

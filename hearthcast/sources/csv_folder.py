@@ -68,6 +68,17 @@ def read_csv_sources(
     return Sources(dict(zip(MEASURES, sheets)), union_all(series))
 
 
+def check_regions_are_unique(sources: Sources) -> None:
+    """Raise :class:`SourceError` if a sheet lists a region twice, which would double its weeks."""
+    listed = union_all(
+        sheet.rows.select(F.lit(measure).alias("measure"), "region_id")
+        for measure, sheet in sources.sheets.items()
+    )
+    repeat = listed.groupBy("measure", "region_id").count().where(F.col("count") > 1).first()
+    if repeat:
+        raise SourceError(f"{repeat.measure} sheet: region {repeat.region_id} is listed twice")
+
+
 def _header(spark: SparkSession, path: str) -> list[str]:
     if not storage.exists(spark, path):
         raise SourceError(f"missing file: {path}")

@@ -18,7 +18,7 @@ from hearthcast.plans.jobs.direction import (
 from hearthcast.plans.jobs.legacy import legacy_forecast_job
 from hearthcast.plans.training.tuning import compare_models
 from hearthcast.settings import BASE_PREDICTORS, NATION, Schedule
-from hearthcast.sources.schemas import REGION_HEADINGS
+from hearthcast.sources.schemas import REGION_HEADINGS, SourceError
 from hearthcast.sources.tables import SHEET_TABLES
 from tests.support import assert_same_table, defined, mcc
 
@@ -105,6 +105,14 @@ def test_the_national_job_runs_on_the_named_region_of_csv_files(spark, odd_dir,
     assert p_up.ensemble.equals((p_up.forest + p_up.booster) / 2)
 
 
+def test_the_national_job_refuses_a_region_that_is_listed_twice(spark, data_dir, tmp_path):
+    write_source_files(data_dir, tmp_path)
+    header, *lines = (tmp_path / "price.csv").read_text().splitlines()
+    (tmp_path / "price.csv").write_text("\n".join([header, *lines, *lines]))
+    with pytest.raises(SourceError, match="price sheet: region .* is listed twice"):
+        national_forecast_job(spark, str(tmp_path))
+
+
 def test_a_comparison_without_folds_has_no_rows(spark, data_dir):
     no_folds = Schedule(start=1000, n_splits=1000)
     result = compare_models(spark, data_dir, schedule=no_folds)
