@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.llm.archiving import archive_index, archive_pages
 from hearthcast.llm.decontamination import Winnowing
+from hearthcast.llm.language_model import DeletedInterpolation
+from hearthcast.llm.licenses import scan_licenses
 from hearthcast.llm.line_rules import LineRules
 from hearthcast.llm.mixing import BlockMixer, Source
+from hearthcast.llm.quality import QUALITY_THRESHOLD, QualityClassifier, QualityModel
 from hearthcast.llm.sharding import assign_shards, shard_of
 from hearthcast.llm.simhash import SimHash
-from hearthcast.llm.tables import read_benchmark, read_documents
-from hearthcast.llm.text import or_empty
+from hearthcast.llm.tables import read_benchmark, read_documents, read_labels, read_pages
+from hearthcast.llm.text import id_remainder, or_empty
+from hearthcast.llm.toxicity import TOXICITY_THRESHOLD, ToxicityClassifier
+from hearthcast.sources.storage import working_folder
 
 N_SHARDS = 40
 
@@ -23,6 +29,29 @@ def cyclic_weights(sources: Sequence[Source]) -> list[float]:
     return [no % 3 + 1 for no in range(len(sources))]
 
 
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """The quality classifier, fitted on the labels of all but a held-out quarter of ``docs``."""
+    labels = read_labels(spark, data_dir, "quality")
+    return QualityClassifier().fit(docs, labels.where(~_is_held_out_for_quality()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, its verdict, and whether its label was held out."""
+    docs = read_documents(spark, data_dir)
+    scores = quality_model(spark, docs, data_dir).scores(docs)
+    return _verdicts(scores, _is_held_out_for_quality(), QUALITY_THRESHOLD)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files, and list what reading them back finds.
+
+    The files are kept if ``archive_dir`` names a new folder for them.
+    """
+    folder = archive_dir or working_folder(spark, "archive")
+    archive_pages(read_pages(spark, data_dir), folder)
+    return archive_index(spark, folder)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hex, and the least id that it is linked to, however indirectly."""
     groups = SimHash().groups(read_documents(spark, data_dir))
@@ -39,10 +68,19 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return LineRules().report(read_documents(spark, data_dir)).drop("clean_text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, and why. A fifth of the labels is held out."""
+    docs = read_documents(spark, data_dir)
+    is_held_out = id_remainder(5) == 0
+    labels = read_labels(spark, data_dir, "toxic").where(~is_held_out)
+    scores = ToxicityClassifier().fit(docs, labels).scores(docs)
+    return _verdicts(scores, is_held_out, TOXICITY_THRESHOLD)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that every document shares with benchmark items, and a digest of those items."""
     found = Winnowing().overlaps(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
-    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    listed = _listed(F.col("item_ids").cast("array<string>"))
     return found.select(
         "doc_id",
         "n_words",
@@ -54,6 +92,39 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of four fifths of the corpus."""
+    model = DeletedInterpolation().fit(read_documents(spark, data_dir), id_remainder(5) != 1)
+    return model.scores().select(
+        "doc_id",
+        (~F.col("is_training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.corpus.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence labels, and where it names one of the four most common families.
+
+    Those base mentions are counted and labelled even where a longer detection suppresses them.
+    """
+    base = F.filter("detections", lambda found: found.kind == "family")
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base.start).cast("bigint").alias("first_word"),
+        F.array_max(base.start).cast("bigint").alias("last_word"),
+        _listed(base.label).alias("base_labels"),
+        _listed(F.concat(base.label, "labels")).alias("labels"),
+        "score",
+    )
+
+
 def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
     """Every document's shard and slot, its stored size and checksum, and its shard with one more.
 
@@ -68,3 +139,17 @@ def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS)
     )
     assigned = assign_shards(records, n_shards)
     return assigned.withColumn("grown_shard", shard_of(assigned, n_shards + 1))
+
+
+def _is_held_out_for_quality() -> Column:
+    return id_remainder(4) == 2
+
+
+def _verdicts(scores: DataFrame, is_held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    more = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted, *more)
+
+
+def _listed(texts: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(texts)), ",")
