@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,3 +23,18 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session, with ``settings`` on top of the defaults."""
     builder = SparkSession.builder.appName("hearthcast")
     return builder.config(map=DEFAULTS | dict(settings or {})).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``, which executors all reach.
+
+    A session that runs in a single process and names none is given a temporary one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthcast-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")

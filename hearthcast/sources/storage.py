@@ -5,7 +5,6 @@ Paths go through Hadoop's file system layer, so they may be on HDFS or an object
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -13,6 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.concurrency import map_concurrently
+from hearthcast.functions.columns import quoted
+from hearthcast.session import shared_folder
 
 _FINISHED = "_FINISHED"
 
@@ -42,21 +43,6 @@ def finished_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]
     return sorted(int(folder.getName().removeprefix(prefix)) for folder in folders)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hearthcast-")
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let MLlib cut the lineage of long fits, in the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
@@ -84,7 +70,7 @@ def write_table(
     spark = rows.sparkSession
     path = f"{output_folder(spark, folder, name)}/{name}"
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def write_tables(
