@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from hearthcast.functions.columns import quoted
 from hearthcast.llm.keys import with_offset
 
 # The paper's 64-bit multiplier, in halves whose products with 32-bit numbers fit a signed long.
@@ -60,7 +61,7 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", seed: int
     get slots of their own. Columns named ``shard`` or ``slot`` are replaced, and all others kept.
     An empty table gives an empty one.
     """
-    row = F.struct(*(rows[name] for name in rows.drop("shard", "slot").columns))
+    row = F.struct(*map(quoted, rows.drop("shard", "slot").columns))
     sharded = rows.select(
         shard_of(rows, n_shards, key).alias("shard"),
         F.col(key).alias("key"),

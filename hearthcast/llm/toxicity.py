@@ -1,8 +1,9 @@
 """Toxicity scores on deobfuscated text.
 
-The restored text is split into terms: its words and their stems. A noisy-OR model gives each term
-a chance of making a document toxic by itself, so one insult counts as much in a long text as in a
-short one. Terms are picked from their counts in labelled documents, and expectation-maximisation
+The restored text is split into terms: its words and their stems. A noisy-OR model lets each term
+make a document toxic by itself, in two ways: by being there at all, which holds for an outright
+insult however long the text, and by its density, which holds for words that clean texts also use
+now and then. Terms are picked from their counts in labelled documents. Expectation-maximisation
 then takes the blame off those that merely keep bad company.
 """
 
@@ -13,8 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.llm.deobfuscation import Deobfuscator
@@ -25,19 +25,25 @@ from hearthcast.sources.schemas import small_table
 from hearthcast.sources.storage import stage
 
 TOXICITY_THRESHOLD = 0.5
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 
-# Every document has this term. Its chance is that of being toxic for no known reason.
+# A term's density is its count in a short text, and its count per this many words in a long one.
+DENSITY_WORDS = 300
+
+# Every document has this term. It stands for being toxic for no known reason.
 _BACKGROUND = ""
-_EM_STEPS = 50
+_EM_STEPS = 100
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A deobfuscator, and each known term's chance of making a document toxic."""
+    """A deobfuscator, and each known term's hazards: for its presence, and per unit of density.
+
+    A document whose hazards add up to ``h`` is toxic with the chance ``1 - exp(-h)``.
+    """
 
     deobfuscator: Deobfuscator
-    chances: Mapping[str, float]
+    hazards: Mapping[str, tuple[float, float]]
 
     def scores(self, docs: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``score`` from 0 to 1, and the known ``terms`` behind it.
@@ -46,17 +52,16 @@ class ToxicityModel:
         equal texts tie. Repeated rows give one row, and a null id is an id like any other. Other
         columns are not read, and an empty table gives an empty one.
         """
-        lexicon = small_table(docs.sparkSession, self.chances.items(), "term string, chance double")
-        restored = self.deobfuscator.restore(F.col("text")).alias("restored")
-        terms = _with_terms(docs.select(document_key(), restored))
-        found = F.sort_array(F.collect_set(F.struct("term", "chance")))
-        harmless = F.aggregate(found.chance, F.lit(1.0), lambda so_far, each: so_far * (1 - each))
-        return (
-            terms.join(broadcast_if_small(lexicon, len(self.chances)), "term")
-            .groupBy("key")
-            .agg((1 - harmless).alias("score"), F.array_remove(found.term, _BACKGROUND).alias("terms"))
-            .select("key.doc_id", "score", "terms")
-        )
+        entries = ((term, *hazards) for term, hazards in self.hazards.items())
+        lexicon = small_table(docs.sparkSession, entries, "term string, once double, dense double")
+        restored = docs.select(document_key(), self.deobfuscator.restore(F.col("text")))
+        matches = _matches(restored.toDF("key", "restored"), lexicon, len(self.hazards))
+        hazard = (F.col("once") + F.col("dense") * F.col("density")).alias("hazard")
+        found = F.sort_array(F.collect_list(F.struct("term", hazard)))
+        total = F.aggregate(found.hazard, F.lit(0.0), lambda so_far, each: so_far + each)
+        terms = F.array_remove(found.term, _BACKGROUND).alias("terms")
+        scored = matches.groupBy("key").agg((1 - F.exp(-total)).alias("score"), terms)
+        return scored.select("key.doc_id", "score", "terms")
 
 
 @dataclass(frozen=True)
@@ -78,74 +83,91 @@ class ToxicityClassifier:
         Without toxic examples every score is 0.
         """
         deobfuscator = Deobfuscator.fit(docs)
-        sample = labelled_sample(docs.select("doc_id", "text"), labels, self.max_fit_rows, self.seed)
-        restored = deobfuscator.restore(F.col("row.text")).alias("restored")
-        examples = stage(sample.select("doc_id", "label", restored), "toxicity_examples")
-        n_rows, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if not n_toxic:
-            return ToxicityModel(deobfuscator, {_BACKGROUND: 0.0})
-
-        terms = examples.select("doc_id", "label", F.explode(_distinct_terms()).alias("term"))
-        suspects = self._suspects(terms, n_toxic / (n_rows + 1))
-        numbered = docs.sparkSession.createDataFrame(
-            pa.table({"term": suspects["term"], "term_no": np.arange(len(suspects))})
+        texts = docs.select("doc_id", "text")
+        sample = labelled_sample(texts, labels, self.max_fit_rows, self.seed).select(
+            F.struct("doc_id", "label").alias("key"),
+            deobfuscator.restore(F.col("row.text")).alias("restored"),
         )
-        by_toxic_document = (
-            terms.where(F.col("label") == 1)
-            .join(broadcast_if_small(numbered, len(suspects)), "term")
-            .groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list("term_no")).alias("term_nos"))
-            .toArrow()
-            .sort_by("doc_id")
+        examples = stage(sample, "toxicity_examples")
+        n_rows, n_toxic = examples.agg(F.count("*"), F.sum("key.label")).first()
+        if not n_toxic:
+            return ToxicityModel(deobfuscator, {_BACKGROUND: (0.0, 0.0)})
+
+        terms = [_BACKGROUND, *self._suspects(examples, n_toxic / (n_rows + 1))]
+        numbered = small_table(docs.sparkSession, enumerate(terms), "term_no int, term string")
+        matches = stage(_matches(examples, numbered, len(terms)), "toxicity_matches")
+        exposures = matches.groupBy("term_no").agg(F.count("*"), F.round(F.sum("density"), 6))
+        in_toxic = matches.where("key.label = 1").select("key.doc_id", "term_no", "density")
+        hazards = _noisy_or(
+            in_toxic.toArrow().sort_by([("doc_id", "ascending"), ("term_no", "ascending")]),
+            np.stack(exposures.toArrow().sort_by("term_no").columns[1:]),
         )
-        chances = _noisy_or(by_toxic_document["term_nos"], suspects["n"].to_numpy())
-        learned = zip(suspects["term"].to_pylist(), chances.tolist())
-        return ToxicityModel(deobfuscator, {_BACKGROUND: 0.0} | {t: p for t, p in learned if p})
+        learned = {term: tuple(pair) for term, pair in zip(terms, hazards.T.tolist()) if any(pair)}
+        return ToxicityModel(deobfuscator, learned)
 
-    def _suspects(self, terms: DataFrame, toxic_share: float) -> pa.Table:
-        """The background and the terms that go with toxicity, each with its ``n`` documents."""
-        counts = terms.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
+    def _suspects(self, examples: DataFrame, toxic_share: float) -> list[str]:
+        """The terms that go with toxicity more than chance explains."""
+        distinct = F.array_distinct(F.flatten(F.transform(F.array_distinct(_words()), _terms_of)))
         expected = F.col("n") * toxic_share
         z = (F.col("n_toxic") - expected) / F.sqrt(expected * (1 - toxic_share))
-        is_background = F.col("term") == _BACKGROUND
-        likely = counts.where(is_background | (F.col("n_toxic") > 1) & (z >= self.min_z))
-        ranked = likely.orderBy(is_background.desc(), z.desc(), "term")
-        return ranked.limit(self.max_terms + 1).toArrow()
+        likeliest = (
+            examples.select("key.label", F.explode(distinct).alias("term"))
+            .groupBy("term")
+            .agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
+            .where((F.col("n_toxic") > 1) & (z >= self.min_z))
+            .orderBy(z.desc(), "term")
+            .limit(self.max_terms)
+        )
+        return [row.term for row in likeliest.collect()]
 
 
 def _words() -> Column:
-    return F.array_append(words_of(F.lower("restored"), NON_ALPHANUMERIC), _BACKGROUND)
+    return words_of(F.lower("restored"), NON_ALPHANUMERIC)
 
 
 def _terms_of(word: Column) -> Column:
-    """A word and its stems, which end in a hyphen. A word too short for a stem stands in for it."""
-    stems = (
-        F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("-"))).otherwise(word)
-        for n in STEM_LENGTHS
-    )
-    return F.array(word, *stems)
+    """A word and its stems, which end in a hyphen."""
+    stems = (F.concat(F.substring(word, 1, n), F.lit("-")) for n in STEM_LENGTHS)
+    n_stems = sum((F.length(word) > n).cast("int") for n in STEM_LENGTHS)
+    return F.slice(F.array(word, *stems), 1, 1 + n_stems)
 
 
-def _distinct_terms() -> Column:
-    return F.array_distinct(F.flatten(F.transform(F.array_distinct(_words()), _terms_of)))
+def _matches(docs: DataFrame, lexicon: DataFrame, n_terms: int) -> DataFrame:
+    """The lexicon's rows for the terms of each ``key``'s ``restored`` text, with their ``density``.
 
-
-def _with_terms(docs: DataFrame) -> DataFrame:
-    """One row per ``key`` and occurrence of a ``term``."""
-    words = docs.select("key", F.explode(_words()).alias("word"))
-    return words.select("key", F.explode(_terms_of(F.col("word"))).alias("term"))
+    Only these few rows are shuffled. The background occurs once in each copy of a repeated row,
+    which tells how many there are.
+    """
+    found = (
+        docs.select("key", F.explode(F.array(_words())).alias("words"))
+        .withColumn("n_words", F.size("words"))
+        .select("key", "n_words", F.explode(F.array_append("words", _BACKGROUND)).alias("word"))
+        .select("key", "n_words", F.explode(_terms_of(F.col("word"))).alias("term"))
+        .join(broadcast_if_small(lexicon, n_terms), "term")
+        .groupBy("key", "n_words", *lexicon.columns)
+        .count()
+    )
+    of_background = F.when(F.col("term") == _BACKGROUND, F.col("count"))
+    n_times = F.col("count") / F.max(of_background).over(Window.partitionBy("key"))
+    density = n_times * DENSITY_WORDS / (F.col("n_words") + DENSITY_WORDS)
+    return found.select("key", *lexicon.columns, density.alias("density"))
 
 
-def _noisy_or(term_nos: pa.ChunkedArray, n_documents: np.ndarray) -> np.ndarray:
-    """Each term's chance, from the terms of the toxic documents and its number of all documents.
+def _noisy_or(in_toxic: pa.Table, exposures: np.ndarray) -> np.ndarray:
+    """The two hazards of every term, from its matches in the toxic documents.
 
-    One document's worth of blame is forgiven, so no term is learned from a single example.
+    ``exposures`` has each term's presences and densities summed over all documents. One document's
+    worth of blame is forgiven, so nothing is learned from a single example. The background, term 0,
+    gets half a document on top instead.
     """
-    document = pc.list_parent_indices(term_nos).to_numpy()
-    term = pc.list_flatten(term_nos).to_numpy()
-    blame = np.bincount(term, minlength=len(n_documents))
+    document = np.unique(in_toxic["doc_id"].to_numpy(), return_inverse=True)[1]
+    term = in_toxic["term_no"].to_numpy()
+    amounts = np.stack([np.ones(len(term)), in_toxic["density"].to_numpy() * (term > 0)])
+    shares = np.sign(amounts)
     for _ in range(_EM_STEPS):
-        chances = np.maximum(blame - 1, 0) / n_documents
-        toxic = -np.expm1(np.bincount(document, np.log1p(-chances[term])))
-        blame = np.bincount(term, chances[term] / toxic[document].clip(1e-12), len(n_documents))
-    return chances
+        blame = np.stack([np.bincount(term, share, exposures.shape[1]) for share in shares])
+        blame[0, 0] += 1.5
+        hazards = blame * (1 - 1 / blame.sum(axis=0).clip(1)) / (exposures + 0.1)
+        parts = hazards[:, term] * amounts
+        shares = parts / -np.expm1(-np.bincount(document, parts.sum(axis=0)))[document]
+    return hazards
