@@ -34,6 +34,12 @@ DENSITY_WORDS = 300
 _BACKGROUND = ""
 _EM_STEPS = 100
 
+# A log-likelihood ratio that luck gives to fewer than one term in 20,000.
+_BEYOND_LUCK = 10.0
+
+# Imagined presence and density in clean documents. It takes many examples to convict on presence.
+_PRIOR_EXPOSURES = np.array([[0.25], [0.1]])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -156,18 +162,28 @@ def _matches(docs: DataFrame, lexicon: DataFrame, n_terms: int) -> DataFrame:
 def _noisy_or(in_toxic: pa.Table, exposures: np.ndarray) -> np.ndarray:
     """The two hazards of every term, from its matches in the toxic documents.
 
-    ``exposures`` has each term's presences and densities summed over all documents. One document's
-    worth of blame is forgiven, so nothing is learned from a single example. The background, term 0,
-    gets half a document on top instead.
+    ``exposures`` has each term's presences and densities summed over all documents. A term that
+    may have stood out by luck is forgiven one document's worth of blame. The background, term 0,
+    gets half a document on top, which keeps it above 0.
     """
     document = np.unique(in_toxic["doc_id"].to_numpy(), return_inverse=True)[1]
     term = in_toxic["term_no"].to_numpy()
     amounts = np.stack([np.ones(len(term)), in_toxic["density"].to_numpy() * (term > 0)])
-    shares = np.sign(amounts)
+    forgiven = 1.0 * (_surprise(np.bincount(term), exposures[0]) < _BEYOND_LUCK)
+    forgiven[0] = -0.5
+    shares = amounts / np.bincount(document, amounts.sum(axis=0))[document]
+    n_pardons = 0
     for _ in range(_EM_STEPS):
-        blame = np.stack([np.bincount(term, share, exposures.shape[1]) for share in shares])
-        blame[0, 0] += 1.5
-        hazards = blame * (1 - 1 / blame.sum(axis=0).clip(1)) / (exposures + 0.1)
+        blame = np.stack([np.bincount(term, share) for share in shares])
+        kept = 1 - n_pardons / blame.sum(axis=0).clip(1e-9)
+        hazards = blame * kept.clip(0) / (exposures + _PRIOR_EXPOSURES)
         parts = hazards[:, term] * amounts
         shares = parts / -np.expm1(-np.bincount(document, parts.sum(axis=0)))[document]
+        n_pardons = forgiven
     return hazards
+
+
+def _surprise(n_toxic: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio of each term's share of toxic documents against the background's."""
+    found = np.stack([n_toxic, n - n_toxic]).clip(1e-9)
+    return (found * np.log(found / n / (found[:, :1] / n[0]))).sum(axis=0)
