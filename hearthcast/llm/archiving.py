@@ -14,7 +14,9 @@ from hearthcast.operators.joins import broadcast_if_small
 from hearthcast.sources.storage import stage
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def archive_pages(
@@ -33,11 +35,12 @@ def archive_pages(
     its record, and a page without an id is always a response. Repeated rows give repeated records.
     Other columns are not read, and an empty table gives a folder without files.
     """
-    payload = or_empty("html").cast("binary")
-    digested = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    payload = or_empty("html").cast("binary").alias("payload")
+    digested = pages.select("page_id", "url", payload).withColumn("sha1", F.sha1("payload"))
     large = digested.where(F.length("payload") >= min_revisit_bytes)
     revisits = _revisits(stage(large.select("page_id", "sha1"), "digests"))
-    rows = digested.join(broadcast_if_small(revisits, revisits.count()), ["page_id", "sha1"], "left")
+    revisits = broadcast_if_small(revisits, revisits.count())
+    rows = digested.join(revisits, ["page_id", "sha1"], "left")
 
     is_revisit = F.col("first_id").isNotNull()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC)
@@ -107,7 +110,8 @@ def _revisits(digests: DataFrame) -> DataFrame:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, so that a revisit can name its response without looking it up."""
     digits = F.md5(F.concat_ws(":", F.col(page_id).cast("string"), "sha1"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _base32(sha1: Column) -> Column:

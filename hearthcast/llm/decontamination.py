@@ -141,7 +141,8 @@ class Winnowing:
             gram_words = min(self.gram_words, window)
             grams = gram_hashes(hashes, gram_words)
             text_no, position = unroll(np.maximum(words.counts - window + 1, 0) * applies)
-            kept = _least_in_windows(grams, words.bounds[text_no] + position, window - gram_words + 1)
+            starts = words.bounds[text_no] + position
+            kept = _least_in_windows(grams, starts, window - gram_words + 1)
             fingerprints = (scramble(grams[kept] + np.uint64(window)) >> 1).astype(np.int64)
             marks = np.stack([kept, fingerprints, np.full(len(kept), window)])
             found.append(marks if sieve is None else marks[:, _passes(sieve, fingerprints)])

@@ -44,7 +44,7 @@ _SYMBOLS[list(ascii_letters.encode())] = np.arange(52) % 26 + 1
 _SYMBOLS[list(b"0123456789")] = 27
 _SYMBOLS[0x80:] = np.where(np.arange(128) < 64, 28 + np.arange(128) % 3, 31)
 
-# A longer run of choices is decoded in stretches of this many characters, one after the other.
+# A longer run of choices is decoded in separate stretches of this many characters.
 _MAX_STRETCH = 64
 
 # The readings of each byte: itself, nothing, then its letters, padded with zeros.
@@ -62,7 +62,7 @@ class Deobfuscator:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> Deobfuscator:
-        """Count the character four-grams of all texts, and smooth them by Witten and Bell's rule."""
+        """Count the character four-grams of all texts, with Witten-Bell smoothing."""
         counted = docs.select("text").mapInArrow(_count_grams, "gram bigint, n bigint")
         totals = counted.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
         counts = np.bincount(totals["gram"].to_numpy(), totals["n"].to_numpy(), _N_GRAMS)
@@ -124,7 +124,7 @@ def _contexts(symbols: np.ndarray) -> np.ndarray:
 
 
 def _choices(lines: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte: whether it may stand for a letter, and the cost of dropping it or infinity."""
+    """For every byte: whether it may stand for a letter, and the cost of dropping it."""
     symbols = _translated(lines, _SYMBOLS)
     in_word = symbols > 0
     is_letter = in_word & (symbols != 27)
@@ -210,7 +210,8 @@ def _viterbi(
         order = np.lexsort((total, state))
         kept = order[np.diff(state[order], prepend=-1) > 0]
         trail.append((parent[kept], position[kept], reading[kept], is_last[kept]))
-        stretch, position, context, total = (a[kept] for a in (stretch, position + 1, context, total))
+        stretch, context, total = stretch[kept], context[kept], total[kept]
+        position = position[kept] + 1
         going = np.flatnonzero(~is_last[kept])
 
     best = np.empty(len(costs), np.intp)

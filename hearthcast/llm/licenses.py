@@ -22,6 +22,8 @@ from hearthcast.llm.text import NON_ALPHANUMERIC, bind, words_of
 from hearthcast.operators.joins import broadcast_if_small
 from hearthcast.sources.schemas import small_table
 
+SIGNATURE_FILE = Path(__file__).with_name("license_signatures.txt")
+
 # The kinds of evidence, from the highest priority down, with the confidence that each gives.
 CONFIDENCE = {
     "denial": 0.0,
@@ -72,7 +74,7 @@ class Signature:
         return _capital_words(self.pattern)
 
 
-def read_signatures(path: Path = Path(__file__).with_name("license_signatures.txt")) -> list[Signature]:
+def read_signatures(path: Path = SIGNATURE_FILE) -> list[Signature]:
     """The signatures of a file with lines ``label: pattern`` under headings ``[kind]``."""
     signatures, kind = [], ""
     for line in path.read_text(encoding="utf-8").splitlines():
@@ -101,12 +103,12 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     rivals = F.collect_list(F.struct("start", "end", "priority", "rule_no")).over(nearby)
     judged = found.withColumn("rivals", rivals).withColumn("suppressed", F.exists("rivals", _wins))
 
-    detection = F.struct("start", "end", "label", "kind", "suppressed")
+    detection = F.when(F.isnotnull("end"), F.struct("start", "end", "label", "kind", "suppressed"))
     stands = ~F.col("suppressed") & (F.col("kind") != "denial")
     return (
         judged.groupBy("key", "n_words")
         .agg(
-            F.sort_array(F.collect_list(F.when(F.isnotnull("start"), detection))).alias("detections"),
+            F.sort_array(F.collect_list(detection)).alias("detections"),
             F.sort_array(F.collect_set(F.when(stands, F.col("label")))).alias("labels"),
             F.max(F.when(stands, F.col("confidence")).otherwise(0.0)).alias("score"),
         )
@@ -129,7 +131,8 @@ def _detections(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
         return F.array(F.struct(F.size(words).cast("bigint").alias("n_words"), present))
 
     surveyed = F.inline(bind(words_of(F.lower("text"), NON_ALPHANUMERIC), survey))
-    spaced = F.regexp_replace(F.concat(F.lit(" "), "text", F.lit(" ")), f"[{NON_ALPHANUMERIC}]+", " ")
+    padded = F.concat(F.lit(" "), "text", F.lit(" "))
+    spaced = F.regexp_replace(padded, f"[{NON_ALPHANUMERIC}]+", " ")
     plain = F.when(F.size("present") > 0, F.translate(spaced, ascii_uppercase, ascii_lowercase))
     is_gated_in = F.size(F.array_except("keywords", "present")) == 0
     matches = F.when(is_gated_in & F.rlike("plain", "pattern"), _matches())
@@ -145,7 +148,7 @@ def _detections(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
 
 
 def _matches() -> Column:
-    """The word ranges that ``pattern`` matches in ``plain``, found by marking the word before each."""
+    """The word ranges that ``pattern`` matches in ``plain``, found by marking their starts."""
     marked = F.split(F.regexp_replace("plain", F.col("pattern"), F.lit(f"{_MARK}$0")), " ")
     starts = F.array_compact(F.transform(marked, lambda word, no: F.when(word.endswith(_MARK), no)))
     return F.zip_with(

@@ -31,6 +31,8 @@ BOILERPLATE_PHRASES = (
     "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados",
 )
 
+_CONTROL = rf"(?i)\A[^\p{{L}}\d]*+({'|'.join(NAVIGATION_LABELS)})[^\p{{L}}\d]*+\z"
+_STOCK_PHRASE = rf"(?iu)\b({'|'.join(BOILERPLATE_PHRASES)})\b"
 _SENTENCE_END = rf"""[.!?…]["'”’»)\]]*(?![^{SPACE}])|[。！？।؟]"""
 _MENU_SEPARATOR = " [|>»›•·/] "
 _SYMBOL = "[#*$%&|<>]"
@@ -63,8 +65,8 @@ class LineRules:
         n_chars = F.length(line)
         n_separators = count_matches(line, _MENU_SEPARATOR)
         is_menu = (n_separators >= 2) & (n_chars <= self.max_menu_entry_chars * (n_separators + 1))
-        is_control = line.rlike(rf"(?i)\A[^\p{{L}}\d]*+({'|'.join(NAVIGATION_LABELS)})[^\p{{L}}\d]*+\z")
-        has_phrase = line.rlike(rf"(?iu)\b({'|'.join(BOILERPLATE_PHRASES)})\b")
+        is_control = line.rlike(_CONTROL)
+        has_phrase = line.rlike(_STOCK_PHRASE)
         n_marks = n_chars - F.length(F.regexp_replace(line, r"[!#-&*+<-@^_|~]{2,}", ""))
         return (
             F.when(~_has_word(line), F.lit(None))
@@ -164,6 +166,7 @@ def _n_repeat_words(words: Column) -> Column:
         return F.filter(ordered, has_twin).start
 
     ordered = F.sort_array(F.arrays_zip(windows.alias("window"), starts.alias("start")))
-    covered = F.transform(bind(ordered, repeated_starts), lambda at: F.array(*(at + n for n in steps)))
+    repeated = bind(ordered, repeated_starts)
+    covered = F.transform(repeated, lambda at: F.array(*(at + n for n in steps)))
     n_covered = F.size(F.array_distinct(F.flatten(covered)))
     return F.when(F.size(words) > _REPEAT_WINDOW, n_covered).otherwise(0)

@@ -91,7 +91,7 @@ class Mix:
 
 @dataclass(frozen=True)
 class BlockMixer:
-    """Mixes ``budget_share`` times a corpus's words, passing over no source over ``max_epochs`` times.
+    """Takes ``budget_share`` of a corpus's words, in at most ``max_epochs`` passes per source.
 
     A shard has ``shard_blocks`` blocks of ``block_words`` words. Only the block that ends a pass
     over a source, or its whole share, is shorter; so each source meets its target to the word.
@@ -149,7 +149,8 @@ class BlockMixer:
             epoch, index = np.divmod(earlier[source] + nth, n_blocks[source])
             size = sizes[source]
             words_left = np.minimum(size, quotas[source] - epoch * size) - index * length
-            keys = scramble(scramble((source + (self.seed << 32)).astype("u8")) + epoch.astype("u8"))
+            source_keys = scramble((source + (self.seed << 32)).astype(np.uint64))
+            keys = scramble(source_keys + epoch.astype(np.uint64))
             return pa.record_batch(
                 {
                     "shard": np.full(len(source), shard),

@@ -53,7 +53,7 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's SimHash in hex, and the least id that it is linked to, however indirectly."""
+    """Every document's SimHash in hex, and the least id of its group of near copies."""
     groups = SimHash().groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 

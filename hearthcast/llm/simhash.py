@@ -68,7 +68,12 @@ class SimHash:
 
         The last is the least id reachable over links, and null only if all of these are null.
         """
-        return self._grouped(docs).select("key.doc_id", "fingerprint", "component_id")
+        fingerprints = self._stored_fingerprints(docs)
+        components = self._components(fingerprints)
+        least = components.groupBy("component").agg(F.min("first.key.doc_id").alias("component_id"))
+        named = components.join(shuffled(least), "component").select("fingerprint", "component_id")
+        grouped = join_salted(fingerprints, named, "fingerprint", spread_by="key")
+        return grouped.select("key.doc_id", "fingerprint", "component_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The one row of each group that has the least id, once, with all its columns."""
@@ -108,13 +113,6 @@ class SimHash:
         labelled = distinct.join(shuffled(labels), "fingerprint", "left")
         return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
-    def _grouped(self, docs: DataFrame) -> DataFrame:
-        fingerprints = self._stored_fingerprints(docs)
-        components = self._components(fingerprints)
-        least = components.groupBy("component").agg(F.min("first.key.doc_id").alias("component_id"))
-        named = components.join(shuffled(least), "component").select("fingerprint", "component_id")
-        return join_salted(fingerprints, named, "fingerprint", spread_by="key")
-
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         n_shingles = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)

@@ -47,7 +47,8 @@ def read_records(file: BinaryIO) -> Iterator[tuple[Headers, Callable[[], bytes]]
     while start < size:
         file.seek(start)
         head = file.read(_HEAD_BYTES)
-        magic, _, field, stored_size, _ = struct.unpack_from(_MEMBER_START, head.ljust(_START_BYTES))
+        padded = head.ljust(_START_BYTES)
+        magic, _, field, stored_size, _ = struct.unpack_from(_MEMBER_START, padded)
         if (magic, field) != (_MAGIC, _SIZE_FIELD) or not 0 < stored_size <= size - start:
             file.seek(start)
             is_gzip = head.startswith(_MAGIC[:2])

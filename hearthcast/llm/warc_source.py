@@ -160,7 +160,8 @@ class WarcReader(ds.DataSourceReader):
                         continue
                     if wants_content:
                         is_http = (row["content_type"] or "").lower().startswith("application/http")
-                        row |= zip(_CONTENT, split_http(content()) if is_http else (None, content()))
+                        block = content()
+                        row |= zip(_CONTENT, split_http(block) if is_http else (None, block))
                     yield row | {"headers": headers}
             except (SourceError, EOFError, OSError, zlib.error) as error:
                 raise SourceError(f"{path}: {error}") from error

@@ -35,14 +35,15 @@ def test_overlaps_equal_trying_every_window(spark, monkeypatch, gram_words, siev
     def babble(n_words, choices=("a", "B,")):
         return " ".join(rng.choices(choices, k=n_words))
 
-    items = [(n, babble(n)) for n in (7, 8, 9, 10, 11, 25)] + [(n, babble(n, "xyz")) for n in (3, 4)]
+    items = [(n, babble(n)) for n in (7, 8, 9, 10, 11, 25)]
+    items += [(n, babble(n, "xyz")) for n in (3, 4)]
     items += [(30, None), (31, "?!"), (32, "one"), (32, "one"), (None, prose(908)[:200])]
     items += [(33, prose(905, 60_000)[-150:]), (34, "École x"), (35, "a " * 12)]
     rows = [(no, babble(no), "web") for no in range(90)] + ODD_ROWS
     rows += [(100, babble(200, "xyz"), "web"), (101, "a " * 40, "web")]
 
-    found = Winnowing(gram_words=gram_words).overlaps(documents(spark, rows), benchmark(spark, items))
-    found = by_id(found)
+    winnowing = Winnowing(gram_words=gram_words)
+    found = by_id(winnowing.overlaps(documents(spark, rows), benchmark(spark, items)))
     assert len(found) == len(set(rows))
     for doc_id, text, _ in rows:
         row = found[doc_id]

@@ -50,7 +50,8 @@ def test_scores_equal_counting_in_one_place(spark):
         counts = [grams[gram[2:]] for gram in own]
         mixed = (estimates(gram, grams, contexts, n_words) for gram in own)
         assert (row.n_tokens, row.n_known) == (len(own), np.count_nonzero(counts))
-        assert row.base_score == approx(sum(log10((n + 0.5) / (contexts[()] + n_words / 2)) for n in counts))
+        base_chances = ((n + 0.5) / (contexts[()] + n_words / 2) for n in counts)
+        assert row.base_score == approx(sum(map(log10, base_chances)))
         assert row.score == approx(sum(log10(model.weights[bucket] @ p) for bucket, p in mixed))
 
 

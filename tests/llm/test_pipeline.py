@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words
 def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     table = pd.read_parquet(f"{data_dir}/documents.parquet")
     judged = table.merge(pd.read_parquet(f"{data_dir}/labels.parquet"))
-    good = judged[(judged.quality == 1) & ~judged.text.duplicated(keep=False)].nlargest(2, "n_chars")
+    good = judged.drop_duplicates("text", keep=False).query("quality == 1").nlargest(2, "n_chars")
     item = pd.read_parquet(f"{data_dir}/benchmark.parquet").text[0]
     planted = {
         5001: "$$$ ".join(good.text.iloc[0].split()),
@@ -43,7 +43,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir):
 
 @pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, data_dir, name, apply_stage):
-    docs = documents(spark, [*ODD_ROWS, (1, prose(1), "web")]).withColumn("lang", F.lit(None).cast("string"))
+    docs = documents(spark, [*ODD_ROWS, (1, prose(1), "web")])
+    docs = docs.withColumn("lang", F.lit(None).cast("string"))
     result = apply_stage(spark, docs, data_dir)
     assert result.drop("shard", "slot").dtypes == docs.drop("shard", "slot").dtypes
     assert {(row.key, row.row, row["a.b"]) for row in result.collect()} == {("key", "row", "a.b")}

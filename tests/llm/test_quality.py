@@ -83,7 +83,8 @@ def test_odd_rows_get_a_score_each(spark, model):
 
 
 def test_an_interaction_of_metadata_is_learned_that_no_sum_could_express(spark):
-    docs = spark.range(200).selectExpr("id AS doc_id", "'x' AS text", "id % 2 AS a", "id % 4 > 1 AS b")
+    columns = ("id AS doc_id", "'x' AS text", "id % 2 AS a", "id % 4 > 1 AS b")
+    docs = spark.range(200).selectExpr(*columns)
     truth = docs.select("doc_id", F.expr("int(a = int(b)) AS label"))
     model = QualityClassifier(FeatureSpace(("a", "b"), 8, 64)).fit(docs, truth)
     assert {row.doc_id % 4 for row in model.keep_good(docs).collect()} == {0, 3}

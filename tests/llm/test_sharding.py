@@ -37,7 +37,8 @@ def test_every_odd_row_gets_a_slot_of_its_own_whatever_the_input_order(spark, ke
     assigned = assign_shards(docs, 3, key)
     rows = assigned.collect()
     sizes = Counter(row.shard for row in rows)
-    assert sorted((r.shard, r.slot) for r in rows) == [(s, n) for s in range(3) for n in range(sizes[s])]
+    gapless = [(shard, slot) for shard in range(3) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == gapless
     assert len({(row[key], row.shard) for row in rows}) == len({row[key] for row in rows})
     assert tuples_of(assigned.drop("shard", "slot")) == tuples_of(docs.drop("shard", "slot"))
     assert tuples_of(assign_shards(docs.repartition(5), 3, key)) == tuples_of(assigned)

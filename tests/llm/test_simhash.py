@@ -54,7 +54,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, ODD_ROWS)
     kept = SimHash().deduplicate(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == [-5, 900, 903, 904, 905, 906, 908, None]
+    ids = sorted((row.doc_id for row in kept.collect()), key=str)
+    assert ids == [-5, 900, 903, 904, 905, 906, 908, None]
 
 
 @pytest.mark.parametrize(("distance", "crowd"), [(4, 1000), (4, 0), (5, 3), (1, 3)])
@@ -80,7 +81,8 @@ def test_long_chains_become_components(spark):
     chain = spark.range(3000).selectExpr("id AS a", "id + 2 AS b")
     found = connected_components(chain).collect()
     assert sorted(row.node for row in found) == list(range(3002))
-    assert sorted((a, b % 2) for a, b in {(r.node % 2, r.component) for r in found}) == [(0, 0), (1, 1)]
+    assert len({row.component for row in found}) == 2
+    assert all(row.node % 2 == row.component % 2 for row in found)
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -78,8 +78,8 @@ def test_unlabelled_documents_are_told_apart(docs, model):
 
 
 def test_disguised_insults_score_like_plain_ones_even_at_the_end_of_a_long_text(spark, model):
-    endings = ["stupid idiot loser", "5tup1d i d i o t l0000ser"]
-    rows = [(n + no, f"{prose(n, n)} {end}") for n in (50, 20_000) for no, end in enumerate(endings)]
+    ends = ["stupid idiot loser", "5tup1d i d i o t l0000ser"]
+    rows = [(n + no, f"{prose(n, n)} {end}") for n in (50, 20_000) for no, end in enumerate(ends)]
     found = by_id(model.scores(documents(spark, rows + rows[1:2])))
     assert found[50][1:] == found[51][1:] and found[20_000][1:] == found[20_001][1:]
     assert found[50].score > found[20_000].score > 0.5

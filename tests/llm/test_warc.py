@@ -33,7 +33,8 @@ def pages(spark, rows):
 
 
 def record(kind, uri, block, compress=False):
-    return record_bytes({"WARC-Type": kind} | ({"WARC-Target-URI": uri} if uri else {}), block, compress)
+    headers = {"WARC-Type": kind} | ({"WARC-Target-URI": uri} if uri else {})
+    return record_bytes(headers, block, compress)
 
 
 @pytest.mark.parametrize(("compression", "least"), [("gzip", 0), ("none", 1)])
