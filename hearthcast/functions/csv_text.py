@@ -32,11 +32,16 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def field_text(field: Column) -> Column:
-    """What a field says: unquoted first, then without outer spaces."""
+def unquoted(field: Column) -> Column:
+    """A field without its quotes, but with all its spaces."""
     is_quoted = field.startswith('"') & field.endswith('"')
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.trim(F.when(is_quoted, inner).otherwise(field))
+    return F.when(is_quoted, inner).otherwise(field)
+
+
+def field_text(field: Column) -> Column:
+    """What a field says: unquoted first, then without outer spaces."""
+    return F.trim(unquoted(field))
 
 
 def parse_number(text: ColumnOrName) -> Column:

@@ -1,7 +1,7 @@
 """The eight sources as a folder of CSV files: four wide sheets and four long national series.
 
-Unlike a batch of downloads, a run cannot do without any of them, so a missing file or a header
-that makes no sense stops it.
+Unlike a batch of downloads, a run cannot do without any of them, so it stops at a missing file, a
+header that makes no sense, or a line that cannot be placed. A figure that is no number is null.
 """
 
 from __future__ import annotations
@@ -9,25 +9,26 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.concurrency import map_concurrently
+from hearthcast.functions.csv_text import (
+    field_text,
+    parse_date,
+    parse_identifier,
+    parse_number,
+    split_fields,
+    unquoted,
+)
 from hearthcast.operators.joins import union_all
 from hearthcast.settings import MACRO_SERIES, MEASURES
 from hearthcast.sources import storage
-from hearthcast.sources.schemas import (
-    DATE_HEADING,
-    REGION_HEADINGS,
-    REGION_METADATA,
-    SourceError,
-    ddl,
-)
+from hearthcast.sources.schemas import DATE_HEADING, REGION_HEADINGS, REGION_METADATA, SourceError
 from hearthcast.sources.sheets import Sheet
 from hearthcast.sources.tables import Sources
 
 FILE_NAMES = {source: f"{source}.csv" for source in (*MEASURES, *MACRO_SERIES)}
-CSV_OPTIONS = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
 
 _ISO_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
@@ -35,27 +36,40 @@ _ISO_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 def read_series_csv(spark: SparkSession, path: str, series: str) -> DataFrame:
     """A long file as rows of ``series``, ``obs_date`` and ``reading``.
 
-    The value column may have any heading. A figure that is no number is null, and a line without
-    a date is left out.
+    The value column may have any heading. Every line must have a date and one more field.
     """
-    header = _header(spark, path)
+    header, lines = _read_lines(spark, path)
     if len(header) != 2 or header[0] != DATE_HEADING:
         raise SourceError(f"{path}: expected {DATE_HEADING} and one value column, found {header}")
-    rows = spark.read.csv(path, "obs_date date, reading double", **CSV_OPTIONS)
-    return rows.where(F.col("obs_date").isNotNull()).select(F.lit(series).alias("series"), "*")
+    day = parse_date(field_text(F.get("fields", 0))).alias("obs_date")
+    _check_lines(path, lines, len(header), day, "date")
+    reading = parse_number(field_text(F.get("fields", 1))).alias("reading")
+    return lines.select(F.lit(series).alias("series"), day, reading)
 
 
 def read_sheet_csv(spark: SparkSession, path: str, measure: str) -> Sheet:
-    """A wide file as a sheet. Any heading but the metadata must be a date written yyyy-mm-dd."""
-    layout = {}
-    for heading in _header(spark, path):
-        if heading in REGION_HEADINGS:
-            layout[REGION_HEADINGS[heading]] = REGION_METADATA[REGION_HEADINGS[heading]]
+    """A wide file as a sheet. Any heading but the metadata must be a date written yyyy-mm-dd.
+
+    Every line must have a region id and a field for each heading. Names keep their spaces.
+    """
+    header, lines = _read_lines(spark, path)
+    metadata, cells = {}, []
+    for no, heading in enumerate(header):
+        if heading in header[:no]:
+            raise SourceError(f"{path}: heading {heading!r} is repeated")
+        if name := REGION_HEADINGS.get(heading):
+            field, kind = F.get("fields", no), REGION_METADATA[name]
+            number = parse_identifier(field_text(field)).try_cast(kind)
+            metadata[name] = unquoted(field) if kind == "string" else number
         elif _ISO_DATE.fullmatch(heading):
-            layout["d_" + heading.replace("-", "_")] = "double"
+            cells.append(f"numbers[{no}] AS d_{heading.replace('-', '_')}")
         else:
             raise SourceError(f"{path}: heading {heading!r} is neither metadata nor a date")
-    return Sheet.of(measure, spark.read.csv(path, ddl(layout), **CSV_OPTIONS))
+    numbers = F.transform("fields", lambda field: parse_number(field_text(field)))
+    parsed = lines.withColumns(metadata | {"numbers": numbers})
+    sheet = Sheet.of(measure, parsed.selectExpr(*metadata, *cells))
+    _check_lines(path, lines, len(header), metadata["region_id"], "region id")
+    return sheet
 
 
 def read_csv_sources(
@@ -79,7 +93,21 @@ def check_regions_are_unique(sources: Sources) -> None:
         raise SourceError(f"{repeat.measure} sheet: region {repeat.region_id} is listed twice")
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
+def _read_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The headings, and every other ``line`` with its ``fields``. The header may recur."""
     if not storage.exists(spark, path):
         raise SourceError(f"missing file: {path}")
-    return spark.read.csv(path, **CSV_OPTIONS).columns
+    line = F.regexp_replace("value", r"\A\x{FEFF}", "").alias("line")
+    lines = spark.read.text(path).select(line).where(F.trim("line") != "")
+    lines = lines.withColumn("fields", split_fields("line"))
+    first = lines.select("line", F.transform("fields", field_text).alias("headings")).first()
+    if first is None:
+        raise SourceError(f"{path}: the file is empty")
+    return first.headings, lines.where(F.col("line") != first.line)
+
+
+def _check_lines(path: str, lines: DataFrame, n_fields: int, key: Column, key_name: str) -> None:
+    fault = F.when(F.size("fields") != n_fields, f"expected {n_fields} fields")
+    fault = fault.when(key.isNull(), f"no valid {key_name}").alias("fault")
+    if bad := lines.select("line", fault).dropna().first():
+        raise SourceError(f"{path}: {bad.fault} in the line {bad.line[:80]!r}")

@@ -84,12 +84,36 @@ def test_each_wide_file_brings_its_own_dates(spark, tmp_path):
 
 
 def test_a_long_source_file_is_named_by_the_caller(spark, tmp_path):
-    (tmp_path / "rate.csv").write_text("observation_date,ANY\n2020-01-02,3.5\n2020-01-09,.\n,1\n")
+    (tmp_path / "rate.csv").write_text("observation_date,ANY\n2020-01-02,3.5\n2020-01-09,.\n\n")
     rows = read_series_csv(spark, f"{tmp_path}/rate.csv", "interest")
     assert dict(rows.dtypes) == schemas.MACRO
     assert columns_of(rows, "obs_date")["reading"] == [3.5, None]
 
 
+def test_a_figure_is_read_whole_or_not_at_all(spark, tmp_path):
+    lines = ["2020-01-01,4.1d", " 2020-02-01 , 7", '2020-03-01,"1,200.5"']
+    (tmp_path / "rate.csv").write_text("\r\n".join(["\ufeffobservation_date,X", *lines]))
+    rows = read_series_csv(spark, f"{tmp_path}/rate.csv", "interest")
+    assert columns_of(rows, "obs_date")["reading"] == [None, 7, None]
+
+
+@pytest.mark.parametrize(
+    ("read", "text", "complaint"),
+    [
+        (read_series_csv, "observation_date,X\n2020-03-01,1,200.5", "expected 2 fields"),
+        (read_series_csv, "observation_date,X\n2020-02-30,1", "no valid date"),
+        (read_series_csv, "observation_date,X\n,1", "no valid date"),
+        (read_sheet_csv, "RegionID,2020-01-04,2020-01-11\n1,1,200.5,300", "expected 3 fields"),
+        (read_sheet_csv, "RegionID,2020-01-04\nx,1", "no valid region id"),
+        (read_sheet_csv, "", "empty"),
+    ],
+)
+def test_a_line_that_cannot_be_placed_stops_the_run(spark, tmp_path, read, text, complaint):
+    (tmp_path / "source.csv").write_text(text)
+    with pytest.raises(SourceError, match=complaint):
+        read(spark, f"{tmp_path}/source.csv", "rent")
+
+
 def test_a_wide_source_file_matches_its_region_exactly(spark, tmp_path):
     header = "RegionID,RegionName,2020-02-29,2020-01-31"
     lines = [header, "1,Here ,1,2", '2,"Here",,4', "3,here,5,6"]
@@ -106,7 +130,7 @@ def test_a_wide_source_file_matches_its_region_exactly(spark, tmp_path):
     [
         (read_sheet_csv, "RegionID,RegionName,Jan 2020", "neither metadata nor a date"),
         (read_sheet_csv, "RegionID,RegionName,2020-02-30", "no real date"),
-        (read_sheet_csv, "RegionID,2020-01-31,2020-01-31", "neither metadata nor a date"),
+        (read_sheet_csv, "RegionID,2020-01-31,2020-01-31", "is repeated"),
         (read_series_csv, "observation_date,A,B", "one value column"),
     ],
 )
