@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.concurrency import shuffle_width
@@ -35,19 +35,22 @@ def filled_panel(sources: Sources) -> DataFrame:
     exact dates only. All but price and home value are then filled forwards and, before a series
     starts, backwards, so that a late-starting source does not cost the early training years.
     """
-    by_date = along_calendar()
     by_region = in_time_order("region_id")
-    calendar = (
-        _calendar(sources, value_by_month=True)
-        .where("is_kept")
-        .withColumns({name: fill_both_ways(name, by_date) for name in MACRO_SERIES})
-    )
     monthly = [name for name in ("rent", "inventory") if name in sources.sheets]
-    return _spread(sources, calendar).withColumns(
+    return _spread(sources, _filled_calendar(sources)).withColumns(
         {name: fill_both_ways(name, by_region) for name in monthly}
     )
 
 
+def priced_dates(sources: Sources) -> DataFrame:
+    """The dates on which :func:`filled_panel` has a real price, found without spreading it."""
+    sheet = sources.price
+    cells = sheet.rows.select(F.posexplode(sheet.cells()).alias("price_slot", "cell"))
+    slots = cells.where(finite("cell").isNotNull()).select("price_slot").distinct()
+    deflatable = _filled_calendar(sources.prices_only()).where(F.col("cpi") != 0)
+    return deflatable.join(shuffled(slots), "price_slot").select("obs_date")
+
+
 def point_in_time_panel(sources: Sources) -> DataFrame:
     """The panel without look-ahead: price weeks only, each with the latest figures up to it."""
     by_date = along_calendar()
@@ -124,6 +127,11 @@ def _calendar(sources: Sources, *, value_by_month: bool) -> DataFrame:
     )
 
 
+def _filled_calendar(sources: Sources) -> DataFrame:
+    filled = {name: fill_both_ways(name, along_calendar()) for name in MACRO_SERIES}
+    return _calendar(sources, value_by_month=True).where("is_kept").withColumns(filled)
+
+
 def _spread(
     sources: Sources, calendar: DataFrame, required: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> DataFrame:

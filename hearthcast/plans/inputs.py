@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthcast.models.history import History
-from hearthcast.operators.alignment import filled_panel, point_in_time_panel
+from hearthcast.operators.alignment import filled_panel, point_in_time_panel, priced_dates
 from hearthcast.operators.features import (
     labelled_features,
     priced,
@@ -16,7 +16,8 @@ from hearthcast.operators.features import (
 from hearthcast.operators.folds import number_dates
 from hearthcast.operators.joins import broadcast_if_small
 from hearthcast.settings import HORIZON_WEEKS, LABEL, ROW_KEY, Offsets, Schedule
-from hearthcast.sources.tables import Sources, read_sources
+from hearthcast.sources import storage
+from hearthcast.sources.tables import SHEET_TABLES, Sources, read_sources
 
 LEAK_FREE_SCHEDULE = Schedule(gap=HORIZON_WEEKS)
 
@@ -46,7 +47,7 @@ def with_folds(rows: DataFrame, sources: Sources, schedule: Schedule = Schedule(
 
     Prices alone decide the numbering, so finding it skips the other sheets and every window.
     """
-    return rows.join(_timeline(real_prices(sources), sources, schedule), "obs_date", "left")
+    return rows.join(_timeline(sources, schedule), "obs_date", "left")
 
 
 def backtest_rows(rows: DataFrame, sources: Sources, schedule: Schedule = Schedule()) -> DataFrame:
@@ -58,18 +59,17 @@ def backtest_truth(
     sources: Sources, schedule: Schedule = Schedule(), horizon: int = HORIZON_WEEKS
 ) -> DataFrame:
     """The real price, label and fold of every backtest row."""
-    prices = real_prices(sources)
     return (
-        priced(with_row_label(prices, horizon, unknown=0))
-        .join(_timeline(prices, sources, schedule), "obs_date")
+        priced(with_row_label(real_prices(sources), horizon, unknown=0))
+        .join(_timeline(sources, schedule), "obs_date")
         .where(F.col("fold").isNotNull())
         .select(*ROW_KEY, "fold", "fold_start", "adj_price", LABEL)
     )
 
 
-def _timeline(prices: DataFrame, sources: Sources, schedule: Schedule) -> DataFrame:
+def _timeline(sources: Sources, schedule: Schedule) -> DataFrame:
     """The numbered dates, of which there are no more than the price sheet has columns."""
-    dates = number_dates(priced(prices).select("obs_date").distinct(), schedule)
+    dates = number_dates(priced_dates(sources), schedule)
     fold_start = F.min("obs_date").over(Window.partitionBy("fold"))
     return broadcast_if_small(dates.withColumn("fold_start", fold_start), len(sources.price.dates))
 
@@ -80,7 +80,14 @@ def read_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The priced rows of :func:`standard_features` for the tables of a data folder."""
+    """The priced rows of :func:`standard_features` for the tables of a data folder.
+
+    The output folder of the query ``model_rows`` may stand in for it, so that several model jobs
+    can share one derivation of the features.
+    """
+    stored, sheet = f"{data_dir}/model_rows", f"{data_dir}/{SHEET_TABLES['price']}.parquet"
+    if storage.exists(spark, stored) and not storage.exists(spark, sheet):
+        return spark.read.parquet(stored)
     return priced(standard_features(read_sources(spark, data_dir)))
 
 

@@ -52,6 +52,16 @@ def test_only_calendars_are_broadcast_and_no_rows_leave_the_jvm(spark, data_dir,
     assert all(re.fullmatch(r"(obs_date|macro_day)#\d+", key) for key in broadcast_keys)
 
 
+def test_the_as_of_join_reads_the_feed_once_into_one_window(spark, data_dir, plan_of):
+    plan = plan_of(asof_join(spark, data_dir))
+    assert plan.count("FileScan parquet [release_id") == 1
+    assert len(re.findall(r"- Window .*\[region_id", plan)) == 1
+
+
+def test_outcomes_spread_the_price_panel_once(spark, data_dir, plan_of):
+    assert plan_of(prediction_outcomes(spark, data_dir)).count("Generate inline") == 1
+
+
 def test_the_feed_is_reduced_before_its_first_shuffle(spark, data_dir, plan_of):
     plan = plan_of(lag_features(spark, data_dir))
     assert "partial_max_by" in plan[plan.rindex("Exchange") :]
