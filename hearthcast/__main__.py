@@ -5,16 +5,10 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from hearthcast.plans.jobs.direction import (
-    SINGLE_REGION_STUDY,
-    Study,
-    direction_forecast_job,
-    national_forecast_job,
-)
+from hearthcast.plans.jobs.direction import Study, direction_forecast_job, national_forecast_job
 from hearthcast.plans.jobs.evaluation import evaluation_report_job
 from hearthcast.plans.jobs.legacy import legacy_forecast_job
 from hearthcast.plans.training.forecast import latest_forecast
@@ -48,13 +42,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output_dir", help="folder for the reports")
     backtest = commands.choices["backtest"]
     national = commands.choices["national"]
-    for command, study in ((backtest, Study()), (national, SINGLE_REGION_STUDY)):
+    for command in (backtest, national):
         command.add_argument(
             "--point-in-time",
             dest="study",
             action="store_const",
-            const=replace(study, point_in_time=True),
-            default=study,
+            const=Study(point_in_time=True),
+            default=Study(),
             help="use no figure or label from after a row's date",
         )
     national.add_argument("--region-name", default=NATION, help="the region to forecast")

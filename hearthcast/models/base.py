@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import batched, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.concurrency import map_concurrently
 from hearthcast.functions.columns import quoted
 from hearthcast.functions.numeric import call_up
+from hearthcast.settings import ROW_KEY
+from hearthcast.sources import storage
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,16 @@ class TrainingSet:
     predictors: tuple[str, ...]
     n_rows: int
 
+    def sample(self, max_rows: int | None, seed: int) -> TrainingSet:
+        """The ``max_rows`` rows with the least seeded hash of their keys, or all if it is None."""
+        if max_rows is None or self.n_rows <= max_rows:
+            return self
+        lot = F.xxhash64(F.lit(seed), *ROW_KEY)
+        # Several times the rows wanted pass this filter, so tasks need not each offer their best.
+        share = min(1.0, (2 * max_rows + 1000) / self.n_rows)
+        likely = self.rows.where(lot / 2.0**64 + 0.5 <= share)
+        return TrainingSet(likely.orderBy(lot, *ROW_KEY).limit(max_rows), self.predictors, max_rows)
+
 
 class Model(ABC):
     """A fitted classifier. ``ties_up`` says whether it calls a rise at exactly 0.5."""
@@ -37,6 +49,15 @@ class Model(ABC):
         """Add ``p_up`` and the ``prediction`` that follows from it."""
         return self.transform(rows).withColumn("prediction", call_up(ties_up=self.ties_up))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, replacing an earlier one. This serves any dataclass of plain values."""
+        storage.write_json(spark, f"{folder}/model.json", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Model:
+        """The model of this class that :meth:`save` stored."""
+        return cls(**storage.read_json(spark, f"{folder}/model.json"))
+
     @classmethod
     def transform_many(cls, models: Sequence[Model], rows: DataFrame, output: str) -> DataFrame:
         """Add an array with each model's probability. Override this to share work between them."""
@@ -60,6 +81,17 @@ class Model(ABC):
         return scored.select(*rows.columns, "swapped", "p_up")
 
 
+class ClassModel(Model):
+    """A fitted classifier that gives no probability. Its class stands in for one."""
+
+    @abstractmethod
+    def classify(self) -> Column:
+        """The class of a row without null predictors, as 0 and 1 or as a boolean."""
+
+    def transform(self, rows: DataFrame, output: str = "p_up") -> DataFrame:
+        return rows.withColumn(output, self.classify().cast("double"))
+
+
 class Classifier(ABC):
     """A learning method with its settings.
 
@@ -71,6 +103,10 @@ class Classifier(ABC):
     def fit(self, train: TrainingSet) -> Model:
         """Learn the label from the predictors."""
 
+    def settings(self) -> dict[str, object]:
+        """The settings by name, for reports."""
+        return dict(vars(self))
+
     @classmethod
     def fit_many(
         cls, candidates: Sequence[Classifier], training_sets: Sequence[TrainingSet]

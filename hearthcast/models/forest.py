@@ -1,25 +1,16 @@
-"""Random forests.
-
-A forest pooled over many regions is fitted by MLlib. One of full depth is only possible on a few
-thousand rows, where MLlib's job per level would be nearly all overhead, so it is grown in a task.
-"""
+"""Random forests pooled over all regions, fitted by MLlib at every size."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import functions as F
 
-from hearthcast.concurrency import map_concurrently
 from hearthcast.models.base import Classifier, TrainingSet, fit_separately
-from hearthcast.models.growth import Limits, grow_forest
-from hearthcast.models.mllib import exported_nodes, fit_estimator
-from hearthcast.models.small_fits import Grower, fits_in_a_task, grow_in_tasks
-from hearthcast.models.trees import TreeModel, check_ensemble_size
+from hearthcast.models.mllib import MLlibTrees, fit_estimator
+from hearthcast.models.trees import TreeEnsemble
 from hearthcast.settings import MODEL_SEED
 
 # The settings that tuning tries by default.
@@ -30,9 +21,7 @@ FOREST_GRID = {
     "max_features": ("sqrt", "log2"),
 }
 
-# Pooled trees must stop early, or the model would grow with the number of regions. Trees on a
-# single region's few hundred rows can grow out, as deep as MLlib allows.
-POOLED_DEPTH = 6
+# The deepest that MLlib can grow a tree.
 FULL_DEPTH = 30
 
 _FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2}
@@ -44,14 +33,19 @@ class RandomForest(Classifier):
 
     A node needs ``min_split`` rows to be split, and a leaf ``min_leaf``. ``max_features`` is the
     number of predictors tried per split, or a rule for it.
+
+    Trees grow out, and so would grow with the data. The forest therefore learns from at most
+    ``max_fit_rows`` rows, picked by a seeded hash. With None it learns from all of them, and
+    ``max_depth`` is the way to keep it small.
     """
 
     n_trees: int = 100
     min_split: int = 2
     min_leaf: int = 1
     max_features: int | str = "sqrt"
-    max_depth: int = POOLED_DEPTH
+    max_depth: int = FULL_DEPTH
     seed: int = MODEL_SEED
+    max_fit_rows: int | None = 1500
 
     def __post_init__(self) -> None:
         if min(self.n_trees, self.min_split, self.min_leaf, self.max_depth) < 1:
@@ -65,13 +59,7 @@ class RandomForest(Classifier):
             return max(1, int(_FEATURE_RULES[self.max_features](n_predictors)))
         return min(self.max_features, n_predictors)
 
-    def grower(self, n_predictors: int) -> Grower:
-        """The function that grows this forest inside a task."""
-        limits = Limits(self.max_depth, self.n_tried(n_predictors), self.min_leaf, self.min_split)
-        return partial(grow_forest, n_trees=self.n_trees, limits=limits, seed=self.seed)
-
-    def fit(self, train: TrainingSet) -> TreeModel:
-        check_ensemble_size(self.n_trees, self.max_depth, train.n_rows)
+    def fit(self, train: TrainingSet) -> TreeEnsemble:
         estimator = RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
@@ -79,45 +67,40 @@ class RandomForest(Classifier):
             featureSubsetStrategy=str(self.n_tried(len(train.predictors))),
             seed=self.seed,
         )
-        spark = train.rows.sparkSession
-        by_class = F.col("impurityStats")
-        share_of_rises = F.try_divide(by_class[1], by_class[0] + by_class[1])
-        nodes = exported_nodes(spark, fit_estimator(estimator, train), share_of_rises)
-        (model,) = TreeModel.share(spark, [nodes], train.predictors, boosted=False)
-        return model.cut(self.n_trees, self.min_split)
+        fitted = fit_estimator(estimator, train.sample(self.max_fit_rows, self.seed))
+        return self._pruned(MLlibTrees(fitted, train.predictors, train.rows.sparkSession))
 
     @classmethod
     def fit_many(
         cls, candidates: Sequence[RandomForest], training_sets: Sequence[TrainingSet]
-    ) -> list[Sequence[TreeModel]]:
-        n_predictors = len(training_sets[0].predictors)
-        grown, sources = forests_to_grow(candidates, n_predictors)
+    ) -> list[Sequence[TreeEnsemble]]:
+        grown, sources = forests_to_grow(candidates, len(training_sets[0].predictors))
+        return [
+            [each._pruned(models[no]) for each, no in zip(candidates, sources)]
+            for models in fit_separately(grown, training_sets)
+        ]
+
+    def _pruned(self, model: TreeEnsemble) -> TreeEnsemble:
+        """MLlib has no ``min_split``, so smaller nodes are made leaves afterwards."""
+        if self.min_split <= 2 * self.min_leaf:
+            return model
+        return model.tree_model.cut(self.n_trees, self.min_split)
 
-        def fit_all(train: TrainingSet) -> list[TreeModel]:
-            if all(each.max_depth == FULL_DEPTH for each in grown) and fits_in_a_task(train):
-                check_ensemble_size(grown[0].n_trees, FULL_DEPTH, train.n_rows)
-                growers = [each.grower(n_predictors) for each in grown]
-                models = grow_in_tasks(growers, train, boosted=False)
-            else:
-                (models,) = fit_separately(grown, [train])
-            pairs = zip(candidates, sources)
-            return [models[no].cut(each.n_trees, each.min_split) for each, no in pairs]
 
-        return map_concurrently(training_sets[0].rows.sparkSession, fit_all, training_sets)
+# The untuned forest of the backtests, which learns from every training row.
+SHALLOW_FOREST = RandomForest(max_depth=6, max_fit_rows=None)
 
 
 def forests_to_grow(
     candidates: Sequence[RandomForest], n_predictors: int
 ) -> tuple[list[RandomForest], list[int]]:
-    """The few forests that contain all candidates, and which of them contains each.
+    """The distinct fits behind the candidates, and which of them each candidate needs.
 
-    A smaller forest is the start of a larger one. Splits are chosen from the top down, so a
-    higher ``min_split`` only prunes. The default grid's 24 candidates thus need two forests.
+    ``min_split`` acts after the fit, so the default grid's 24 candidates need four.
     """
-    n_trees = max(each.n_trees for each in candidates)
     min_split = min(each.min_split for each in candidates)
     wholes = [
-        replace(each, n_trees=n_trees, min_split=min_split, max_features=each.n_tried(n_predictors))
+        replace(each, min_split=min_split, max_features=each.n_tried(n_predictors))
         for each in candidates
     ]
     grown = list(dict.fromkeys(wholes))

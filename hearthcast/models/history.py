@@ -57,9 +57,16 @@ class History:
         rows: DataFrame,
         predictors: Sequence[str] = PREDICTORS,
         schedule: Schedule = Schedule(),
+        target: str = LABEL,
     ) -> History:
-        """Write the rows down once, in date order, since every fit reads a range of them."""
-        columns = rows.select(*ROW_KEY, LABEL, *predictors).sortWithinPartitions("obs_date")
+        """Write the rows down once, in date order, since every fit reads a range of them.
+
+        Any column of 0, 1 and null can be the ``target``. Within a history it is the label.
+        """
+        if {target, LABEL} & set(predictors):
+            raise ValueError(f"neither {target} nor {LABEL} can be a predictor")
+        label = F.col(target).cast("int").alias(LABEL)
+        columns = rows.select(*ROW_KEY, label, *predictors).sortWithinPartitions("obs_date")
         return cls(stage(columns, "history"), tuple(predictors), schedule)
 
     @property
@@ -103,19 +110,19 @@ class History:
         period = F.col("obs_date").between(folds[0].test_first_date, folds[-1].test_last_date)
         return self.rows.where(period)
 
+    def by_first_fold(self, folds: Sequence[Fold]) -> DataFrame:
+        """All training rows of the folds. ``group_no`` is the place of the first that has them."""
+        trained = [fold for fold in folds if fold.n_train]
+        is_later = (F.col("obs_date") > fold.train_last_date for fold in trained)
+        first = F.lit(len(folds) - len(trained)) + sum(each.cast("int") for each in is_later)
+        rows = self.training_set(trained[-1]).rows if trained else self.rows.limit(0)
+        return rows.withColumn("group_no", first)
+
     def training_medians(
-        self, folds: Sequence[Fold], predictors: Sequence[str], rank_error: float = 0.0
+        self, folds: Sequence[Fold], predictors: Sequence[str]
     ) -> list[dict[str, float]]:
         """Each fold's medians of some predictors over its training rows, in shared passes."""
-        if not any(fold.n_train for fold in folds):
-            return [{} for _ in folds]
-        ends = F.array(*(F.lit(fold.train_last_date) for fold in folds))
-        memberships = (
-            self.training_set(folds[-1])
-            .rows.select("obs_date", *predictors, F.posexplode(ends).alias("group_no", "end"))
-            .where(F.col("obs_date") <= F.col("end"))
-        )
-        return medians_by_group(memberships, len(folds), predictors, rank_error)
+        return medians_by_group(self.by_first_fold(folds), len(folds), predictors, nested=True)
 
     def filled_test_rows(self, folds: Sequence[Fold]) -> DataFrame:
         """The test rows with their ``fold``, and that fold's training medians in place of nulls."""

@@ -1,103 +1,146 @@
-"""Fit MLlib classifiers on a training set, repeatably."""
+"""Fit MLlib estimators on a training set, repeatably, and score with them inside the JVM."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
-import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.concurrency import shuffle_width
 from hearthcast.functions.columns import double_array
 from hearthcast.models.base import Classifier, Model, TrainingSet
+from hearthcast.models.trees import TreeEnsemble, TreeModel, check_node_count
 from hearthcast.settings import LABEL, ROW_KEY
 from hearthcast.sources import storage
 
 # Without this, training rows of one class would give a model that knows only that class.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+# Small training sets get a task per 10,000 rows up to eight, and large ones one per 250,000.
+_FEW_TASKS = 8
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 250_000
 
 
-def fit_estimator(estimator: Estimator, train: TrainingSet, up_weight: float = 1.0) -> Transformer:
-    """Run one distributed fit, in which rises weigh ``up_weight`` and the other rows 1.
+def feature_vector(predictors: tuple[str, ...]) -> Column:
+    """The predictors as the ``features`` of MLlib."""
+    return array_to_vector(double_array(predictors)).alias("features")
+
 
-    MLlib draws its samples by partition and position. Both are therefore derived from the rows'
-    keys, so that neither the order of the input nor a retried task changes the model.
+def arranged(train: TrainingSet) -> DataFrame:
+    """The training rows in partitions and an order that follow from the rows alone.
+
+    MLlib draws its samples by partition and position. This way neither the order of the input,
+    nor the cluster's settings, nor a retried task changes the model.
     """
-    spark = train.rows.sparkSession
-    storage.enable_checkpoints(spark)
+    storage.enable_checkpoints(train.rows.sparkSession)
     n_tasks = max(
-        min(shuffle_width(spark), math.ceil(train.n_rows / _MIN_ROWS_PER_TASK)),
+        min(_FEW_TASKS, math.ceil(train.n_rows / _MIN_ROWS_PER_TASK)),
         math.ceil(train.n_rows / _MAX_ROWS_PER_TASK),
     )
-    examples = (
-        train.rows.repartition(n_tasks, *ROW_KEY)
-        .sortWithinPartitions("obs_date", "region_id")
-        .select(
-            array_to_vector(double_array(train.predictors)).alias("features"),
-            F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
-            F.when(F.col(LABEL) == 1, float(up_weight)).otherwise(1.0).alias("weight"),
-        )
+    return train.rows.repartition(n_tasks, *ROW_KEY).sortWithinPartitions("obs_date", "region_id")
+
+
+def fit_estimator(estimator: Estimator, train: TrainingSet, up_weight: float = 1.0) -> Transformer:
+    """Run one distributed fit, in which rises weigh ``up_weight`` and the other rows 1."""
+    examples = arranged(train).select(
+        feature_vector(train.predictors),
+        F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
+        F.when(F.col(LABEL) == 1, float(up_weight)).otherwise(1.0).alias("weight"),
     )
     weighted = {} if up_weight == 1 else {estimator.getParam("weightCol"): "weight"}
     return estimator.fit(examples, weighted)
 
 
-def exported_nodes(spark: SparkSession, ensemble: Transformer, value: Column) -> pa.Table:
-    """The node table of a fitted MLlib tree ensemble, read from its saved form.
-
-    ``value`` computes a node's value from the saved columns. A tree whose sample happened to be
-    empty has none, and takes the mean of the other trees' roots.
-    """
-    path = f"{storage.working_folder(spark, 'ensemble')}/model"
-    ensemble.save(path)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    nodes = saved.select(
-        F.col("treeID").alias("tree"),
-        F.col("id").alias("node"),
-        F.col("split.featureIndex").alias("feature"),
-        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
-        F.col("leftChild").alias("left"),
-        F.col("rightChild").alias("right"),
-        value.alias("value"),
-        F.col("rawCount").cast("double").alias("size"),
-        F.greatest("gain", F.lit(0.0)).alias("gain"),
-    ).toArrow()
-    prior = pc.mean(nodes.filter(pc.field("node") == 0)["value"])
-    values = nodes["value"].fill_null(prior)
-    return nodes.set_column(nodes.column_names.index("value"), "value", values)
-
-
 @dataclass(frozen=True)
 class MLlibModel(Model):
-    """A fitted MLlib classifier with the predictors that it expects."""
+    """A fitted MLlib model with its predictors. One without probabilities gives its prediction."""
 
     fitted: Transformer
     predictors: tuple[str, ...]
+    spark: SparkSession
 
     def transform(self, rows: DataFrame, output: str = "p_up") -> DataFrame:
-        vectors = rows.withColumn("features", array_to_vector(double_array(self.predictors)))
-        p_up = vector_to_array(F.col("probability"))[1]
-        return self.fitted.transform(vectors).select(*rows.columns, p_up.alias(output))
+        scored = self.fitted.transform(rows.select("*", feature_vector(self.predictors)))
+        result = F.col("prediction")
+        if self.fitted.hasParam("probabilityCol"):
+            result = vector_to_array(F.col("probability"))[1]
+        return scored.select(*rows.columns, result.alias(output))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        PipelineModel([self.fitted]).write().overwrite().save(f"{folder}/mllib")
+        storage.write_json(spark, f"{folder}/model.json", {"predictors": self.predictors})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> MLlibModel:
+        (fitted,) = PipelineModel.load(f"{folder}/mllib").stages
+        predictors = storage.read_json(spark, f"{folder}/model.json")["predictors"]
+        return cls(fitted, tuple(predictors), spark)
+
+
+@dataclass(frozen=True)
+class MLlibTrees(MLlibModel, TreeEnsemble):
+    """A fitted MLlib forest or booster. Its nodes leave the JVM only if something asks for them."""
+
+    def transform_swapped(self, rows: DataFrame, predictors: tuple[str, ...]) -> DataFrame:
+        return self.tree_model.transform_swapped(rows, predictors)
+
+    @cached_property
+    def tree_model(self) -> TreeModel:
+        """The nodes, read from the saved form. A tree of no rows takes the other roots' mean."""
+        check_node_count(self.fitted.totalNumNodes)
+        boosted = isinstance(self.fitted, GBTClassificationModel)
+        with storage.scratch_folder(self.spark, "ensemble") as folder:
+            self.fitted.save(f"{folder}/model")
+            saved = self.spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
+            threshold = F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0))
+            nodes = saved.select(
+                F.col("treeID").alias("tree"),
+                F.col("id").alias("node"),
+                F.col("split.featureIndex").alias("feature"),
+                threshold.alias("threshold"),
+                F.col("leftChild").alias("left"),
+                F.col("rightChild").alias("right"),
+                (self._log_odds() if boosted else _share_of_rises()).alias("value"),
+                F.col("rawCount").cast("double").alias("size"),
+                F.greatest("gain", F.lit(0.0)).alias("gain"),
+            ).toArrow()
+        prior = pc.mean(nodes.filter(pc.field("node") == 0)["value"])
+        values = nodes["value"].fill_null(prior)
+        nodes = nodes.set_column(nodes.column_names.index("value"), "value", values)
+        return TreeModel.share(self.spark, [nodes], self.predictors, boosted)[0]
+
+    def _log_odds(self) -> Column:
+        """MLlib gives a booster's first tree full weight, and counts in half log-odds."""
+        step = F.when(F.col("treeID") == 0, 1.0).otherwise(self.fitted.getStepSize())
+        return 2 * step * F.col("prediction")
+
+
+def _share_of_rises() -> Column:
+    by_class = F.col("impurityStats")
+    return F.try_divide(by_class[1], by_class[0] + by_class[1])
 
 
 @dataclass(frozen=True, repr=False)
 class MLlibClassifier(Classifier):
-    """Any MLlib classifier that gives probabilities and keeps its default column names."""
+    """Any MLlib classifier that keeps its default column names, with or without probabilities."""
 
     estimator: Estimator
     up_weight: float = 1.0
 
     def fit(self, train: TrainingSet) -> MLlibModel:
         fitted = fit_estimator(self.estimator.copy(), train, self.up_weight)
-        return MLlibModel(fitted, train.predictors)
+        return MLlibModel(fitted, train.predictors, train.rows.sparkSession)
+
+    def settings(self) -> dict[str, object]:
+        own = sorted((p.name, value) for p, value in self.estimator.extractParamMap().items())
+        return dict(own) | {"up_weight": self.up_weight}
 
     def __repr__(self) -> str:
-        settings = sorted((p.name, value) for p, value in self.estimator.extractParamMap().items())
-        return f"{type(self.estimator).__name__}({dict(settings)}, up_weight={self.up_weight})"
+        return f"{type(self.estimator).__name__}({self.settings()})"

@@ -6,17 +6,19 @@ date, so the calendar bounds every group, and the work grows only by the number
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.numeric import call_up
 from hearthcast.functions.scores import CELLS, score_columns
 from hearthcast.models.forest import RandomForest, forests_to_grow
-from hearthcast.models.growth import Binned
+from hearthcast.models.growth import Binned, Limits, grow_forest
 from hearthcast.models.trees import Trees
 from hearthcast.operators.folds import is_trainable, slice_rows
 from hearthcast.settings import LABEL, PREDICTORS, ROW_KEY, Schedule
@@ -29,6 +31,13 @@ _TRIAL_SCHEMA = "region_id bigint, n_rows bigint, n_valid bigint, candidate_no i
 )
 
 
+def _grower(forest: RandomForest, n_predictors: int) -> Callable[[Binned], pa.Table]:
+    """The function that grows a forest on all of one region's training rows."""
+    n_tried = forest.n_tried(n_predictors)
+    limits = Limits(forest.max_depth, n_tried, forest.min_leaf, forest.min_split)
+    return partial(grow_forest, n_trees=forest.n_trees, limits=limits, seed=forest.seed)
+
+
 def backtest_by_region(
     rows: DataFrame,
     forest: RandomForest,
@@ -36,7 +45,7 @@ def backtest_by_region(
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Walk forward through each region's own rows, with a fresh forest per region and fold."""
-    grow = forest.grower(len(predictors))
+    grow = _grower(forest, len(predictors))
 
     def walk_forward(region: pd.DataFrame) -> pd.DataFrame:
         region = region.sort_values("obs_date")
@@ -67,16 +76,15 @@ def tune_by_region(
 ) -> DataFrame:
     """Each region's best candidate on time-ordered splits of its own first training window."""
     grown, sources = forests_to_grow(candidates, len(predictors))
-    growers = [forest.grower(len(predictors)) for forest in grown]
+    growers = [_grower(forest, len(predictors)) for forest in grown]
     prunings = [(no, each.min_split) for each, no in zip(candidates, sources)]
-    sizes = [each.n_trees for each in candidates]
     n_splits = schedule.n_splits
     gap = schedule.gap
 
     def validate(train: Binned, x: np.ndarray, label: np.ndarray) -> pd.DataFrame:
         nodes = [grow(train) for grow in growers]
         leaves = {(no, bar): Trees.of(nodes[no], bar).leaf_values(x) for no, bar in set(prunings)}
-        p_up = [leaves[pruning][:size].mean(axis=0) for pruning, size in zip(prunings, sizes)]
+        p_up = [leaves[pruning].mean(axis=0) for pruning in prunings]
         calls = np.array(p_up) > 0.5
         counts = {
             cell: ((label == actual) & (calls == called)).sum(axis=1)

@@ -1,14 +1,13 @@
 """Fitted tree ensembles as a table of nodes, and scoring with them.
 
-MLlib's own models cannot be cut short, pruned or attributed from Python. Their nodes can. The size
-of an ensemble is bounded by its tree count and depth, whatever the amount of training data.
+MLlib's own models cannot be cut short, pruned or attributed from Python. Their nodes can.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from hearthcast.arrays import as_arrays, as_matrix
 from hearthcast.functions.columns import double_array
 from hearthcast.models.base import Model
+from hearthcast.sources import storage
 
 # ``node`` counts from 0, the root, within each tree. A leaf has feature -1. Rows go left where
 # their value is at most the threshold. ``size`` counts the training rows that reached the node,
@@ -28,15 +28,15 @@ NODE_SCHEMA = (
     "value double, size double, gain double"
 )
 
-# The most nodes in one broadcast, which is about 200 MB.
-MAX_NODES = 4_000_000
-_WALKS_AT_ONCE = 16_384
+# The most nodes in one broadcast, which is about 500 MB.
+MAX_NODES = 10_000_000
+_WALKS_AT_ONCE = 65_536
 
 
-def check_ensemble_size(n_trees: int, max_depth: int, n_rows: int) -> None:
-    """Refuse a fit whose trees could grow too large to send to every executor."""
-    if n_trees * 2 * min(2**max_depth, n_rows) > MAX_NODES:
-        raise ValueError(f"{n_trees} trees of depth {max_depth} may exceed {MAX_NODES} nodes")
+def check_node_count(n_nodes: int) -> None:
+    """Refuse fitted trees that are too large to send to every executor."""
+    if n_nodes > MAX_NODES:
+        raise ValueError(f"{n_nodes} nodes exceed {MAX_NODES}: lower max_fit_rows or max_depth")
 
 
 @dataclass(frozen=True)
@@ -79,16 +79,14 @@ class Trees:
 
     def leaf_values(self, x: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row of ``x`` reaches in each tree: trees by rows."""
-        cells = x.ravel()
-        row_start = np.arange(len(x)) * x.shape[1]
-        values = np.empty((len(self.roots), len(x)))
-        depth = self.depth()
-        n_at_once = max(1, _WALKS_AT_ONCE // len(x))
+        n_rows, width = x.shape
+        values = np.empty((len(self.roots), n_rows))
+        n_at_once = max(1, _WALKS_AT_ONCE // n_rows)
         for first in range(0, len(self.roots), n_at_once):
-            node = self.roots[first : first + n_at_once, None]
-            for _ in range(depth):
-                node = self._step(node, cells.take(row_start + self.feature.take(node)))
-            values[first : first + n_at_once] = self.value.take(node)
+            roots = self.roots[first : first + n_at_once]
+            row_start = np.tile(np.arange(n_rows) * width, len(roots))
+            leaves = self._descend(roots.repeat(n_rows), row_start, x.ravel())
+            values[first : first + n_at_once] = self.value.take(leaves).reshape(-1, n_rows)
         return values
 
     def swap_effects(self, own: np.ndarray, donor: np.ndarray) -> np.ndarray:
@@ -99,33 +97,51 @@ class Trees:
         """
         n_rows, width = own.shape
         effects = np.zeros(own.size)
-        depth = self.depth()
-        row_start = np.arange(n_rows) * width
+        # Each row once per predictor, with that one swapped.
+        variants = np.where(np.eye(width, dtype=bool), donor[:, None], own[:, None]).ravel()
         for root in self.roots:
-            node = np.full(n_rows, root)
-            is_detoured = np.zeros(own.size, bool)
-            row = swapped = detour = np.empty(0, np.intp)
-            for _ in range(depth):
-                cell = row * width + self.feature.take(detour)
-                tested = np.where(cell == swapped, donor.take(cell), own.take(cell))
-                detour = self._step(detour, tested)
-                cell = row_start + self.feature.take(node)
+            row, node = np.arange(n_rows), np.full(n_rows, root)
+            leaf = node.copy()
+            detour = np.full(own.size, -1)
+            while len(going := np.flatnonzero(self.is_split.take(node))):
+                row, node = row.take(going), node.take(going)
+                cell = row * width + self.feature.take(node)
                 other = self._step(node, donor.take(cell))
-                node = self._step(node, own.take(cell))
-                new = np.flatnonzero((other != node) & ~is_detoured.take(cell))
-                is_detoured[cell[new]] = True
-                row = np.append(row, new)
-                swapped = np.append(swapped, cell[new])
-                detour = np.append(detour, other[new])
-            effects[swapped] += self.value.take(detour) - self.value.take(node.take(row))
+                leaf[row] = node = self._step(node, own.take(cell))
+                new = np.flatnonzero((other != node) & (detour.take(cell) < 0))
+                detour[cell.take(new)] = other.take(new)
+            swapped = np.flatnonzero(detour >= 0)
+            ends = self._descend(detour.take(swapped), swapped * width, variants)
+            effects[swapped] += self.value.take(ends) - self.value.take(leaf.take(swapped // width))
         return effects.reshape(own.shape)
 
+    def _descend(self, node: np.ndarray, row_start: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The leaves that walks reach. Those that have arrived are set aside every few steps."""
+        leaves = node.copy()
+        walk = np.arange(len(node))
+        while len(going := np.flatnonzero(self.is_split.take(node))):
+            if len(going) < len(walk):
+                walk, node, row_start = walk.take(going), node.take(going), row_start.take(going)
+            for _ in range(3):
+                node = self._step(node, cells.take(row_start + self.feature.take(node)))
+            leaves[walk] = node
+        return leaves
+
     def _step(self, node: np.ndarray, tested: np.ndarray) -> np.ndarray:
         return self.children.take(2 * node + (tested > self.threshold.take(node)))
 
 
+class TreeEnsemble(Model):
+    """A fitted forest or booster."""
+
+    @property
+    @abstractmethod
+    def tree_model(self) -> TreeModel:
+        """The same model as a table of nodes."""
+
+
 @dataclass(frozen=True)
-class TreeModel(Model):
+class TreeModel(TreeEnsemble):
     """A forest, which averages its leaves' probabilities, or a booster, which adds log-odds.
 
     It uses the first ``n_trees`` trees of node table number ``member`` in a broadcast, with nodes
@@ -147,21 +163,33 @@ class TreeModel(Model):
         predictors: Sequence[str],
         boosted: bool,
     ) -> list[TreeModel]:
-        """One model per node table, in as few broadcasts as the bound on their size allows."""
-        largest = max(map(len, tables))
-        if largest > MAX_NODES:
-            raise ValueError(f"an ensemble of more than {MAX_NODES} nodes cannot be broadcast")
-        order = [("tree", "ascending"), ("node", "ascending")]
-        models = []
-        for some in batched((nodes.sort_by(order) for nodes in tables), MAX_NODES // largest):
-            shared = spark.sparkContext.broadcast(some)
-            for member, nodes in enumerate(some):
-                n_trees = nodes["tree"][-1].as_py() + 1
-                models.append(cls(tuple(predictors), boosted, shared, member, n_trees))
-        return models
+        """One model per node table, all in one broadcast of checked size."""
+        check_node_count(sum(map(len, tables)))
+        tables = [nodes.sort_by([("tree", "ascending"), ("node", "ascending")]) for nodes in tables]
+        shared = spark.sparkContext.broadcast(tables)
+        return [
+            cls(tuple(predictors), boosted, shared, member, nodes["tree"][-1].as_py() + 1)
+            for member, nodes in enumerate(tables)
+        ]
+
+    @property
+    def tree_model(self) -> TreeModel:
+        return self
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        storage.write_table(spark.createDataFrame(self.nodes(), NODE_SCHEMA), folder, "nodes")
+        facts = {name: getattr(self, name) for name in ("predictors", "boosted", "min_split")}
+        storage.write_json(spark, f"{folder}/model.json", facts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> TreeModel:
+        facts = storage.read_json(spark, f"{folder}/model.json")
+        nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/nodes").toArrow()
+        (model,) = cls.share(spark, [nodes], facts["predictors"], facts["boosted"])
+        return model.cut(model.n_trees, facts["min_split"])
 
     def cut(self, n_trees: int, min_split: int = 0) -> TreeModel:
-        """The model that fewer trees, or a higher bar for splitting, would have given."""
+        """The first trees only, with nodes under ``min_split`` rows left unsplit."""
         return replace(self, n_trees=n_trees, min_split=min_split)
 
     def nodes(self) -> pa.Table:

@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.columns import double_array
@@ -24,10 +24,8 @@ N_BUCKETS = 20_000
 
 # Each way of numbering buckets never decreases with the value. The logarithmic one has 64 buckets
 # per factor of e, which covers all doubles with fewer than 100,000.
-_BUCKET = """CASE
-    WHEN n_inside IS NULL THEN signum(value) * rint(64 * (ln(abs(value) + 1e-6) + 14))
-    WHEN n_inside > {n_buckets} THEN rint((value - low) / (high - low) * {n_buckets})
-    ELSE value END"""
+_FIRST_BUCKET = "signum(value) * rint(64 * (ln(abs(value) + 1e-6) + 14)) AS bucket"
+_LATER_BUCKET = "if(n_inside > {0}, rint((value - low) / (high - low) * {0}), value) AS bucket"
 
 
 class _Search(NamedTuple):
@@ -48,30 +46,27 @@ def medians_by_group(
     rows: DataFrame,
     n_groups: int,
     columns: Sequence[str],
-    rank_error: float = 0.0,
+    nested: bool = False,
     n_buckets: int = N_BUCKETS,
 ) -> list[dict[str, float]]:
     """For each ``group_no`` from 0, the median of every named column that has a value.
 
     All groups and columns share the same passes. Values must be finite or null. With an even
-    count the median is the mean of the middle two. A ``rank_error`` ends a search as soon as its
-    result is within that share of the values from the middle, which saves passes on large tables.
+    count the median is the mean of the middle two. If the groups are ``nested``, each also holds
+    the rows of all earlier ones. Those are still read only once per pass.
     """
     medians: list[dict[str, float]] = [{} for _ in range(n_groups)]
-    values = rows.select("group_no", F.posexplode(double_array(columns)).alias("place", "value"))
-    cells = values.selectExpr(f"group_no * {len(columns)} + place AS target", "value")
+    cells = rows.select("group_no", F.posexplode(double_array(columns)).alias("place", "value"))
+    own_group = F.expr(f"target div {len(columns)}")
+    is_member = F.col("group_no") <= own_group if nested else F.col("group_no") == own_group
+    belongs = (F.col("place") == F.col("target") % len(columns)) & is_member
     found: dict[int, float] = {}
     searches = [_Search(target) for target in range(n_groups * len(columns))]
     while searches:
-        narrowed = _narrow(cells, searches, n_buckets)
-        searches = []
-        for row in narrowed:
-            if row.median is not None:
-                found[row.target] = row.median
-            elif row.n_inside <= rank_error * row.n_values:
-                found[row.target] = (row.low + row.high) / 2
-            else:
-                searches.append(_Search(*(row[name] for name in _Search._fields)))
+        narrowed = _narrow(_histograms(cells, searches, belongs, n_buckets))
+        found |= {row.target: row.median for row in narrowed if row.median is not None}
+        unsettled = (row for row in narrowed if row.median is None)
+        searches = [_Search(*(row[name] for name in _Search._fields)) for row in unsettled]
     for target, median in sorted(found.items()):
         medians[target // len(columns)][columns[target % len(columns)]] = median
     return medians
@@ -89,27 +84,42 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return medians_of([rows], columns)[0]
 
 
-def _narrow(cells: DataFrame, searches: Sequence[_Search], n_buckets: int) -> list[Row]:
-    """One pass: for each search, the bucket with the middle, and the ``median`` if that settles it.
+def _histograms(
+    cells: DataFrame, searches: Sequence[_Search], belongs: Column, n_buckets: int
+) -> DataFrame:
+    """One pass: the count and the range of the values in each bucket of each search.
+
+    The first buckets are the same for all groups, so they are counted before searches share them.
+    """
+    ranges = small_table(cells.sparkSession, searches, _SEARCH_SCHEMA)
+    ranges = broadcast_if_small(ranges, len(searches))
+    by = ("target", "n_below", "n_values")
+    counted = map(F.expr, ("count(*) AS n_inside", "min(value) AS low", "max(value) AS high"))
+    if searches[0].n_inside is not None:
+        inside = cells.join(ranges, belongs & F.expr("value BETWEEN low AND high"))
+        return inside.groupBy(*by, F.expr(_LATER_BUCKET.format(n_buckets))).agg(*counted)
+    added = map(F.expr, ("sum(n_inside) AS n_inside", "min(low) AS low", "max(high) AS high"))
+    return (
+        cells.where("value IS NOT NULL")
+        .groupBy("group_no", "place", F.expr(_FIRST_BUCKET))
+        .agg(*counted)
+        .join(ranges.select(*by), belongs)
+        .groupBy(*by, "bucket")
+        .agg(*added)
+    )
+
+
+def _narrow(histograms: DataFrame) -> list[Row]:
+    """For each search, the bucket with the middle, and the ``median`` if that settles it.
 
     It is settled if the bucket holds a single value, or if the two middle values are the last of
     one bucket and the first of the next.
     """
-    ranges = small_table(cells.sparkSession, searches, _SEARCH_SCHEMA)
     search = Window.partitionBy("target")
-    bucket = F.expr(_BUCKET.format(n_buckets=n_buckets)).alias("bucket")
     n_through = F.col("n_below") + F.sum("n_inside").over(search.orderBy("bucket"))
     n_values = F.coalesce("n_values", F.sum("n_inside").over(search))
     return (
-        cells.join(broadcast_if_small(ranges, len(searches)), "target")
-        .where("value BETWEEN low AND high")
-        .groupBy("target", "n_below", "n_values", bucket)
-        .agg(
-            F.expr("count(*) AS n_inside"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) AS high"),
-        )
-        .withColumns({"n_through": n_through, "n_values": n_values})
+        histograms.withColumns({"n_through": n_through, "n_values": n_values})
         .where("2 * n_through >= n_values AND 2 * (n_through - n_inside) <= n_values")
         .groupBy("target", "n_values")
         .agg(

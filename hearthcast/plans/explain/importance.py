@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.models.backtest import backtest
 from hearthcast.models.base import Classifier, fit_each
-from hearthcast.models.forest import RandomForest
+from hearthcast.models.forest import SHALLOW_FOREST, RandomForest
 from hearthcast.models.importance import N_SHUFFLES, impurity_shares, shuffle_importance
 from hearthcast.operators.metrics import rank_features
 from hearthcast.plans.inputs import read_history
-from hearthcast.plans.training.backtests import FOREST
 from hearthcast.settings import Schedule
 from hearthcast.sources.schemas import small_table
 
@@ -24,7 +23,7 @@ _IMPURITY_SCHEMA = "fold int, feature string, n_train bigint, importance double"
 def permutation_importance(
     spark: SparkSession,
     data_dir: str,
-    classifier: Classifier = FOREST,
+    classifier: Classifier = SHALLOW_FOREST,
     schedule: Schedule = Schedule(),
     n_shuffles: int = N_SHUFFLES,
 ) -> DataFrame:
@@ -39,7 +38,7 @@ def permutation_importance(
 def impurity_importance(
     spark: SparkSession,
     data_dir: str,
-    forest: RandomForest = FOREST,
+    forest: RandomForest = SHALLOW_FOREST,
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Rank predictors by their share of each fold's Gini reduction, to see whether it shifts."""

@@ -16,6 +16,7 @@ from hearthcast.models.resumable import ResumableBacktest
 from hearthcast.models.tuning import Grid, Settings, grid_search
 from hearthcast.operators.metrics import accuracy_by_fold
 from hearthcast.plans.inputs import read_history
+from hearthcast.plans.training.backtests import store_backtest
 from hearthcast.settings import LABEL, PREDICTORS, ROW_KEY
 from hearthcast.sources import storage
 
@@ -27,12 +28,17 @@ def custom_classifier_backtest(
     data_dir: str,
     classifier: Classifier = MedianRule(),
     model_columns: Sequence[str] = ("cut_point",),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Run any classifier through the same folds, filling and prediction as the built-in models.
 
-    ``model_columns`` are columns that its models add and that the result should keep.
+    ``model_columns`` are columns that its models add and that the result should keep. The last
+    fold's model and test rows are stored with the calls.
     """
-    predictions = backtest(read_history(spark, data_dir), classifier).predictions(*model_columns)
+    job = "custom_classifier_backtest"
+    result = backtest(read_history(spark, data_dir), classifier)
+    folder = storage.output_folder(spark, output_dir, job)
+    predictions = store_backtest(result, classifier, job, folder, *model_columns)
     return predictions.select(*ROW_KEY, "fold", LABEL, *model_columns, "p_up", "prediction")
 
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.functions.columns import text_array
 from hearthcast.operators.folds import fold_layout, split_layout
 from hearthcast.operators.imputation import fill_in_cascade
 from hearthcast.plans.inputs import read_history, read_model_rows
 from hearthcast.settings import PREDICTORS, ROW_KEY, Schedule
-from hearthcast.sources.schemas import small_table
-
-_ESTIMATE_SCHEMA = "fold int, feature string, n_train bigint, approx_median double"
 
 
 def walk_forward_folds(
@@ -66,15 +66,20 @@ def impute_train_median(
 def approx_train_medians(
     spark: SparkSession, data_dir: str, schedule: Schedule = Schedule(), rank_error: float = 0.005
 ) -> DataFrame:
-    """Every fold's training medians, each off by at most ``rank_error`` of the rows in rank."""
+    """Every fold's training medians in one pass, each off by at most ``rank_error`` in rank."""
     history = read_history(spark, data_dir, schedule)
     folds = history.folds()
-    estimates = (
-        (fold.number, feature, fold.n_train, median)
-        for fold, medians in zip(folds, history.training_medians(folds, PREDICTORS, rank_error))
-        for feature, median in medians.items()
+    accuracy = math.ceil(2 / rank_error)
+    estimates = F.array(*(F.percentile_approx(name, 0.5, accuracy) for name in PREDICTORS))
+    named = F.map_from_arrays(text_array(PREDICTORS), "medians")
+    return (
+        history.by_first_fold(folds)
+        .withColumn("fold", F.explode(F.sequence("group_no", F.lit(len(folds) - 1))))
+        .groupBy("fold")
+        .agg(F.count("*").alias("n_train"), estimates.alias("medians"))
+        .select("fold", F.explode(named).alias("feature", "approx_median"), "n_train")
+        .select("fold", "feature", "n_train", "approx_median")
     )
-    return small_table(spark, estimates, _ESTIMATE_SCHEMA)
 
 
 def fill_cascade(spark: SparkSession, data_dir: str, schedule: Schedule = Schedule()) -> DataFrame:

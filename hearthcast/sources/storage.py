@@ -5,9 +5,11 @@ Paths go through Hadoop's file system layer, so they may be on HDFS or an object
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ _FINISHED = "_FINISHED"
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -43,6 +45,33 @@ def finished_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]
     return sorted(int(folder.getName().removeprefix(prefix)) for folder in folders)
 
 
+def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> list[int]:
+    """The numbers ``n``, ascending, of all folders ``<parent>/<prefix><n>``, finished or not."""
+    file_system, pattern = _locate(spark, f"{parent}/{prefix}*")
+    names = (folder.getPath().getName() for folder in file_system.globStatus(pattern) or [])
+    return sorted(int(name.removeprefix(prefix)) for name in names)
+
+
+def make_folder(spark: SparkSession, folder: str) -> bool:
+    """Make sure that a folder exists. Says whether it had to be made."""
+    file_system, location = _locate(spark, folder)
+    return not file_system.exists(location) and file_system.mkdirs(location)
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Store a few settings or names as one small file, replacing an earlier one."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        file.write(json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """What :func:`write_json` stored."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return json.loads(file.readAllBytes())
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let MLlib cut the lineage of long fits, in the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
@@ -63,6 +92,38 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+class OwnFolders:
+    """The folders that this run has made, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def make(self, folder: str) -> str:
+        """Make a folder. One that is already there is used, but does not become this run's own."""
+        if make_folder(self._spark, folder):
+            self._made.add(folder)
+        return folder
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder if this run made it."""
+        if folder in self._made:
+            file_system, location = _locate(self._spark, folder)
+            file_system.delete(location, True)
+            self._made.remove(folder)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder, for the length of a ``with`` block."""
+    own = OwnFolders(spark)
+    folder = own.make(output_folder(spark, None, purpose))
+    try:
+        yield folder
+    finally:
+        own.remove(folder)
+
+
 def write_table(
     rows: DataFrame, folder: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pytest
 from pytest import approx
 
 from hearthcast.__main__ import main
 from hearthcast.models.forecaster import ModelStore
-from hearthcast.models.forest import RandomForest
+from hearthcast.plans.inputs import read_model_rows
 from hearthcast.plans.jobs.direction import (
-    SINGLE_REGION_STUDY,
     Study,
+    attribution_report_job,
     direction_forecast_job,
     national_forecast_job,
 )
@@ -36,6 +37,7 @@ EVALUATION_REPORTS = (
 )
 STUDY_REPORTS = (
     *EVALUATION_REPORTS,
+    "attributions",
     "booster_tuning",
     "chosen_settings",
     "coin_flip_returns",
@@ -79,6 +81,39 @@ def test_a_point_in_time_study_leaves_unknown_futures_unscored(spark, data_dir,
     assert (result.mcc > 0.1).all()
 
 
+def test_leading_reasons_follow_from_the_stored_attributions(spark, data_dir, tmp_path):
+    def with_own_columns(rows):
+        return rows.selectExpr("*", "1 - went_up AS went_down", "-week_of_year AS countdown")
+
+    predictors = ("countdown", "price_4w_return", "rent")
+    study = replace(STUDY, target="went_down", predictors=predictors, extend=with_own_columns)
+    key = ["model_name", "region_id", "obs_date"]
+    result = attribution_report_job(spark, data_dir, str(tmp_path), study).toPandas()
+    result = result.set_index(key).sort_index()
+    cells = pd.read_parquet(tmp_path / "attributions")
+    assert set(cells.feature) == set(predictors)
+
+    ranked = cells.assign(weakness=-cells.attribution.abs()).sort_values(["weakness", "feature"])
+    top = ranked.groupby(key).first()
+    assert result.top_feature.equals(top.feature) and result.top_value.equals(top.feature_value)
+    total = result.base_value + result.push_up + result.push_down
+    np.testing.assert_allclose(total, result.model_output, atol=1e-9)
+    assert (result.push_up >= 0).all() and (result.push_down <= 0).all()
+
+
+def test_the_compared_models_learn_the_target_that_they_are_given(spark, data_dir, tmp_path):
+    expected = defined("placed_features", data_dir).to_pandas().assign(fell=lambda r: 1 - r.went_up)
+    rows = read_model_rows(spark, data_dir).selectExpr("*", "1 - went_up AS fell")
+    grids = (STUDY.forest_grid, STUDY.booster_grid)
+    result = compare_models(spark, data_dir, str(tmp_path), *grids, target="fell", rows=rows)
+    calls = result.toPandas().merge(expected, on=["region_id", "obs_date", "fold", "fell"])
+    assert len(calls) == 3 * expected.fold.count()
+    assert all(mcc(own) < -0.1 for _, own in calls.groupby("model_name"))
+    p_up = calls.pivot(index=["region_id", "obs_date"], columns="model_name", values="p_up")
+    assert p_up.ensemble.equals((p_up.forest + p_up.booster) / 2)
+    assert len(pd.read_parquet(tmp_path / "fold_accuracy")) == 3 * expected.fold.nunique()
+
+
 def write_source_files(data_dir, folder):
     headings = {column: heading for heading, column in REGION_HEADINGS.items()}
     for measure, table in SHEET_TABLES.items():
@@ -92,7 +127,7 @@ def write_source_files(data_dir, folder):
 
 def test_the_national_job_runs_on_the_named_region_of_csv_files(spark, odd_dir, tmp_path):
     write_source_files(odd_dir, tmp_path)
-    study = replace(SINGLE_REGION_STUDY, booster_grid=STUDY.booster_grid)
+    study = Study(booster_grid=STUDY.booster_grid)
     calls = national_forecast_job(spark, str(tmp_path), f"{tmp_path}/out", study=study)
     assert all((tmp_path / "out" / name).exists() for name in STUDY_REPORTS)
 
@@ -121,8 +156,8 @@ def test_a_comparison_without_folds_has_no_rows(spark, data_dir):
 
 
 def test_the_legacy_job_scores_every_row_from_the_first_fold_on(spark, odd_dir, tmp_path):
-    forest, schedule = RandomForest(n_trees=10, min_split=10, max_depth=4), Schedule(step=250)
-    result = legacy_forecast_job(spark, odd_dir, str(tmp_path), forest, schedule).toPandas()
+    schedule = Schedule(step=250)
+    result = legacy_forecast_job(spark, odd_dir, str(tmp_path), schedule=schedule).toPandas()
     assert sorted(result.feature) == sorted(BASE_PREDICTORS)
     assert sorted(result.importance_rank) == list(range(1, 17))
 

@@ -10,10 +10,10 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 from pytest import approx
 
-from hearthcast.models import booster, small_fits
+from hearthcast.models import trees as tree_tables
 from hearthcast.models.base import Model
-from hearthcast.models.booster import BoostedTrees
-from hearthcast.models.forest import FOREST_GRID, RandomForest, forests_to_grow
+from hearthcast.models.booster import BoostedTrees, SampledBooster
+from hearthcast.models.forest import FOREST_GRID, FULL_DEPTH, RandomForest, forests_to_grow
 from hearthcast.models.growth import Binned, Limits, grow_booster, grow_forest
 from hearthcast.models.importance import (
     impurity_shares,
@@ -23,9 +23,9 @@ from hearthcast.models.importance import (
 )
 from hearthcast.models.mllib import MLlibClassifier
 from hearthcast.models.shapley import attribute, summarise_attributions, tree_attributions
-from hearthcast.models.small_fits import grow_in_tasks
 from hearthcast.models.trees import Trees
-from hearthcast.models.tuning import grid_candidates
+from hearthcast.models.tuning import grid_candidates, grid_search
+from hearthcast.plans.jobs.legacy import LEGACY_FOREST
 from tests.support import assert_same_table, by_week, planted_history, planted_rows
 
 FOREST = RandomForest(n_trees=8, max_depth=4, max_features=2)
@@ -45,10 +45,6 @@ def p_up(model, rows):
     return by_week(model.transform(rows))["p_up"]
 
 
-def fit_in_tasks(boosters, train):
-    return grow_in_tasks([each.grower() for each in boosters], train, boosted=True)
-
-
 def made_up_examples(n_rows=150, n_features=5):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(n_rows, n_features))
@@ -69,22 +65,61 @@ def test_the_booster_scores_as_mllib_does(train):
     assert p_up(ours, train.rows) == approx(p_up(native, train.rows))
 
 
-def test_a_booster_is_the_same_whether_grown_in_a_task_or_by_mllib(spark):
+def test_the_sampled_booster_follows_the_method_of_mllib(spark):
     # With few distinct values and no row sampling, neither side has a choice of bins or rows.
     coarse = planted_history(spark, planted_rows().round({"signal": 0, "noise": 0})).everything()
     settings = BoostedTrees(n_rounds=4, max_depth=2, row_share=1.0, up_weight=1.55)
-    _, in_task = fit_in_tasks([replace(settings, max_depth=1), settings], coarse)
+    in_task = SampledBooster(**settings.settings()).fit(coarse)
     assert p_up(in_task, coarse.rows) == approx(p_up(settings.fit(coarse), coarse.rows))
 
 
-def test_a_training_set_too_large_for_a_task_stays_distributed(train, monkeypatch):
-    monkeypatch.setattr(booster, "MAX_SCHEDULED_LEVELS", 0)
-    monkeypatch.setattr(small_fits, "MAX_TASK_ROWS", train.n_rows - 1)
-    candidates = [BoostedTrees(n_rounds=n, max_depth=1) for n in (1, 2)]
-    with pytest.raises(ValueError, match="too many for one task"):
-        fit_in_tasks(candidates, train)
-    (models,) = BoostedTrees.fit_many(candidates, [train])
-    assert [model.n_trees for model in models] == [1, 2]
+@pytest.mark.parametrize(
+    ("base", "grid"),
+    [
+        (BoostedTrees(max_depth=2, row_share=0.8), {"n_rounds": (2, 4)}),
+        (SampledBooster(row_share=0.8, max_fit_rows=99), {"n_rounds": (5, 9), "max_depth": (2, 4)}),
+        (RandomForest(max_features=2, max_fit_rows=300), {"n_trees": (4, 8), "min_split": (2, 20)}),
+    ],
+)
+def test_a_searched_model_equals_a_lone_fit(train, base, grid):
+    candidates = [replace(base, **settings) for settings in grid_candidates(grid)]
+    (models,) = type(base).fit_many(candidates, [train])
+    searched = [p_up(model, train.rows) for model in models]
+    assert len(set(map(tuple, searched))) == len(candidates)
+    for candidate, found in zip(candidates[:2], searched):
+        assert found == approx(p_up(candidate.fit(train), train.rows), abs=1e-12)
+
+
+def test_node_sizes_change_a_forests_score_and_the_rest_of_the_grid_does_not(history):
+    fixed = {"n_trees": 5, "max_features": 2}
+    tuning = grid_search(history, RandomForest, {"min_split": (5, 40), "min_leaf": (1, 8)}, fixed)
+    assert tuning.mean_mccs[0] not in tuning.mean_mccs[1:]
+    assert grid_search(history, RandomForest, {"min_split": (40,)}, fixed).mccs == [tuning.mccs[2]]
+
+
+def test_a_fit_does_not_depend_on_the_number_of_shuffle_partitions(spark):
+    def predictions(n_partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        train = planted_history(session, planted_rows(n_regions=250)).everything()
+        assert train.n_rows > 20_000
+        return p_up(replace(FOREST, max_fit_rows=None).fit(train), train.rows)
+
+    assert predictions(1) == predictions(7)
+
+
+def test_a_bounded_fit_draws_exactly_that_many_rows_by_their_keys(spark):
+    train = planted_history(spark, planted_rows(n_regions=50)).everything()
+    drawn = by_week(train.sample(100, seed=1).rows)
+    least = train.rows.orderBy(F.xxhash64(F.lit(1), "region_id", "obs_date")).limit(100)
+    assert drawn == by_week(least) != by_week(train.sample(100, seed=2).rows)
+
+
+def test_depth_stops_no_node_of_the_legacy_forest_early(train):
+    trees = LEGACY_FOREST.fit(replace(train, predictors=("noise",))).trees()
+    nodes = reachable(trees)
+    assert LEGACY_FOREST.max_depth == FULL_DEPTH > trees.depth() > 8
+    assert trees.size[nodes[trees.is_split[nodes]]].min() >= 10
 
 
 def test_a_fit_does_not_depend_on_row_order(train, forest):
@@ -100,16 +135,20 @@ def test_training_rows_of_one_class_give_that_class(spark, train, label, n_rows)
     assert set(impurity_shares(model).values()) == {0}
 
 
-def test_an_ensemble_too_large_to_broadcast_is_refused(train):
+def test_an_ensemble_is_refused_by_its_real_size(train, forest, monkeypatch):
+    monkeypatch.setattr(tree_tables, "MAX_NODES", forest.fitted.totalNumNodes)
+    assert replace(forest).tree_model.n_trees == 8
+    monkeypatch.setattr(tree_tables, "MAX_NODES", forest.fitted.totalNumNodes - 1)
     with pytest.raises(ValueError, match="nodes"):
-        RandomForest(max_depth=30).fit(replace(train, n_rows=1_000_000))
+        replace(FOREST, min_split=10).fit(train)
 
 
-def test_the_default_grid_needs_only_two_forests():
+def test_the_default_grid_needs_four_forests():
     candidates = [RandomForest(**settings) for settings in grid_candidates(FOREST_GRID)]
     grown, sources = forests_to_grow(candidates, 24)
-    assert grown == [RandomForest(400, min_split=5, min_leaf=n, max_features=4) for n in (1, 2)]
-    assert [grown[no].min_leaf for no in sources] == [each.min_leaf for each in candidates]
+    assert grown == [RandomForest(n, 5, leaf, 4) for n in (200, 400) for leaf in (1, 2)]
+    for each, no in zip(candidates, sources):
+        assert (grown[no].n_trees, grown[no].min_leaf) == (each.n_trees, each.min_leaf)
 
 
 def reachable(trees):
@@ -152,7 +191,7 @@ def expected_output(trees, node, row, present):
     return np.average(outputs, weights=trees.size[children])
 
 
-@pytest.mark.parametrize("depth", [1, 2, 3, 4, 7])
+@pytest.mark.parametrize("depth", [1, 2, 3, 4, 7, 30])
 def test_attributions_equal_the_sum_over_all_coalitions(depth):
     x, label = made_up_examples()
     trees, n = Trees.of(grow_forest(Binned.of(x, label), 2, Limits(depth, 3), depth)), x.shape[1]
@@ -209,7 +248,7 @@ def test_shuffling_the_planted_signal_costs_the_most_accuracy(train, forest):
 
 
 def test_staged_losses_are_those_of_the_shortened_models(train):
-    (model,) = fit_in_tasks([BoostedTrees(n_rounds=5)], train)
+    model = SampledBooster(n_rounds=5).fit(train)
     losses = dict(staged_log_loss(model, train.rows, prior=0.5).collect())
     calls = model.cut(3).transform(train.rows).toPandas()
     assert sorted(losses) == list(range(6))
