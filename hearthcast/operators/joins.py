@@ -30,13 +30,14 @@ def broadcast_if_small(side: DataFrame, max_rows: int) -> DataFrame:
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose value is in the single column of ``keys``.
 
-    A handful of keys becomes a filter, by which a scan can skip data. More are joined.
+    A handful of keys becomes a filter, by which a scan can skip data. More are broadcast while
+    they are few enough, which spares a shuffle in which each value would fill one task.
     """
     (name,) = keys.columns
     few = [key for (key,) in keys.take(MAX_LISTED_KEYS + 1)]
     if len(few) <= MAX_LISTED_KEYS:
         return rows.where(F.col(name).isin(few))
-    return rows.join(keys, name, "left_semi")
+    return rows.join(broadcast_if_small(keys, keys.count()), name, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

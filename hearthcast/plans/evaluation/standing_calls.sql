@@ -1,5 +1,5 @@
 -- Each model's last valid call per region and date.
-SELECT model_name, region_id, obs_date, p_up
+SELECT model_name, region_id, obs_date, forecast_id, p_up
 FROM forecast_log
 WHERE p_up BETWEEN 0 AND 1
 QUALIFY row_number() OVER (

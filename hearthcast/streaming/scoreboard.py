@@ -43,7 +43,7 @@ class Scoreboard(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, truth: DataFrame) -> None:
         super().__init__(spark, folder)
         self.truth = truth
-        self.calls = self.table("calls", _CALLS, _DATE_FIRST_KEY, CALL_ORDER)
+        self.calls = self.table("calls", _CALLS, _DATE_FIRST_KEY, CALL_ORDER, "obs_date")
         self.board = self.table("board", _BOARD, _BOARD_KEY)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
@@ -60,7 +60,8 @@ class Scoreboard(StreamJob):
         """An ``n`` of 1 for each call of the batch that now stands, and -1 for each it replaces."""
         new = self.calls.read_batch(batch_no)
         order = F.struct(*CALL_ORDER)
-        stored = self.calls.read(before=batch_no, matching=new.select("obs_date").distinct())
+        dates, years = new.select("obs_date").distinct(), self.calls.touched(batch_no)
+        stored = self.calls.read(before=batch_no, matching=dates, years=years)
         old = stored.select(*CALL_KEY, order.alias("old_order"), F.expr("prediction AS old_call"))
         prevails = F.col("old_order").isNull() | (order > F.col("old_order"))
         moves = F.stack(F.lit(2), "prediction", F.lit(1), "old_call", F.lit(-1))

@@ -7,6 +7,7 @@ import pytest
 from hearthcast.plans.ingest.releases import merge_releases, validate_releases
 from hearthcast.plans.ingest.sheets import unpivot_sheets
 from hearthcast.plans.panel.refresh import refresh, refresh_feature_table
+from hearthcast.session import shared_folder
 from hearthcast.settings import ROW_KEY
 from hearthcast.sources import schemas, storage
 from hearthcast.sources.feeds import in_time_slices, reading_store
@@ -32,13 +33,35 @@ def test_the_latest_batch_stands_across_snapshots(spark, table):
     for batch_no, changes in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"c": 3}, {"b": None}]):
         table.upsert(rows_of(spark, **changes), batch_no)
     assert tuples_of(table.read()) == [("a", 2), ("b", None), ("c", 3)]
-    folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    folders_read = {path.split("/")[-3] for path in table.read().inputFiles()}
     assert folders_read == {"snapshot-2", "changes-3"}
-    assert table.superseded_folders() == [f"{table.path}/changes-{no}" for no in range(3)]
+    assert table.superseded_folders() == [f"{table.path}/changes-{no}" for no in range(2)]
     assert tuples_of(table.read(before=2)) == [("a", 2), ("b", 1)]
     assert tuples_of(table.read(matching=rows_of(spark, c=0).select("key"))) == [("c", 3)]
 
 
+def test_only_scattered_years_are_compacted_and_only_own_folders_expire(spark, tmp_path):
+    def open_table():
+        layout = {"day": "date", "value": "int"}
+        return KeyedTable(spark, str(tmp_path), layout, ["day"], dated_by="day", compact_after=2)
+
+    def upsert(table, batch_no, *years):
+        rows = [(date(year, 1, 1), batch_no) for year in years]
+        table.upsert(small_table(spark, rows, ddl(table.layout)), batch_no)
+        table.expire()
+
+    upsert(open_table(), 0, 2019, 2020)
+    upsert(open_table(), 1, 2020)
+    table = open_table()
+    for batch_no in range(2, 6):
+        upsert(table, batch_no, 2020)
+    assert tuples_of(table.read()) == [(date(2019, 1, 1), 0), (date(2020, 1, 1), 5)]
+    assert {path.split("/")[-3] for path in table.read(years=[2019]).inputFiles()} == {"changes-0"}
+    kept = ["changes-0", "changes-1", "changes-4", "changes-5", "snapshot-4"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == kept
+    assert table.superseded_folders() == [f"{tmp_path}/changes-1"]
+
+
 def test_a_batch_applied_again_changes_nothing(spark, table):
     table.upsert(rows_of(spark, a=1), 0)
     table.upsert(rows_of(spark, a=2), 5)
@@ -137,7 +160,8 @@ def test_working_tables_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
