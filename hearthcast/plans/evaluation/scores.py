@@ -20,6 +20,7 @@ from hearthcast.operators.metrics import (
     metrics_by_cut,
     side_by_side_scores,
 )
+from hearthcast.operators.rivalry import accuracy_gaps
 from hearthcast.operators.standing import standing_calls
 from hearthcast.plans.inputs import read_truth
 from hearthcast.settings import CALL_KEY, LABEL
@@ -49,6 +50,11 @@ def comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_by_side_scores(binary_metrics(read_outcomes(spark, data_dir)))
 
 
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two logged models' accuracy gap on the calls they share, with its standard error."""
+    return accuracy_gaps(read_outcomes(spark, data_dir))
+
+
 def calibration_table(spark: SparkSession, data_dir: str, n_bands: int = 10) -> DataFrame:
     """Whether each logged model's probabilities mean what they say, as a soft vote assumes."""
     return calibration(read_outcomes(spark, data_dir), n_bands=n_bands)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.operators.joins import union_all
+from hearthcast.operators.spikes import flag_spikes
 from hearthcast.operators.timejoins import join_same_month
-from hearthcast.settings import NATION
+from hearthcast.settings import NATION, OBSERVATION_KEY
 from hearthcast.sources import storage
 from hearthcast.sources.sheets import Sheet
 from hearthcast.sources.tables import read_sheets
@@ -26,6 +27,29 @@ def unpivot_sheets(spark: SparkSession, data_dir: str, output_dir: str | None =
     return storage.write_table(readings, output_dir, "readings", partition_by=["measure"])
 
 
+def screen_spikes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_neighbours: int = 3,
+    factor: float = 3.0,
+) -> DataFrame:
+    """Quarantine the price, value and rent cells that lie far from their neighbours in time.
+
+    Returns the quarantine. The long table of these measures is stored with those cells null.
+    """
+    sheets = read_sheets(spark, data_dir, ["price", "home_value", "rent"]).values()
+    is_spike = F.col("reason").isNotNull()
+    reading = F.when(~is_spike, F.col("reading")).alias("reading")
+    with storage.cached(flag_spikes(sheet_readings(sheets), n_neighbours, factor)) as judged:
+        tables = {
+            "spike_quarantine": judged.where(is_spike),
+            "screened_readings": judged.select(*OBSERVATION_KEY, reading),
+        }
+        folder = storage.output_folder(spark, output_dir, "screen_spikes")
+        return storage.write_tables(spark, tables, folder)["spike_quarantine"]
+
+
 def national_series(spark: SparkSession, data_dir: str, region_name: str = NATION) -> DataFrame:
     """The four series of the region with exactly this name, each numbered in date order."""
     sheets = read_sheets(spark, data_dir).values()
