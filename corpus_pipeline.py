@@ -8,6 +8,7 @@ starts, so a lost executor never costs more than part of one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthcast.llm.decontamination import Winnowing
 from hearthcast.llm.mixing import BlockMixer
@@ -39,10 +40,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin out the sources, the null one included, until they have their weights.
 
-    A document comes back up to three times under its id, cut down to the blocks that were drawn.
-    Wordless texts go, and repeated rows count as one document.
+    A document comes back up to three times under its id, cut down to the blocks that were drawn,
+    and ``n_chars`` follows the text. Wordless texts go, and repeated rows count as one document.
     """
-    return BlockMixer().mix(docs, cyclic_weights).documents()
+    mixed = BlockMixer().mix(docs, cyclic_weights).documents()
+    if "n_chars" not in docs.columns:
+        return mixed
+    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
