@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from itertools import batched, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from hearthcast.functions.numeric import call_up
 from hearthcast.settings import ROW_KEY
 from hearthcast.sources import storage
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -50,8 +53,11 @@ class Model(ABC):
         return self.transform(rows).withColumn("prediction", call_up(ties_up=self.ties_up))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model, replacing an earlier one. This serves any dataclass of plain values."""
-        storage.write_json(spark, f"{folder}/model.json", asdict(self))
+        """Store the model, replacing an earlier one. Override this if it is more than JSON."""
+        try:
+            storage.write_json(spark, f"{folder}/model.json", vars(self))
+        except TypeError as error:
+            log.warning("%s is not stored: %s", type(self).__name__, error)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Model:

@@ -45,7 +45,7 @@ class RandomForest(Classifier):
     max_features: int | str = "sqrt"
     max_depth: int = FULL_DEPTH
     seed: int = MODEL_SEED
-    max_fit_rows: int | None = 1500
+    max_fit_rows: int | None = 1000
 
     def __post_init__(self) -> None:
         if min(self.n_trees, self.min_split, self.min_leaf, self.max_depth) < 1:

@@ -34,10 +34,12 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     they are few enough, which spares a shuffle in which each value would fill one task.
     """
     (name,) = keys.columns
-    few = [key for (key,) in keys.take(MAX_LISTED_KEYS + 1)]
-    if len(few) <= MAX_LISTED_KEYS:
-        return rows.where(F.col(name).isin(few))
-    return rows.join(broadcast_if_small(keys, keys.count()), name, "left_semi")
+    listed = keys.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(F.col(name).isin(listed[name].to_pylist()))
+    if len(listed) <= MAX_BROADCAST_ROWS:
+        keys = keys.sparkSession.createDataFrame(listed, keys.schema)
+    return rows.join(broadcast_if_small(keys, len(listed)), name, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -60,9 +60,10 @@ def make_folder(spark: SparkSession, folder: str) -> bool:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Store a few settings or names as one small file, replacing an earlier one."""
+    encoded = json.dumps(content).encode()
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as file:
-        file.write(json.dumps(content).encode())
+        file.write(encoded)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
