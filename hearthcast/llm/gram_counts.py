@@ -10,18 +10,16 @@ Tokens and n-grams are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.llm.batches import Words, bounds_of, chunks, scramble
@@ -32,11 +30,11 @@ _START, _END = np.uint64(1), np.uint64(2)
 _EARLY_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _BLOCK = (
-    "block bigint, doc_ids array<bigint>, is_training array<boolean>, lengths array<bigint>, "
-    "vocabulary binary, codes binary"
+    "task int, place int, doc_ids array<bigint>, is_training array<boolean>, "
+    "lengths array<bigint>, vocabulary binary, codes binary"
 )
-_QUESTION = "hash_range bigint, block bigint, grams binary, counts binary"
-_ANSWER = "hash_range bigint, block bigint, totals binary, n_distinct bigint"
+_QUESTION = "hash_range int, block int, grams binary, counts binary"
+_ANSWER = "hash_range int, block int, totals binary, n_distinct bigint"
 
 
 @dataclass(frozen=True)
@@ -96,6 +94,7 @@ class CountedCorpus:
 
     blocks: DataFrame
     answers: DataFrame
+    n_blocks: int
     order: int
     n_documents: int
     n_tokens: int
@@ -105,24 +104,27 @@ class CountedCorpus:
     def of(
         cls, docs: DataFrame, is_training: Column, order: int, block_bytes: int
     ) -> CountedCorpus:
-        """Count the n-grams of up to ``order`` tokens, in blocks of about ``block_bytes`` of text."""
+        """Count the n-grams of up to ``order`` tokens, in blocks of about ``block_bytes``."""
         flag = F.coalesce(is_training, F.lit(False)).alias("is_training")
         flagged = docs.select(F.col("doc_id").cast("bigint"), flag, "text")
-        blocks = stage(flagged.mapInArrow(lambda rows: _blocks(rows, block_bytes), _BLOCK), "blocks")
-        n_all_tokens, n_documents, n_tokens = (
-            blocks.select(F.inline(F.arrays_zip("is_training", "lengths")))
-            .selectExpr("sum(lengths)", "count_if(is_training)", "sum(if(is_training, lengths, 0))")
+        packed = flagged.mapInArrow(lambda batches: _blocks(batches, block_bytes), _BLOCK)
+        stored = stage(packed, "blocks")
+        sums = ("sum(lengths)", "count_if(is_training)", "sum(if(is_training, lengths, 0))")
+        n_tasks, n_places, n_all_tokens, n_documents, n_tokens = (
+            stored.select("task", "place", F.inline(F.arrays_zip("is_training", "lengths")))
+            .selectExpr("max(task) + 1", "max(place) + 1", *sums)
             .fillna(0)
             .first()
         )
+        blocks = stored.withColumn("block", F.col("task") * n_places + F.col("place"))
 
         # A range of hashes takes about as much memory as a block.
-        n_ranges = math.ceil(8 * n_all_tokens / block_bytes)
-        with _shuffle_files_freed_early(docs.sparkSession):
+        n_ranges = 8 * n_all_tokens // block_bytes + 1
+        with shuffle_files_freed_early(docs.sparkSession):
             answers = {n: _look_up(blocks, n, n_ranges) for n in range(order, 0, -1)}
         n_distinct = answers[1].agg(F.sum("n_distinct")).first()[0] or 0
         stacked = union_all(rows.withColumn("order", F.lit(n)) for n, rows in answers.items())
-        return cls(blocks, stacked, order, n_documents, n_tokens, n_distinct)
+        return cls(blocks, stacked, n_tasks * n_places, order, n_documents, n_tokens, n_distinct)
 
     def map_blocks(self, compute: Callable[[CountedBlock], pa.Table], schema: str) -> DataFrame:
         """Bring every block together with its counts, and compute rows from them."""
@@ -138,13 +140,14 @@ class CountedCorpus:
                 counts[order - 1] = np.concatenate(list(map(_unpack, totals)))[gram_nos[order - 1]]
             return compute(CountedBlock(block, gram_nos, counts))
 
-        both = self.blocks.groupBy("block").cogroup(self.answers.groupBy("block"))
-        return both.applyInArrow(with_counts, schema)
+        blocks = _one_task_each(self.blocks, "block", self.n_blocks)
+        answers = _one_task_each(self.answers, "block", self.n_blocks)
+        return blocks.cogroup(answers).applyInArrow(with_counts, schema)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    numbers = count(TaskContext.get().partitionId() << 32)
-    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], block_bytes)):
+    parts = (batch[rows] for batch in batches for rows in chunks(batch["text"], block_bytes))
+    for place, part in enumerate(parts):
         words = Words.of(part["text"])
         vocabulary, codes = words.encoded()
         listed = {
@@ -154,7 +157,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         }
         yield pa.record_batch(
             {
-                "block": [next(numbers)],
+                "task": np.int32([TaskContext.get().partitionId()]),
+                "place": np.int32([place]),
                 **{name: pa.ListArray.from_arrays([0, len(part)], v) for name, v in listed.items()},
                 "vocabulary": [np.append(vocabulary, _END).tobytes()],
                 "codes": [_pack(np.insert(codes, words.bounds[1:], len(vocabulary)))],
@@ -170,7 +174,7 @@ def _look_up(blocks: DataFrame, order: int, n_ranges: int) -> DataFrame:
             block = Block.read(batch, no)
             grams, gram_no = block.grams(order)
             counts = np.bincount(gram_no[block.per_token(block.is_training)], minlength=len(grams))
-            range_no = ((grams >> 32) * np.uint64(n_ranges) >> 32).astype(np.int64)
+            range_no = ((grams >> 32) * np.uint64(n_ranges) >> 32).astype(np.int32)
             firsts = np.flatnonzero(np.diff(range_no, prepend=-1))
             yield pa.record_batch(
                 {
@@ -181,8 +185,13 @@ def _look_up(blocks: DataFrame, order: int, n_ranges: int) -> DataFrame:
                 }
             )
 
-    questions = blocks.mapInArrow(ask, _QUESTION)
-    return stage(questions.groupBy("hash_range").applyInArrow(_answer, _ANSWER), "gram_counts")
+    questions = _one_task_each(blocks.mapInArrow(ask, _QUESTION), "hash_range", n_ranges)
+    return stage(questions.applyInArrow(_answer, _ANSWER), "gram_counts")
+
+
+def _one_task_each(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by a number from 0. Hashing it would leave some tasks with many of the large groups."""
+    return rows.repartitionById(max(n_groups, 1), number).groupBy(number)
 
 
 def _answer(questions: pa.Table) -> pa.Table:
@@ -214,8 +223,8 @@ def _unpack(packed: pa.Scalar) -> np.ndarray:
 
 
 @contextmanager
-def _shuffle_files_freed_early(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a shuffle once its result is stored, so one order is on disk at a time."""
+def shuffle_files_freed_early(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a shuffle once its result is stored, so one pass is on disk at a time."""
     before = spark.conf.get(_EARLY_CLEANUP)
     spark.conf.set(_EARLY_CLEANUP, "true")
     try:

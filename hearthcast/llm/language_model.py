@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.llm.gram_counts import CountedBlock, CountedCorpus
+from hearthcast.llm.gram_counts import CountedBlock, CountedCorpus, shuffle_files_freed_early
 
 MAX_ORDER = 4
 
@@ -126,7 +126,8 @@ def _held_out_counts(corpus: CountedCorpus) -> tuple[np.ndarray, np.ndarray, np.
         return pa.table(list(np.unique(kinds, return_counts=True)), ["kind", "n"])
 
     by_block = corpus.map_blocks(count_kinds, "kind bigint, n bigint")
-    totals = by_block.groupBy("kind").agg(F.sum("n").alias("n")).toArrow().sort_by("kind")
+    with shuffle_files_freed_early(by_block.sparkSession):
+        totals = by_block.groupBy("kind").agg(F.sum("n").alias("n")).toArrow().sort_by("kind")
     bucket, *levels = np.unravel_index(totals["kind"].to_numpy(), shape)
     uniform = np.full(len(bucket), 1 / (corpus.n_distinct + 1))
     estimates = [(level > 0) * 0.5 ** ((level - 1) / _LEVELS_PER_DIGIT) for level in levels]

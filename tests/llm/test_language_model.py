@@ -3,7 +3,6 @@ from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
