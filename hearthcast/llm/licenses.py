@@ -126,18 +126,18 @@ def _detections(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     rules = broadcast_if_small(small_table(docs.sparkSession, described, _RULE), len(signatures))
     keywords = text_array(sorted({word for each in signatures for word in each.keywords}))
 
-    def survey(words: Column) -> Column:
+    def skim(words: Column) -> Column:
         present = F.array_intersect(words, keywords).alias("present")
         return F.array(F.struct(F.size(words).cast("bigint").alias("n_words"), present))
 
-    surveyed = F.inline(bind(words_of(F.lower("text"), NON_ALPHANUMERIC), survey))
+    skimmed = F.inline(bind(words_of(F.lower("text"), NON_ALPHANUMERIC), skim))
     padded = F.concat(F.lit(" "), "text", F.lit(" "))
     spaced = F.regexp_replace(padded, f"[{NON_ALPHANUMERIC}]+", " ")
     plain = F.when(F.size("present") > 0, F.translate(spaced, ascii_uppercase, ascii_lowercase))
     is_gated_in = F.size(F.array_except("keywords", "present")) == 0
     matches = F.when(is_gated_in & F.rlike("plain", "pattern"), _matches())
     return (
-        docs.select(document_key(), "text", surveyed)
+        docs.select(document_key(), "text", skimmed)
         .withColumn("plain", plain)
         .withColumn("keyword", F.explode(F.array_append("present", None)))
         .join(rules, "keyword", "left")
