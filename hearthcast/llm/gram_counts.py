@@ -1,9 +1,8 @@
 """For every token of a corpus, the exact training count of each n-gram that ends in it.
 
 A join with one row per token would move many times the corpus. So documents are packed into
-blocks, and the join runs on arrays. A block sends its distinct n-grams, with their counts, to the
-ranges of hashes that they fall in; each range adds up and answers with the totals in the same
-order. However frequent an n-gram is, it takes one entry per block, so the ranges stay even.
+blocks, and the join runs on arrays: a block lists its distinct n-grams with their counts, and gets
+the totals of all blocks back in the same order.
 
 Tokens and n-grams are told apart by 64-bit hashes.
 """
@@ -17,12 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.llm.batches import Words, bounds_of, chunks, scramble
+from hearthcast.llm.hash_totals import QUESTION, Hop, evenly_grouped, pack, totals_of, unpack
 from hearthcast.operators.joins import union_all
 from hearthcast.sources.storage import stage
 
@@ -33,8 +32,6 @@ _BLOCK = (
     "task int, place int, doc_ids array<bigint>, is_training array<boolean>, "
     "lengths array<bigint>, vocabulary binary, codes binary"
 )
-_QUESTION = "hash_range int, block int, grams binary, counts binary"
-_ANSWER = "hash_range int, block int, totals binary, n_distinct bigint"
 
 
 @dataclass(frozen=True)
@@ -54,7 +51,7 @@ class Block:
             rows["doc_ids"][no].values,
             rows["is_training"][no].values.to_numpy(zero_copy_only=False),
             rows["lengths"][no].values.to_numpy(),
-            vocabulary[_unpack(rows["codes"][no])],
+            vocabulary[unpack(rows["codes"][no])],
         )
 
     def per_token(self, values: np.ndarray) -> np.ndarray:
@@ -102,7 +99,7 @@ class CountedCorpus:
 
     @classmethod
     def of(
-        cls, docs: DataFrame, is_training: Column, order: int, block_bytes: int
+        cls, docs: DataFrame, is_training: Column, order: int, block_bytes: int, max_fan_out: int
     ) -> CountedCorpus:
         """Count the n-grams of up to ``order`` tokens, in blocks of about ``block_bytes``."""
         flag = F.coalesce(is_training, F.lit(False)).alias("is_training")
@@ -118,10 +115,10 @@ class CountedCorpus:
         )
         blocks = stored.withColumn("block", F.col("task") * n_places + F.col("place"))
 
-        # A range of hashes takes about as much memory as a block.
-        n_ranges = 8 * n_all_tokens // block_bytes + 1
+        # A hub takes about as much memory as a block.
+        hop = Hop.first(8 * n_all_tokens // block_bytes + 1, max_fan_out)
         with shuffle_files_freed_early(docs.sparkSession):
-            answers = {n: _look_up(blocks, n, n_ranges) for n in range(order, 0, -1)}
+            answers = {n: hop.answers(_questions(blocks, n, hop)) for n in range(order, 0, -1)}
         n_distinct = answers[1].agg(F.sum("n_distinct")).first()[0] or 0
         stacked = union_all(rows.withColumn("order", F.lit(n)) for n, rows in answers.items())
         return cls(blocks, stacked, n_tasks * n_places, order, n_documents, n_tokens, n_distinct)
@@ -132,16 +129,15 @@ class CountedCorpus:
 
         def with_counts(blocks: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block.read(blocks, 0)
-            answers = answers.sort_by("hash_range")
             gram_nos = np.stack([block.grams(order)[1] for order in orders])
             counts = np.empty_like(gram_nos)
             for order in orders:
-                totals = answers.filter(pc.field("order") == order)["totals"]
-                counts[order - 1] = np.concatenate(list(map(_unpack, totals)))[gram_nos[order - 1]]
+                totals = totals_of(answers.filter(pc.field("order") == order))
+                counts[order - 1] = totals[gram_nos[order - 1]]
             return compute(CountedBlock(block, gram_nos, counts))
 
-        blocks = _one_task_each(self.blocks, "block", self.n_blocks)
-        answers = _one_task_each(self.answers, "block", self.n_blocks)
+        blocks = evenly_grouped(self.blocks, "block", self.n_blocks)
+        answers = evenly_grouped(self.answers, "asker", self.n_blocks)
         return blocks.cogroup(answers).applyInArrow(with_counts, schema)
 
 
@@ -161,65 +157,22 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
                 "place": np.int32([place]),
                 **{name: pa.ListArray.from_arrays([0, len(part)], v) for name, v in listed.items()},
                 "vocabulary": [np.append(vocabulary, _END).tobytes()],
-                "codes": [_pack(np.insert(codes, words.bounds[1:], len(vocabulary)))],
+                "codes": [pack(np.insert(codes, words.bounds[1:], len(vocabulary)))],
             }
         )
 
 
-def _look_up(blocks: DataFrame, order: int, n_ranges: int) -> DataFrame:
-    """The training counts of every block's distinct n-grams, in one row per range of hashes."""
+def _questions(blocks: DataFrame, order: int, hop: Hop) -> DataFrame:
+    """Every block's distinct n-grams with their training counts, addressed to the hubs."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, no in ((batch, no) for batch in batches for no in range(len(batch))):
             block = Block.read(batch, no)
             grams, gram_no = block.grams(order)
             counts = np.bincount(gram_no[block.per_token(block.is_training)], minlength=len(grams))
-            range_no = ((grams >> 32) * np.uint64(n_ranges) >> 32).astype(np.int32)
-            firsts = np.flatnonzero(np.diff(range_no, prepend=-1))
-            yield pa.record_batch(
-                {
-                    "hash_range": range_no[firsts],
-                    "block": pa.repeat(batch["block"][no], len(firsts)),
-                    "grams": [some.tobytes() for some in np.split(grams, firsts[1:])],
-                    "counts": [_pack(some) for some in np.split(counts, firsts[1:])],
-                }
-            )
-
-    questions = _one_task_each(blocks.mapInArrow(ask, _QUESTION), "hash_range", n_ranges)
-    return stage(questions.applyInArrow(_answer, _ANSWER), "gram_counts")
-
-
-def _one_task_each(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
-    """Group by a number from 0. Hashing it would leave some tasks with many of the large groups."""
-    return rows.repartitionById(max(n_groups, 1), number).groupBy(number)
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Every block's totals. The first row also has the number of distinct training n-grams."""
-    asked = [np.frombuffer(grams.as_buffer(), np.uint64) for grams in questions["grams"]]
-    gram_no = np.unique(np.concatenate(asked), return_inverse=True)[1]
-    counts = np.concatenate(list(map(_unpack, questions["counts"])))
-    totals = np.bincount(gram_no, counts).astype(np.int64)
-    by_block = np.split(totals[gram_no], np.cumsum(list(map(len, asked)))[:-1])
-    return pa.table(
-        {
-            "hash_range": questions["hash_range"],
-            "block": questions["block"],
-            "totals": list(map(_pack, by_block)),
-            "n_distinct": [np.count_nonzero(totals)] + [0] * (len(asked) - 1),
-        }
-    )
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Natural numbers in their narrowest type, after a byte that gives its width, compressed."""
-    narrow = numbers.astype(np.min_scalar_type(numbers.max()))
-    return zstandard.compress(bytes([narrow.itemsize]) + narrow.tobytes(), level=1)
-
+            yield hop.questions(batch["block"][no].as_py(), batch["lot"][no].as_py(), grams, counts)
 
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    data = zstandard.decompress(packed.as_py())
-    return np.frombuffer(data, f"u{data[0]}", offset=1)
+    return blocks.withColumn("lot", F.xxhash64("block")).mapInArrow(ask, QUESTION)
 
 
 @contextmanager

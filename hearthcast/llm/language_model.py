@@ -73,7 +73,10 @@ class InterpolatedModel:
 
 @dataclass(frozen=True)
 class DeletedInterpolation:
-    """Fits a model of up to ``order`` tokens. ``block_bytes`` bounds a task's memory, and no more.
+    """Fits a model of up to ``order`` tokens.
+
+    ``block_bytes`` bounds a task's memory, and ``max_fan_out`` the rows that a block adds to a
+    shuffle. Neither changes a count.
 
     Tokens are the words, with A-Z lowered, and one end token per text. So a null or empty text is
     one token, and a long one is counted and scored whole. Repeated rows are counted and scored as
@@ -83,16 +86,19 @@ class DeletedInterpolation:
 
     order: int = 3
     block_bytes: int = 8 << 20
+    max_fan_out: int = 8192
     max_em_steps: int = 200
     tolerance: float = 1e-4
 
     def __post_init__(self) -> None:
         if not 1 <= self.order <= MAX_ORDER:
             raise ValueError(f"the order must be from 1 to {MAX_ORDER}, not {self.order}")
+        if min(self.block_bytes, self.max_fan_out) < 2:
+            raise ValueError(f"block size and fan-out must be at least 2: {self}")
 
     def fit(self, docs: DataFrame, is_training: Column) -> InterpolatedModel:
         """Learn from all rows for which ``is_training`` is true, not false or null."""
-        corpus = CountedCorpus.of(docs, is_training, self.order, self.block_bytes)
+        corpus = CountedCorpus.of(docs, is_training, self.order, self.block_bytes, self.max_fan_out)
         return InterpolatedModel(corpus, self._weights(*_held_out_counts(corpus)))
 
     def _weights(self, bucket: np.ndarray, estimates: np.ndarray, n: np.ndarray) -> np.ndarray:

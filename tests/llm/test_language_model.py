@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -35,10 +36,12 @@ def estimates(trigram, grams, contexts, n_words):
     return bucket, [1 / n_words, *(grams[g] / max(contexts[g[:-1]], 1) for g in suffixes)]
 
 
-def test_scores_equal_counting_in_one_place(spark):
+@pytest.mark.parametrize("max_fan_out", [8192, 9])
+def test_scores_equal_counting_in_one_place(spark, max_fan_out):
     rows = [(no, chained_text(no), "web") for no in range(100)] + ODD_ROWS
     docs = documents(spark, rows).repartition(3)
-    model = DeletedInterpolation(block_bytes=8000).fit(docs, F.col("doc_id") % 5 != 1)
+    method = DeletedInterpolation(block_bytes=8000, max_fan_out=max_fan_out)
+    model = method.fit(docs, F.col("doc_id") % 5 != 1)
     grams, contexts = counts_of(text for no, text, _ in rows if no is not None and no % 5 != 1)
     n_words = sum(len(gram) == 1 for gram in grams) + 1
     scores = model.scores().collect()
