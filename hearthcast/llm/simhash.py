@@ -6,7 +6,8 @@ written as a zero, which makes all variants that hide a zero equal to the segmen
 the variants to the plain segments finds every such pair, and the bit distance then verifies it.
 
 Copies are reduced to one fingerprint before the search. A signature that many fingerprints share
-is verified in tiles of bounded size, each of which gives a spanning forest instead of its pairs.
+is verified in tiles of bounded size. A tile compares only fingerprints that also agree on further
+bits, and gives a spanning forest instead of its pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from hearthcast.sources.storage import stage
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
+# So many fingerprints of a tile are held against their candidates at once.
+_STRIP = 64
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -48,7 +52,7 @@ class SimHash:
     max_distance: int = 4
     seed: int = 42
     crowd: int = 32
-    tile_side: int = 1024
+    tile_side: int = 16_384
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.tile_side) < 1 or not 0 <= self.max_distance < 64:
@@ -157,20 +161,38 @@ class SimHash:
         for batch in batches:
             for tile in zip(batch["a"], batch["b"]):
                 left, right = (side.values.to_numpy() for side in tile)
-                distance = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
-                near_left, near_right = np.nonzero(distance <= self.max_distance)
                 nodes, number = np.unique(np.concatenate([left, right]), return_inverse=True)
-                roots = nodes[_roots(len(nodes), number[near_left], number[len(left) + near_right])]
+                root = np.arange(len(nodes))
+                for a, b in self._near_pairs(nodes.view(np.uint64), *np.split(number, [len(left)])):
+                    root = _united(root, a, b)
+                roots = nodes[root]
                 yield pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
+    def _near_pairs(
+        self, nodes: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The near pairs between two lists of positions in ``nodes``, a strip at a time.
 
-def _roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least node that each node of one tile is connected to."""
-    root = np.arange(n_nodes)
-    while len(a):
+        With the bits dealt into ``max_distance + 1`` hands, a near pair agrees on a whole hand. So
+        both sides are sorted by each hand in turn, and a strip meets only the band of its values.
+        """
+        n_hands = self.max_distance + 1
+        for first_bit in range(n_hands):
+            hand = nodes & np.uint64(sum(1 << bit for bit in range(first_bit, 64, n_hands)))
+            left, right = (side[hand[side].argsort()] for side in (left, right))
+            place_of = hand[right].searchsorted
+            for strip in np.split(left, range(_STRIP, len(left), _STRIP)):
+                band = right[place_of(hand[strip[0]]) : place_of(hand[strip[-1]], "right")]
+                distance = np.bitwise_count(nodes[strip, None] ^ nodes[band])
+                in_strip, in_band = np.nonzero(distance <= self.max_distance)
+                yield strip[in_strip], band[in_band]
+
+
+def _united(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least node that each node of one tile is connected to, once more links are added."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root[root] != root).any():
             root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
     return root

@@ -70,6 +70,16 @@ def test_links_connect_whatever_is_near_by_joins_and_by_tiles(spark, distance, c
     assert classes(links.collect()) == classes(near_pairs(fingerprints, distance))
 
 
+def test_a_large_tile_finds_the_few_near_pairs_among_chance_meetings(spark):
+    rng = random.Random(0)
+    strangers = [rng.getrandbits(42) << 21 | 0x15555 for _ in range(1500)]
+    # Two flips in each of the other segments leave only the crowded one to meet in.
+    flips = (rng.sample(range(21, 42), 2) + rng.sample(range(42, 63), 2) for _ in range(300))
+    twins = [each ^ sum(1 << bit for bit in bits) for each, bits in zip(strangers, flips)]
+    table = small_table(spark, zip(strangers + twins), "fingerprint bigint")
+    assert classes(SimHash().links(table).collect()) == classes(near_pairs(strangers + twins, 4))
+
+
 def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
     fingerprints = [(1 << a) + (1 << b) for a, b in combinations(range(63), 2)]
     links = SimHash().links(small_table(spark, zip(fingerprints), "fingerprint bigint")).collect()
