@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import math
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -36,23 +37,29 @@ def record_bytes(headers: Mapping[str, str], block: bytes, compress: bool) -> by
     return struct.pack(_MEMBER_START, _MAGIC, b"\0\0\0\0\0\xff", _SIZE_FIELD, *sizes) + body
 
 
-def read_records(file: BinaryIO) -> Iterator[tuple[Headers, Callable[[], bytes]]]:
+def read_records(
+    file: BinaryIO, start: int, end: int
+) -> Iterator[tuple[Headers, Callable[[], bytes]]]:
     """Each record's headers, by lower-case name, and a function that reads its content.
 
-    Content that is not asked for before the next record is skipped. In a plain file and in gzip
-    members that state their size, it is not read at all.
+    The offsets ``start`` and ``end`` must lie between records. Content that is not asked for before
+    the next record is skipped. In a plain file and in gzip members that state their size, it is not
+    read at all.
     """
     size = file.seek(0, io.SEEK_END)
-    start = 0
-    while start < size:
+    while start < end:
         file.seek(start)
         head = file.read(_HEAD_BYTES)
         padded = head.ljust(_START_BYTES)
         magic, _, field, stored_size, _ = struct.unpack_from(_MEMBER_START, padded)
         if (magic, field) != (_MAGIC, _SIZE_FIELD) or not 0 < stored_size <= size - start:
             file.seek(start)
-            is_gzip = head.startswith(_MAGIC[:2])
-            yield from _consecutive_records(gzip.GzipFile(fileobj=file) if is_gzip else file)
+            if not head.startswith(_MAGIC[:2]):
+                yield from _consecutive_records(file, end)
+            elif end == size:
+                yield from _consecutive_records(gzip.GzipFile(fileobj=file))
+            else:
+                raise SourceError("gzip members that do not state their size cannot be split")
             return
         yield _member_record(file, start, stored_size, head)
         start += stored_size
@@ -78,14 +85,16 @@ def _member_record(
     return next(_consecutive_records(io.BytesIO(opening)))[0], lambda: whole()[1]()
 
 
-def _consecutive_records(stream: BinaryIO) -> Iterator[tuple[Headers, Callable[[], bytes]]]:
+def _consecutive_records(
+    stream: BinaryIO, stop: float = math.inf
+) -> Iterator[tuple[Headers, Callable[[], bytes]]]:
     def content() -> bytes:
         block = stream.read(length)
         if len(block) < length:
             raise SourceError("the last record is cut short")
         return block
 
-    while line := stream.readline(_MAX_LINE_BYTES):
+    while stream.tell() < stop and (line := stream.readline(_MAX_LINE_BYTES)):
         if line.isspace():
             continue
         headers = _read_headers(stream) if line.startswith(b"WARC/") else {}

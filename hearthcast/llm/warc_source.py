@@ -1,8 +1,8 @@
 """A Python data source that reads and writes WARC files, plain or gzipped.
 
-The reader packs whole files into partitions by size. Predicates on the header columns are pushed
-down, and tested before a record's content is touched. With a schema that has neither ``payload``
-nor ``http_headers``, no content is decoded at all.
+The reader packs small files into partitions and splits large indexed ones. Predicates on the header
+columns are pushed down, and tested before a record's content is touched. With a schema that has
+neither ``payload`` nor ``http_headers``, no content is decoded at all.
 
 Paths are opened with Arrow's file systems, so they may be local, on HDFS, S3 or GCS.
 """
@@ -14,10 +14,9 @@ import operator
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from pathlib import Path
 from typing import Any
-from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hearthcast.llm.warc_files import INDEX_SUFFIX, Split, as_uri, plan_partitions
 from hearthcast.llm.warc_records import read_records, record_bytes, split_http
 from hearthcast.sources.schemas import SourceError, ddl
 
@@ -39,9 +39,9 @@ HEADER_COLUMNS = {
     "refers_to": "WARC-Refers-To",
     "content_type": "Content-Type",
 }
-_TESTABLE = dict.fromkeys([*HEADER_COLUMNS, "path"], "string") | {"content_length": "bigint"}
+_PLAIN = dict.fromkeys([*HEADER_COLUMNS, "path"], "string") | {"content_length": "bigint"}
 _CONTENT = {"http_headers": "map<string,string>", "payload": "binary"}
-RECORDS = _TESTABLE | {"headers": "map<string,string>"} | _CONTENT
+RECORDS = _PLAIN | {"headers": "map<string,string>"} | _CONTENT
 
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
@@ -56,10 +56,15 @@ _COMPARISONS = {
 }
 _BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 4096
+_MOVES_AT_ONCE = 32
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(RECORDS), **options: object
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(RECORDS),
+    fields: Sequence[str] = (),
+    **options: object,
 ) -> DataFrame:
     """One row per record of a WARC file, or of all ``.warc`` and ``.warc.gz`` files in a folder.
 
@@ -67,14 +72,20 @@ def read_warc(
     body of an HTTP message, or else the whole content. Empty files and folders give no rows, and a
     damaged file raises ``SourceError``. ``maxPartitionBytes`` sets the size of a partition.
 
+    ``fields`` names further headers to read as text columns, on which predicates are pushed down
+    too: ``WARC-IP-Address`` becomes ``warc_ip_address``.
+
     Spark keeps one pushed-down read per loaded table. So load a table for each side, if one query
     joins or unites differently filtered records.
     """
     register(spark)
-    schema = ddl({name: RECORDS[name] for name in [*columns, "path"]})
+    more = {field.lower().replace("-", "_"): "string" for field in fields}
+    if taken := sorted(more.keys() & RECORDS.keys()):
+        raise ValueError(f"these fields would hide columns of the same name: {taken}")
+    schema = ddl({name: RECORDS[name] for name in [*columns, "path"]} | more)
     records = spark.read.format(WarcSource.name()).schema(schema).options(**options).load(path)
     # This makes Spark push down anew for every query, and not reuse the filters of the last one.
-    return records.where(F.col("path").isNotNull()).select(*columns)
+    return records.where(F.col("path").isNotNull()).select(*columns, *more)
 
 
 def write_warc(records: DataFrame, folder: str, **options: object) -> None:
@@ -82,6 +93,7 @@ def write_warc(records: DataFrame, folder: str, **options: object) -> None:
 
     Null headers are left out, and a null block is empty. The files appear only if all tasks
     succeed. ``compression`` is ``gzip`` or ``none``, and a file is closed at ``maxFileBytes``.
+    Its index lets readers split it about every ``indexStepBytes``; a smaller file gets none.
     """
     register(records.sparkSession)
     writer = records.select("headers", "block").write.format(WarcSource.name())
@@ -118,7 +130,9 @@ class WarcReader(ds.DataSourceReader):
 
     def __init__(self, schema: StructType, options: Mapping[str, str]) -> None:
         self.schema = to_arrow_schema(schema)
-        self.path = _absolute(options["path"])
+        self.path = as_uri(options["path"])
+        more = {name: name.replace("_", "-") for name in schema.names if name not in RECORDS}
+        self.fields = {name: field.lower() for name, field in (HEADER_COLUMNS | more).items()}
         self.partition_bytes = int(options.get("maxPartitionBytes", 32 << 20))
         self.filters: list[ds.Filter] = []
 
@@ -127,19 +141,12 @@ class WarcReader(ds.DataSourceReader):
         return [each for each in filters if not _is_testable(each)]
 
     def partitions(self) -> list[ds.InputPartition]:
-        groups: list[list[str]] = [[]]
-        filled = 0
-        for file in sorted(_archives(self.path), key=lambda file: (-file.size, file.path)):
-            if filled and filled + file.size > self.partition_bytes:
-                groups.append([])
-                filled = 0
-            groups[-1].append(file.path)
-            filled += file.size
-        return [ds.InputPartition(paths) for paths in groups]
+        groups = plan_partitions(self.path, self.partition_bytes)
+        return [ds.InputPartition(splits) for splits in groups]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
-        for row in (row for path in partition.value for row in self._rows(path)):
+        for row in (row for split in partition.value for row in self._rows(split)):
             rows.append(row)
             n_bytes += len(row.get("payload", b""))
             if n_bytes >= _BATCH_BYTES or len(rows) == _BATCH_ROWS:
@@ -148,13 +155,13 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _rows(self, path: str) -> Iterator[dict[str, Any]]:
+    def _rows(self, split: Split) -> Iterator[dict[str, Any]]:
         wants_content = not _CONTENT.keys().isdisjoint(self.schema.names)
-        file_system = fs.FileSystem.from_uri(self.path)[0]
+        file_system, path = fs.FileSystem.from_uri(self.path)[0], split.path
         with io.BufferedReader(file_system.open_input_file(path), 1 << 20) as file:
             try:
-                for headers, content in read_records(file):
-                    row = {name: headers.get(f.lower()) for name, f in HEADER_COLUMNS.items()}
+                for headers, content in read_records(file, *split.record_range(file_system)):
+                    row = {name: headers.get(field) for name, field in self.fields.items()}
                     row |= {"path": path, "content_length": int(headers["content-length"])}
                     if not all(_holds(each, row) for each in self.filters):
                         continue
@@ -178,8 +185,9 @@ class WarcWriter(ds.DataSourceArrowWriter):
     """Writes hidden files, and shows those of the successful tasks when the job commits."""
 
     def __init__(self, options: Mapping[str, str]) -> None:
-        self.folder = _absolute(options["path"])
+        self.folder = as_uri(options["path"])
         self.file_bytes = int(options.get("maxFileBytes", 256 << 20))
+        self.step_bytes = int(options.get("indexStepBytes", 1 << 20))
         self.compress = {"gzip": True, "none": False}[options.get("compression", "gzip")]
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
@@ -189,17 +197,26 @@ class WarcWriter(ds.DataSourceArrowWriter):
         names = []
         for first in records:
             names.append(f"part-{uuid.uuid4().hex}.warc{'.gz' * self.compress}")
+            offsets = [0]
             with file_system.open_output_stream(f"{folder}/_{names[-1]}", None, 1 << 20) as file:
                 n_bytes = file.write(first)
                 while n_bytes < self.file_bytes and (record := next(records, None)):
+                    if n_bytes - offsets[-1] >= self.step_bytes:
+                        offsets.append(n_bytes)
                     n_bytes += file.write(record)
+            if offsets[1:]:
+                names.append(names[-1] + INDEX_SUFFIX)
+                with file_system.open_output_stream(f"{folder}/_{names[-1]}") as index:
+                    index.write("".join(f"{offset}\n" for offset in offsets[1:]).encode())
         return WrittenFiles(names)
 
     def commit(self, messages: list[WrittenFiles]) -> None:
         file_system, folder = fs.FileSystem.from_uri(self.folder)
         file_system.create_dir(folder)
-        for name in (name for message in messages for name in message.names):
-            file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
+        names = [name for message in messages for name in message.names]
+        hidden, shown = ([f"{folder}/{mark}{name}" for name in names] for mark in ("_", ""))
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(file_system.move, hidden, shown))
 
     def abort(self, messages: list[WrittenFiles | None]) -> None:
         file_system, folder = fs.FileSystem.from_uri(self.folder)
@@ -212,31 +229,11 @@ class WarcWriter(ds.DataSourceArrowWriter):
             yield record_bytes(headers, block or b"", self.compress)
 
 
-def _absolute(path: str) -> str:
-    return path if urlparse(path).scheme else Path(path).absolute().as_uri()
-
-
-def _archives(uri: str) -> list[fs.FileInfo]:
-    file_system, path = fs.FileSystem.from_uri(uri)
-    found = file_system.get_file_info(path)
-    if found.type == fs.FileType.NotFound:
-        raise SourceError(f"missing archive: {uri}")
-    if found.is_file:
-        return [found]
-    return [
-        file
-        for file in file_system.get_file_info(fs.FileSelector(path, recursive=True))
-        if file.is_file
-        and file.base_name.endswith((".warc", ".warc.gz"))
-        and not file.base_name.startswith(("_", "."))
-    ]
-
-
 def _is_testable(condition: ds.Filter) -> bool:
     if isinstance(condition, ds.Not):
         return _is_testable(condition.child)
     is_known = type(condition) in (*_COMPARISONS, ds.IsNull, ds.IsNotNull)
-    return is_known and condition.attribute[0] in _TESTABLE
+    return is_known and condition.attribute[0] not in ("headers", *_CONTENT)
 
 
 def _holds(condition: ds.Filter, row: Mapping[str, Any]) -> bool | None:

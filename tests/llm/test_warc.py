@@ -80,6 +80,27 @@ def test_pushed_predicates_keep_the_rows_that_spark_would(spark, tmp_path):
     assert sorted(Counter(tasks).values()) == [9, 9, 9]
 
 
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_a_large_file_is_split_between_records_and_never_inside_one(spark, tmp_path, compression):
+    rows = [(no, None, NESTED * 9 + prose(no, 9000 if no == 7 else 30)) for no in range(60)]
+    options = {"compression": compression, "indexStepBytes": 2000}
+    archive_pages(pages(spark, rows).coalesce(1), str(tmp_path), **options)
+    loaded = read_warc(spark, str(tmp_path), ["path", "payload"], maxPartitionBytes=9000)
+    paths, payloads, tasks = zip(*loaded.select("*", F.spark_partition_id()).collect())
+    assert sorted(payloads) == sorted(html.encode() for _, _, html in rows)
+    assert len(set(paths)) == 1 and len(set(tasks)) > 3
+
+
+def test_predicates_on_any_header_are_tested_before_the_payload(spark, tmp_path):
+    damaged = record_bytes({"WARC-IP-Address": "192.0.2.1"}, prose(1, 20_000).encode(), True)
+    wanted = record_bytes({"WARC-IP-Address": "192.0.2.2"}, b"fine", True)
+    (tmp_path / "a.warc.gz").write_bytes(damaged[:-100] + bytes(100) + wanted)
+    loaded = read_warc(spark, str(tmp_path), ["payload"], fields=["WARC-IP-Address"])
+    assert loaded.where("warc_ip_address LIKE '%.2'").collect() == [(b"fine", "192.0.2.2")]
+    with pytest.raises(ValueError, match="date"):
+        read_warc(spark, str(tmp_path), fields=["Date"])
+
+
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     damaged = bytearray(record("request", None, prose(1, 20_000).encode(), compress=True))
     damaged[-100:] = bytes(100)
