@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.llm.batches import AT_NON_ALPHANUMERIC, Words, chunks, gram_hashes, scramble, unroll
-from hearthcast.llm.keys import document_key
+from hearthcast.llm.keys import document_key, join_counted
 from hearthcast.llm.text import bind, words_of
 from hearthcast.operators.joins import broadcast_if_small
 from hearthcast.sources.storage import stage
@@ -62,9 +62,9 @@ class Winnowing:
         n_marks, windows = items.agg(F.count("*"), F.collect_set("window")).first()
         marked = stage(self._marked(docs, sorted(windows), _sieve(items, n_marks)), "marked")
 
+        marks = marked.select("key", F.inline("marks"))
         hits = (
-            marked.select("key", F.inline("marks"))
-            .join(broadcast_if_small(items, n_marks), ["fingerprint", "window", "gram"])
+            join_counted(marks, items, n_marks, "fingerprint", "window", "gram", spread_by="key")
             .withColumns(self._extension())
             .where(F.col("end") - F.col("start") >= F.col("window"))
         )

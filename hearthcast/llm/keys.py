@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthcast.operators.joins import broadcast_if_small, shuffled
+from hearthcast.concurrency import shuffle_width
+from hearthcast.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, shuffled
 
-SALTS = 128
+MIN_SALTS = 128
 RANGE_BITS = 11
 
 
@@ -53,15 +54,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     )
 
 
-def join_salted(rows: DataFrame, table: DataFrame, on: str, spread_by: str) -> DataFrame:
-    """Inner join with a table of one row per ``on``, however many of the rows share a value.
+def join_salted(rows: DataFrame, table: DataFrame, *on: str, spread_by: str) -> DataFrame:
+    """Inner join with a table of few rows per ``on``, however many of the rows share a value.
 
     The table's rows are copied only for the salts that occur, so rare values cost nothing extra.
-    Adaptive execution splits the salted groups further where they are still large.
+    There is a salt for every shuffle task, so a hot value spreads wider as the cluster grows.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(on, "salt").distinct().join(shuffled(table), on)
-    return salted.join(shuffled(copies), [on, "salt"]).drop("salt")
+    n_salts = max(MIN_SALTS, shuffle_width(rows.sparkSession))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    copies = salted.select(*on, "salt").distinct().join(shuffled(table), list(on))
+    return salted.join(shuffled(copies), [*on, "salt"]).drop("salt")
+
+
+def join_counted(
+    rows: DataFrame, table: DataFrame, n_table_rows: int, *on: str, spread_by: str
+) -> DataFrame:
+    """Like :func:`join_salted`, but a table that is known to be small is broadcast instead."""
+    if n_table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(on))
+    return join_salted(rows, table, *on, spread_by=spread_by)
 
 
 def with_offset(

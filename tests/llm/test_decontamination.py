@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from hearthcast.llm import decontamination
+from hearthcast.llm import decontamination, keys
 from hearthcast.llm.decontamination import Winnowing
 from hearthcast.sources.schemas import small_table
 from tests.llm.corpus import ODD_ROWS, by_id, documents, plain_words, prose
@@ -60,6 +60,14 @@ def test_nine_shared_words_stay_and_ten_go(spark):
     assert tuples_of(clean) == tuples_of(docs.where("doc_id IS DISTINCT FROM 10"))
 
 
+def test_a_passage_of_a_large_benchmark_that_most_documents_quote_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 0)
+    docs = documents(spark, [(no, f"{prose(no)} {prose(999, 12 * (no > 9))}") for no in range(300)])
+    found = Winnowing().overlaps(docs, benchmark(spark, [(1, prose(999))]))
+    assert [row.n_hit for row in found.orderBy("doc_id").collect()] == [0] * 10 + [12] * 290
+    assert "salt" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables_match_nothing(spark):
     docs, items = documents(spark, [(1, "some words")]), benchmark(spark, [(1, "some words")])
     assert by_id(Winnowing().overlaps(docs, items.limit(0)))[1][1:5] == (2, 0, [], [])
