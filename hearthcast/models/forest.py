@@ -24,6 +24,10 @@ FOREST_GRID = {
 # The deepest that MLlib can grow a tree.
 FULL_DEPTH = 30
 
+# MLlib sends all its trees to every task at each level, unless rows remember their nodes. That
+# costs a number per row and tree, which pays for deep trees. The forest is the same either way.
+_REMEMBER_NODES_FROM_DEPTH = 10
+
 _FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2}
 
 
@@ -65,6 +69,7 @@ class RandomForest(Classifier):
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy=str(self.n_tried(len(train.predictors))),
+            cacheNodeIds=self.max_depth >= _REMEMBER_NODES_FROM_DEPTH,
             seed=self.seed,
         )
         fitted = fit_estimator(estimator, train.sample(self.max_fit_rows, self.seed))

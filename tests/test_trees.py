@@ -122,6 +122,13 @@ def test_depth_stops_no_node_of_the_legacy_forest_early(train):
     assert trees.size[nodes[trees.is_split[nodes]]].min() >= 10
 
 
+def test_remembering_the_nodes_of_rows_does_not_change_a_forest(train, monkeypatch):
+    forest = RandomForest(n_trees=5)
+    remembered = forest.fit(train).fitted.toDebugString
+    monkeypatch.setattr("hearthcast.models.forest._REMEMBER_NODES_FROM_DEPTH", forest.max_depth + 1)
+    assert forest.fit(train).fitted.toDebugString.splitlines()[1:] == remembered.splitlines()[1:]
+
+
 def test_a_fit_does_not_depend_on_row_order(train, forest):
     mixed = replace(train, rows=train.rows.repartition(5, F.rand(1)))
     assert p_up(FOREST.fit(mixed), train.rows) == p_up(forest, train.rows)
