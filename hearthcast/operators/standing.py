@@ -11,26 +11,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthcast.functions.columns import quoted
 from hearthcast.functions.numeric import finite
 from hearthcast.settings import CALL_KEY, OBSERVATION_KEY
 
 RELEASE_ORDER = ("published_at", "release_id")
 CALL_ORDER = ("issued_at", "forecast_id")
 
+_BELOW_ANY_LONG = -(2**63) - 1
 
-def newest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
-) -> DataFrame:
-    """Each key's greatest row by ``order``, nulls lowest. ``totals`` are further aggregates."""
+# Over 30,000 years, so beyond every valid time, and still within a decimal once folded.
+_MAX_MICROS = 10**18
+
+
+def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by ``order``, nulls lowest."""
     payload = [name for name in rows.columns if name not in keys]
-    return (
-        rows.groupBy(*keys)
-        .agg(
-            F.max_by(F.struct(*payload), F.struct(*order)).alias("newest"),
-            *(total.alias(name) for name, total in totals.items()),
-        )
-        .select(*keys, "newest.*", *totals)
-    )
+    newest = F.max_by(F.struct(*payload), F.struct(*order)).alias("newest")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+
+
+def last_stated(
+    rows: DataFrame, keys: Sequence[str], order: tuple[str, str], **totals: Column
+) -> DataFrame:
+    """:func:`newest_per_key` by a clock time and then an id. ``totals`` are further aggregates.
+
+    The two are folded into one decimal. With columns of fixed width Spark can then aggregate by
+    hashing instead of sorting, and leave out those that are not used later.
+    """
+    time, serial = map(quoted, order)
+    micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})"
+    high = f"least(greatest({micros}, -{_MAX_MICROS}), {_MAX_MICROS})"
+    low = f"coalesce({serial}, {_BELOW_ANY_LONG}BD)"
+    ranked = rows.withColumn("stated", F.expr(f"{high} * {2**65}BD + {low}"))
+    newest = {name: F.max_by(name, "stated") for name in rows.columns if name not in keys}
+    return ranked.groupBy(*keys).agg(*(each.alias(n) for n, each in (newest | totals).items()))
 
 
 def dated_releases(releases: DataFrame) -> DataFrame:
@@ -42,7 +57,7 @@ def dated_releases(releases: DataFrame) -> DataFrame:
 
 def standing_releases(releases: DataFrame) -> DataFrame:
     """The last published release of each region, measure and date, even a withdrawal."""
-    return newest_per_key(dated_releases(releases), OBSERVATION_KEY, RELEASE_ORDER)
+    return last_stated(dated_releases(releases), OBSERVATION_KEY, RELEASE_ORDER)
 
 
 def standing_readings(releases: DataFrame) -> DataFrame:
@@ -53,4 +68,4 @@ def standing_readings(releases: DataFrame) -> DataFrame:
 def standing_calls(forecast_log: DataFrame) -> DataFrame:
     """Each model's last issued call per region and date, among those that state a probability."""
     valid = forecast_log.where(F.col("p_up").between(0, 1))
-    return newest_per_key(valid.select(*CALL_KEY, "p_up", *CALL_ORDER), CALL_KEY, CALL_ORDER)
+    return last_stated(valid.select(*CALL_KEY, "p_up", *CALL_ORDER), CALL_KEY, CALL_ORDER)

@@ -10,7 +10,7 @@ from hearthcast.operators.releases import judged_releases
 from hearthcast.operators.standing import (
     RELEASE_ORDER,
     dated_releases,
-    newest_per_key,
+    last_stated,
     standing_releases,
 )
 from hearthcast.plans.ingest.sheets import sheet_readings
@@ -25,7 +25,7 @@ from hearthcast.sources.tables import read_releases, read_sheets
 def current_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figure that now stands for each region, measure and date, and its release count."""
     releases = dated_releases(read_releases(spark, data_dir)).distinct()
-    return newest_per_key(releases, OBSERVATION_KEY, RELEASE_ORDER, n_releases=F.count("*"))
+    return last_stated(releases, OBSERVATION_KEY, RELEASE_ORDER, n_releases=F.count("*"))
 
 
 def validate_releases(

@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether a query survives large and skewed input."""
 
 import re
+from datetime import datetime
+from itertools import combinations, product
 
 import pytest
 
@@ -10,6 +12,7 @@ from hearthcast.operators.joins import (
     broadcast_if_small,
     semi_join,
 )
+from hearthcast.operators.standing import last_stated
 from hearthcast.plans.evaluation.returns import signal_returns
 from hearthcast.plans.evaluation.scores import prediction_outcomes
 from hearthcast.plans.feed.quality import revision_summary
@@ -65,7 +68,18 @@ def test_outcomes_spread_the_price_panel_once(spark, data_dir, plan_of):
 def test_the_feed_is_reduced_before_its_first_shuffle(spark, data_dir, plan_of):
     plan = plan_of(lag_features(spark, data_dir))
     assert "partial_max_by" in plan[plan.rindex("Exchange") :]
-    assert "footnote" not in plan
+    assert "footnote" not in plan and "SortAggregate" not in plan
+
+
+def test_the_folded_order_ranks_extreme_and_null_times_and_ids(spark):
+    noon = datetime(2020, 9, 27, 12)
+    times = (None, datetime.min, noon, noon.replace(microsecond=1), datetime.max)
+    ascending = enumerate(product(times, (None, -(2**63), 0, 2**63 - 1)))
+    pairs = dict(enumerate(combinations(ascending, 2)))
+    rows = [(key, rank, *order) for key, pair in pairs.items() for rank, order in reversed(pair)]
+    table = small_table(spark, rows, "key int, rank int, at timestamp_ntz, id bigint")
+    found = last_stated(table, ["key"], ("at", "id")).select("key", "rank")
+    assert dict(found.collect()) == {key: later[0] for key, (_, later) in pairs.items()}
 
 
 def test_picking_a_region_reaches_the_scan_and_needs_no_shuffle(spark, data_dir, plan_of):
