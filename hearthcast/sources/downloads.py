@@ -20,7 +20,8 @@ from hearthcast.functions.csv_text import (
     split_lines,
 )
 from hearthcast.functions.dates import utc_clock
-from hearthcast.sources.schemas import DATE_HEADING, REGION_HEADINGS, small_table
+from hearthcast.sources.schemas import DATE_HEADING, REGION_HEADINGS
+from hearthcast.sources.storage import input_files
 
 _FILE_COLUMNS = ("file_id", "file_name", "fetched_at")
 _LINES_PER_BLOCK = 64
@@ -35,8 +36,8 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
     # A scan passes over files of no bytes, which is what a failed download leaves behind.
-    listed = small_table(spark, zip(files.inputFiles()), "uri string")
-    failed = listed.select(_without_scheme("uri")).join(scanned.select("path"), "path", "left_anti")
+    listed = input_files(files).select(_without_scheme("uri"))
+    failed = listed.join(scanned.select("path"), "path", "left_anti")
     name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     return scanned.unionByName(failed, allowMissingColumns=True).select(
         F.xxhash64("path").alias("file_id"),
