@@ -38,14 +38,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     ``labels`` has a ``doc_id`` and a ``label`` of 0 or 1. Other and null labels are ignored, and
     of two that disagree the 1 stands.
     """
-    chosen = (
-        labels.where(F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("label").cast("int").alias("label"))
-        .join(shuffled(docs.select("doc_id")), "doc_id", "left_semi")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .limit(max_rows)
-    )
+    chosen = _first_labels(docs.select("doc_id"), labels, max_rows, seed)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     return (
         rows.join(broadcast_if_small(chosen, max_rows), "doc_id")
@@ -95,3 +88,24 @@ def with_offset(
     so_far = Window.partitionBy(by).orderBy(rank, *order).rowsBetween(Window.unboundedPreceding, 0)
     offset = F.col("range_base") + F.sum(size).over(so_far) - size
     return ranged.join(shuffled(bases), by).select(*rows.columns, offset.alias(name))
+
+
+def _first_labels(ids: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """The labels of the ``max_rows`` labelled ids with the least hash.
+
+    A plain top-k would shuffle every id, and then send each task's best ``max_rows`` to a single
+    one. So only the low end of the hash is searched, and widened until it holds enough.
+    """
+    known = labels.where(F.col("label").isin(0, 1))
+    lot = F.xxhash64(F.lit(seed), "doc_id")
+    share = 2 * max_rows / max(known.count(), 1)
+    while True:
+        drawn = (
+            known.where(lot / 2.0**64 + 0.5 <= share)
+            .groupBy("doc_id")
+            .agg(F.max("label").cast("int").alias("label"))
+            .join(shuffled(ids), "doc_id", "left_semi")
+        )
+        if share >= 1 or drawn.count() >= max_rows:
+            return drawn.orderBy(lot, "doc_id").limit(max_rows)
+        share *= 4
