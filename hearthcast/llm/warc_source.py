@@ -1,8 +1,9 @@
 """A Python data source that reads and writes WARC files, plain or gzipped.
 
 The reader packs small files into partitions and splits large indexed ones. Predicates on the header
-columns are pushed down, and tested before a record's content is touched. With a schema that has
-neither ``payload`` nor ``http_headers``, no content is decoded at all.
+columns are pushed down, and tested before a record's content is touched. Those on the HTTP status
+and media type are tested before a body is decoded. With a schema of WARC headers only, no content
+is decoded at all.
 
 Paths are opened with Arrow's file systems, so they may be local, on HDFS, S3 or GCS.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hearthcast.llm.http_bodies import decoded_body, media_type_of, status_of
 from hearthcast.llm.warc_files import INDEX_SUFFIX, Split, as_uri, plan_partitions
 from hearthcast.llm.warc_records import read_records, record_bytes, split_http
 from hearthcast.sources.schemas import SourceError, ddl
@@ -40,8 +42,10 @@ HEADER_COLUMNS = {
     "content_type": "Content-Type",
 }
 _PLAIN = dict.fromkeys([*HEADER_COLUMNS, "path"], "string") | {"content_length": "bigint"}
-_CONTENT = {"http_headers": "map<string,string>", "payload": "binary"}
-RECORDS = _PLAIN | {"headers": "map<string,string>"} | _CONTENT
+_MESSAGE = {"http_headers": "map<string,string>", "payload": "binary"}
+_CONTENT = _MESSAGE | {"http_status": "int", "media_type": "string", "body": "binary"}
+RECORDS = _PLAIN | {"headers": "map<string,string>"} | _MESSAGE
+_COLUMNS = RECORDS | _CONTENT
 
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
@@ -72,6 +76,10 @@ def read_warc(
     body of an HTTP message, or else the whole content. Empty files and folders give no rows, and a
     damaged file raises ``SourceError``. ``maxPartitionBytes`` sets the size of a partition.
 
+    ``columns`` may also name ``http_status``, ``media_type`` and ``body``, which is the payload
+    with its chunks joined and its compression undone. A body is null if it cannot be decoded, or
+    inflates beyond ``maxBodyBytes`` (128 MB); its row and payload stay.
+
     ``fields`` names further headers to read as text columns, on which predicates are pushed down
     too: ``WARC-IP-Address`` becomes ``warc_ip_address``.
 
@@ -80,9 +88,9 @@ def read_warc(
     """
     register(spark)
     more = {field.lower().replace("-", "_"): "string" for field in fields}
-    if taken := sorted(more.keys() & RECORDS.keys()):
+    if taken := sorted(more.keys() & _COLUMNS.keys()):
         raise ValueError(f"these fields would hide columns of the same name: {taken}")
-    schema = ddl({name: RECORDS[name] for name in [*columns, "path"]} | more)
+    schema = ddl({name: _COLUMNS[name] for name in [*columns, "path"]} | more)
     records = spark.read.format(WarcSource.name()).schema(schema).options(**options).load(path)
     # This makes Spark push down anew for every query, and not reuse the filters of the last one.
     return records.where(F.col("path").isNotNull()).select(*columns, *more)
@@ -131,9 +139,10 @@ class WarcReader(ds.DataSourceReader):
     def __init__(self, schema: StructType, options: Mapping[str, str]) -> None:
         self.schema = to_arrow_schema(schema)
         self.path = as_uri(options["path"])
-        more = {name: name.replace("_", "-") for name in schema.names if name not in RECORDS}
+        more = {name: name.replace("_", "-") for name in schema.names if name not in _COLUMNS}
         self.fields = {name: field.lower() for name, field in (HEADER_COLUMNS | more).items()}
         self.partition_bytes = int(options.get("maxPartitionBytes", 32 << 20))
+        self.body_bytes = int(options.get("maxBodyBytes", 128 << 20))
         self.filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
@@ -148,7 +157,7 @@ class WarcReader(ds.DataSourceReader):
         rows, n_bytes = [], 0
         for row in (row for split in partition.value for row in self._rows(split)):
             rows.append(row)
-            n_bytes += len(row.get("payload", b""))
+            n_bytes += len(row.get("payload", b"")) + len(row.get("body") or b"")
             if n_bytes >= _BATCH_BYTES or len(rows) == _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(rows, self.schema)
                 rows, n_bytes = [], 0
@@ -157,22 +166,28 @@ class WarcReader(ds.DataSourceReader):
 
     def _rows(self, split: Split) -> Iterator[dict[str, Any]]:
         wants_content = not _CONTENT.keys().isdisjoint(self.schema.names)
+        wants_body = "body" in self.schema.names
         file_system, path = fs.FileSystem.from_uri(self.path)[0], split.path
         with io.BufferedReader(file_system.open_input_file(path), 1 << 20) as file:
             try:
                 for headers, content in read_records(file, *split.record_range(file_system)):
                     row = {name: headers.get(field) for name, field in self.fields.items()}
                     row |= {"path": path, "content_length": int(headers["content-length"])}
-                    if not all(_holds(each, row) for each in self.filters):
+                    if wants_content and self._may_pass(row):
+                        row |= _content_columns(headers, content())
+                    if not self._may_pass(row):
                         continue
-                    if wants_content:
-                        is_http = (row["content_type"] or "").lower().startswith("application/http")
-                        block = content()
-                        row |= zip(_CONTENT, split_http(block) if is_http else (None, block))
+                    if wants_body:
+                        stated = row["http_headers"] or {}
+                        row["body"] = decoded_body(stated, row["payload"], self.body_bytes)
                     yield row | {"headers": headers}
             except (SourceError, EOFError, OSError, zlib.error) as error:
                 raise SourceError(f"{path}: {error}") from error
 
+    def _may_pass(self, row: Mapping[str, Any]) -> bool:
+        """Whether the filters hold on the columns that have been read so far."""
+        return all(_holds(each, row) for each in self.filters if _column_of(each) in row)
+
 
 @dataclass
 class WrittenFiles(ds.WriterCommitMessage):
@@ -229,11 +244,26 @@ class WarcWriter(ds.DataSourceArrowWriter):
             yield record_bytes(headers, block or b"", self.compress)
 
 
+def _content_columns(headers: Mapping[str, str], block: bytes) -> dict[str, Any]:
+    is_http = media_type_of(headers) == "application/http"
+    http_headers, payload = split_http(block) if is_http else (None, block)
+    return {
+        "http_headers": http_headers,
+        "payload": payload,
+        "http_status": status_of(http_headers or {}),
+        "media_type": media_type_of(http_headers or headers),
+    }
+
+
+def _column_of(condition: ds.Filter) -> str:
+    return _column_of(condition.child) if isinstance(condition, ds.Not) else condition.attribute[0]
+
+
 def _is_testable(condition: ds.Filter) -> bool:
     if isinstance(condition, ds.Not):
         return _is_testable(condition.child)
     is_known = type(condition) in (*_COMPARISONS, ds.IsNull, ds.IsNotNull)
-    return is_known and condition.attribute[0] not in ("headers", *_CONTENT)
+    return is_known and condition.attribute[0] not in ("headers", "body", *_MESSAGE)
 
 
 def _holds(condition: ds.Filter, row: Mapping[str, Any]) -> bool | None:

@@ -7,13 +7,15 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import datasource as ds
 from pyspark.sql import functions as F
 
 from hearthcast.llm.archiving import archive_index, archive_pages, restore_pages
 from hearthcast.llm.warc_records import record_bytes
-from hearthcast.llm.warc_source import read_warc, write_warc
+from hearthcast.llm.warc_source import WarcReader, read_warc, write_warc
 from hearthcast.sources.schemas import small_table
 from tests.llm.corpus import prose
+from tests.llm.test_http_bodies import in_chunks
 from tests.support import tuples_of
 
 NESTED = "é\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n"
@@ -129,3 +131,25 @@ def test_a_failed_write_shows_no_files(spark, tmp_path):
     with pytest.raises(PySparkException, match="on purpose"):
         write_warc(rows.withColumn("block", block), str(tmp_path))
     assert not list(tmp_path.glob("part-*"))
+
+
+def test_bodies_are_decoded_only_for_the_wanted_status_and_media_type(spark, tmp_path, monkeypatch):
+    head = "HTTP/1.1 {}\r\nContent-Type: {}\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked"
+    stored = b"\r\n\r\n" + in_chunks(gzip.compress(b"<p>a</p>"), 7)
+    kinds = [("200 OK", "Text/HTML; charset=utf-8"), ("404", "text/html"), ("200", "image/png")]
+    blocks = [head.format(*kind).encode() + stored for kind in kinds]
+    http = {"Content-Type": "application/http;msgtype=response"}
+    records = [record_bytes(http, block, True) for block in [*blocks, blocks[0][:-20]]]
+    records.append(record_bytes({"Content-Type": "text/plain"}, b"a", True))
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(records))
+
+    loaded = read_warc(spark, str(tmp_path), ["http_status", "media_type", "body"])
+    wanted = loaded.where("http_status = 200 AND media_type NOT LIKE 'image/%'")
+    assert wanted.collect() == [(200, "text/html", b"<p>a</p>"), (200, "text/html", None)]
+    assert loaded.where("http_status IS NULL").collect() == [(None, "text/plain", b"a")]
+
+    decoded = []
+    monkeypatch.setattr("hearthcast.llm.warc_source.decoded_body", lambda *a: decoded.append(a))
+    reader = WarcReader(loaded.schema, {"path": str(tmp_path)})
+    assert reader.pushFilters([ds.EqualTo(("http_status",), 404)]) == []
+    assert sum(map(len, reader.read(*reader.partitions()))) == len(decoded) == 1
