@@ -7,17 +7,18 @@ short one. The model has a fixed size, and scoring needs no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.arrays import as_matrix
 from hearthcast.llm.batches import Words, as_lines, by_chunks, gram_hashes, unroll
 from hearthcast.llm.factorisation import FEATURES, FactorisationMachine, probabilities
 from hearthcast.llm.keys import labelled_sample
+from hearthcast.llm.model_files import load_model, save_model
 from hearthcast.llm.text import or_empty
 from hearthcast.sources.storage import stage
 
@@ -119,6 +120,18 @@ class QualityModel:
         """The rows that score at least ``threshold``. A model without examples rejects nothing."""
         return docs.where(self.score() >= threshold) if self.n_examples else docs
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder."""
+        facts = asdict(self.space) | {"n_examples": self.n_examples}
+        save_model(spark, folder, type(self), facts, self.parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that :meth:`save` stored."""
+        facts, parameters = load_model(spark, folder, cls)
+        metadata, n_examples = tuple(facts.pop("metadata")), facts.pop("n_examples")
+        return cls(FeatureSpace(metadata, **facts), parameters, n_examples)
+
 
 @dataclass(frozen=True)
 class QualityClassifier:

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthcast.llm.deobfuscation import Deobfuscator
 from hearthcast.llm.keys import document_key, labelled_sample
+from hearthcast.llm.model_files import load_model, save_model
 from hearthcast.llm.text import NON_ALPHANUMERIC, words_of
 from hearthcast.operators.joins import broadcast_if_small
 from hearthcast.sources.schemas import small_table
@@ -69,6 +70,18 @@ class ToxicityModel:
         scored = matches.groupBy("key").agg((1 - F.exp(-total)).alias("score"), terms)
         return scored.select("key.doc_id", "score", "terms")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the hazards and the character model in a new folder."""
+        gram_costs = self.deobfuscator.gram_costs.value
+        save_model(spark, folder, type(self), dict(self.hazards), gram_costs)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that :meth:`save` stored."""
+        hazards, gram_costs = load_model(spark, folder, cls)
+        deobfuscator = Deobfuscator(spark.sparkContext.broadcast(gram_costs))
+        return cls(deobfuscator, {term: tuple(pair) for term, pair in hazards.items()})
+
 
 @dataclass(frozen=True)
 class ToxicityClassifier:

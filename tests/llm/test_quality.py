@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from hearthcast.llm.factorisation import FactorisationMachine, loss_gradient, margins
-from hearthcast.llm.quality import FeatureSpace, QualityClassifier
+from hearthcast.llm.quality import FeatureSpace, QualityClassifier, QualityModel
 from tests.llm.corpus import ODD_ROWS, by_id, documents, labels, prose
 from tests.support import tuples_of
 
@@ -94,3 +94,10 @@ def test_without_labels_nothing_is_rejected(spark, docs):
     model = CLASSIFIER.fit(docs, labels(spark, {}))
     assert {row.score for row in model.scores(docs).collect()} == {0.5}
     assert model.keep_good(docs).count() == docs.count()
+
+
+def test_a_stored_model_scores_like_the_fitted_one(spark, docs, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = QualityModel.load(spark, f"{tmp_path}/model")
+    assert (loaded.space, loaded.n_examples) == (model.space, model.n_examples)
+    assert tuples_of(loaded.scores(docs)) == tuples_of(model.scores(docs))

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthcast.llm.deobfuscation import _viterbi
-from hearthcast.llm.toxicity import ToxicityClassifier
+from hearthcast.llm.quality import QualityModel
+from hearthcast.llm.toxicity import ToxicityClassifier, ToxicityModel
+from hearthcast.sources.schemas import SourceError
 from tests.llm.corpus import ODD_ROWS, by_id, documents, labels, prose
 
 INSULTS = ("idiot", "stupid", "loser", "fool")
@@ -94,3 +96,11 @@ def test_odd_rows_are_harmless(spark, model):
 def test_without_toxic_examples_every_score_is_zero(spark, docs):
     model = ToxicityClassifier().fit(docs.limit(0), labels(spark, {}))
     assert {row.score for row in model.scores(docs).collect()} == {0}
+
+
+def test_a_stored_model_scores_alike_and_is_not_taken_for_another_kind(spark, model, tmp_path):
+    folder, docs = f"{tmp_path}/model", documents(spark, enumerate(DISGUISES))
+    model.save(spark, folder)
+    assert by_id(ToxicityModel.load(spark, folder).scores(docs)) == by_id(model.scores(docs))
+    with pytest.raises(SourceError, match="no QualityModel"):
+        QualityModel.load(spark, folder)
