@@ -3,10 +3,16 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which
 holds the labels and the benchmark. Its result is written to the shared folder before the next one
 starts, so a lost executor never costs more than part of one stage.
+
+Run it with ``spark-submit corpus_pipeline.py <data folder> <output folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +21,10 @@ from hearthcast.llm.mixing import BlockMixer
 from hearthcast.llm.queries import N_SHARDS, cyclic_weights, quality_model
 from hearthcast.llm.sharding import assign_shards
 from hearthcast.llm.simhash import SimHash
-from hearthcast.llm.tables import read_benchmark, read_documents
-from hearthcast.sources.storage import stage
+from hearthcast.llm.stages import run_stages
+from hearthcast.llm.tables import read_benchmark
+from hearthcast.session import build_session
+from hearthcast.sources.storage import working_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +71,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sharded training mix of the folder's documents.
 
     Every stage carries extra columns along, whatever their names, and passes on an empty table.
+
+    With an ``output_dir`` every stage's result is kept there, and a run that was stopped goes on
+    with the first stage that it had not finished.
     """
-    docs = read_documents(spark, sf_dir)
-    for name, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, output_dir or working_folder(spark, "pipeline"))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and log where each stage's rows are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input_dir", help="folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="folder for the result of every stage")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hearthcast").setLevel(logging.INFO)
+    run(SparkSession.getActiveSession() or build_session(), options.input_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
