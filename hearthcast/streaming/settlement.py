@@ -12,7 +12,6 @@ from hearthcast.operators.joins import shuffled
 from hearthcast.operators.macro import DailyMacro
 from hearthcast.operators.metrics import is_correct
 from hearthcast.operators.standing import CALL_ORDER, standing_calls, standing_releases
-from hearthcast.operators.timejoins import one_measure
 from hearthcast.settings import CALL_KEY, HORIZON_WEEKS, LABEL, ROW_KEY
 from hearthcast.sources import schemas
 from hearthcast.sources.feeds import reading_store, staged_macro
@@ -60,26 +59,37 @@ class CallSettlement(StreamJob):
         years = {year - back for year in self.prices.touched(batch_no) for back in (0, 1)}
         years.update(self.calls.touched(batch_no))
 
-        # A price bears on the calls of its own week, and on those made one horizon earlier.
-        weeks = F.explode(F.array("obs_date", F.date_sub("obs_date", _HORIZON_DAYS)))
-        repriced = self.prices.read_batch(batch_no).select("region_id", weeks.alias("obs_date"))
-        news = repriced.union(self.calls.read_batch(batch_no).select(*ROW_KEY))
-        calls = self.calls.read(years=years).join(shuffled(news), list(ROW_KEY), "left_semi")
-        readings = self.prices.read(years=years | {year + 1 for year in years})
-        self.settled.upsert(self._settle(calls, readings), batch_no)
+        calls = self.calls.read(years=years, dealt_by=ROW_KEY, with_batch=True)
+        # With a region's prices in one task, they are paired before they are shuffled again.
+        years |= {year + 1 for year in years}
+        readings = self.prices.read(years=years, dealt_by=["region_id"], with_batch=True)
+        self.settled.upsert(self._settle(calls, readings, batch_no), batch_no)
 
     def result(self) -> DataFrame:
         return self.settled.read()
 
-    def _settle(self, calls: DataFrame, readings: DataFrame) -> DataFrame:
-        prices = with_real_prices(self.macro.attach(one_measure(readings, "price")))
-        then = prices.select(*ROW_KEY, "adj_price")
-        later = then.toDF("region_id", "target_date", "next_quarter")
+    def _settle(self, calls: DataFrame, readings: DataFrame, batch_no: int) -> DataFrame:
+        """The verdicts on those calls for which this batch brought the call or either price."""
+        is_news = F.col("batch_no") == batch_no
+        nominal = readings.select(*ROW_KEY, "batch_no", F.col("reading").alias("price"))
+        # A price bears on the calls of its own week, and on those made one horizon earlier.
+        days_back, price = F.col("days_back"), F.col("adj_price")
+        pairs = (
+            with_real_prices(self.macro.attach(nominal))
+            .withColumn("days_back", F.explode(F.lit([0, _HORIZON_DAYS])))
+            .withColumn("obs_date", F.date_sub("obs_date", days_back))
+            .groupBy(*ROW_KEY)
+            .agg(
+                F.max(F.when(days_back == 0, price)).alias("adj_price"),
+                F.max(F.when(days_back > 0, price)).alias("next_quarter"),
+                F.bool_or(is_news).alias("is_repriced"),
+            )
+        )
         status = F.when(is_correct(), "correct").when(~is_correct(), "wrong").otherwise("open")
         return (
-            calls.withColumn("target_date", F.date_add("obs_date", _HORIZON_DAYS))
-            .join(shuffled(then), list(ROW_KEY), "left")
-            .join(shuffled(later), ["region_id", "target_date"], "left")
+            calls.join(shuffled(pairs), list(ROW_KEY), "left")
+            .where(is_news | F.col("is_repriced"))
+            .withColumn("target_date", F.date_add("obs_date", _HORIZON_DAYS))
             .withColumns({"prediction": call_up(), LABEL: direction("adj_price", "next_quarter")})
             .withColumn("status", status)
         )
