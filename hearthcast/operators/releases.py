@@ -88,19 +88,23 @@ def revisions_by_series(releases: DataFrame) -> DataFrame:
 
 
 def _chain(runs: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Join each key's consecutive runs of releases into one, counting changes at the seams."""
+    """Join each key's consecutive runs of releases into one, counting changes at the seams.
+
+    The totals run along the sorted rows, so a task keeps no table of its keys beside the sort.
+    """
     in_order = Window.partitionBy(*keys).orderBy(*order)
-    changes_at_seam = F.col("opening") != F.lag("closing").over(in_order)
-    return (
-        runs.withColumns({"run_no": F.row_number().over(in_order), "changed": changes_at_seam})
-        .groupBy(*keys)
-        .agg(
-            F.min_by("opening", "run_no").alias("opening"),
-            F.max_by("closing", "run_no").alias("closing"),
-            F.sum("n_releases").alias("n_releases"),
-            (F.sum("n_changes") + F.count_if("changed")).alias("n_changes"),
-        )
-    )
+    seams = {
+        "changed": F.col("opening") != F.lag("closing").over(in_order),
+        "is_last": F.lead("n_releases").over(in_order).isNull(),
+    }
+    running = so_far(in_order)
+    totals = {
+        "opening": F.first("opening").over(running),
+        "n_releases": F.sum("n_releases").over(running),
+        "n_changes": F.sum("n_changes").over(running) + F.count_if("changed").over(running),
+    }
+    chained = runs.withColumns(seams).withColumns(totals)
+    return chained.where("is_last").select(*keys, "closing", *totals)
 
 
 def knowledge_updates(releases: DataFrame, weeks: Sequence[date]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Properties of the physical plans that decide whether a query survives large and skewed input."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 from itertools import combinations, product
 
 import pytest
@@ -12,6 +12,7 @@ from hearthcast.operators.joins import (
     broadcast_if_small,
     semi_join,
 )
+from hearthcast.operators.releases import revisions_by_series
 from hearthcast.operators.standing import last_stated
 from hearthcast.plans.evaluation.returns import signal_returns
 from hearthcast.plans.evaluation.scores import prediction_outcomes
@@ -21,7 +22,7 @@ from hearthcast.plans.ingest.sheets import national_series
 from hearthcast.plans.inputs import standard_features
 from hearthcast.plans.panel.audits import label_audit
 from hearthcast.sources.downloads import SeriesFiles
-from hearthcast.sources.schemas import DOWNLOADS, ddl, small_table
+from hearthcast.sources.schemas import DOWNLOADS, RELEASES, ddl, small_table
 from hearthcast.sources.tables import read_sources
 from tests.support import assert_same_table, defined
 
@@ -113,3 +114,13 @@ def test_a_hot_observation_is_split_over_tasks_without_losing_a_change(spark, od
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     summary = revision_summary(session, odd_dir).toArrow()
     assert_same_table(summary, defined("revision_summary", odd_dir))
+
+
+def test_revisions_are_chained_without_a_hash_table_of_observations(spark, plan_of):
+    readings = enumerate([1.0, 2.0, 2.0, 1.5])
+    rows = [(no, 1, "rent", date(2020, 1, 31), datetime(2020, 3, 1), each) for no, each in readings]
+    names = ("release_id", "region_id", "measure", "obs_date", "published_at", "reading")
+    releases = small_table(spark, rows * 2, ddl({name: RELEASES[name] for name in names}))
+    summary = revisions_by_series(releases)
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*obs_date.*functions=\[\w", plan_of(summary))
+    assert tuple(summary.first()) == (1, "rent", 1, 4, 2, 1, 0.5)
