@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.operators.joins import shuffled
@@ -17,6 +17,7 @@ from hearthcast.plans.inputs import standard_features
 from hearthcast.settings import LABEL, ROW_KEY
 from hearthcast.sources import storage
 from hearthcast.sources.keyed_table import DELETED, KeyedTable
+from hearthcast.sources.schemas import Layout
 from hearthcast.sources.tables import read_sources
 
 QUARTER_DAYS = 91
@@ -25,18 +26,33 @@ QUARTER_DAYS = 91
 def refresh(table: KeyedTable, rows: DataFrame) -> int:
     """Make ``table`` equal ``rows`` by writing only the differences. Returns the batch number."""
     keys = list(table.keys)
-    values = F.struct(*(name for name in table.layout if name not in keys))
+    values = {name: kind for name, kind in table.layout.items() if name not in keys}
+    stored = table.read().select(*keys, _digest(values).alias("old"))
     changes = (
-        rows.select(*keys, values.alias("new"))
-        .join(shuffled(table.read().select(*keys, values.alias("old"))), keys, "full")
-        .where(~F.col("new").eqNullSafe(F.col("old")))
-        .select(*keys, "new.*", F.col("new").isNull().alias(DELETED))
+        rows.select(*keys, *values, F.lit(False).alias(DELETED))
+        .join(shuffled(stored), keys, "full")
+        .withColumn(DELETED, F.col(DELETED).isNull())
+        .where(F.col(DELETED) | ~_digest(values).eqNullSafe(F.col("old")))
     )
     batch_no = table.next_batch()
     table.upsert(changes, batch_no)
     return batch_no
 
 
+def _digest(layout: Layout) -> Column:
+    """128 bits that stand for a row's values, so that the stored ones need not be shuffled.
+
+    Spark's hash passes over nulls. They are hashed as flags, and nested values as JSON too.
+    """
+    parts = []
+    for name, kind in layout.items():
+        value = F.col(name).cast(kind)
+        parts += [value.isNull(), value]
+        if "<" in kind:
+            parts.append(F.to_json(value))
+    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))
+
+
 def refresh_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days_back: int = QUARTER_DAYS
 ) -> DataFrame:
