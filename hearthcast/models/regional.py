@@ -6,12 +6,10 @@ date, so the calendar bounds every group, and the work grows only by the number
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from hearthcast.functions.numeric import call_up
 from hearthcast.functions.scores import CELLS, score_columns
 from hearthcast.models.forest import RandomForest, forests_to_grow
 from hearthcast.models.growth import Binned, Limits, grow_forest
+from hearthcast.models.small_forests import Recipe, SmallForests
 from hearthcast.models.trees import Trees
 from hearthcast.operators.folds import is_trainable, slice_rows
 from hearthcast.settings import LABEL, PREDICTORS, ROW_KEY, Schedule
@@ -31,11 +30,11 @@ _TRIAL_SCHEMA = "region_id bigint, n_rows bigint, n_valid bigint, candidate_no i
 )
 
 
-def _grower(forest: RandomForest, n_predictors: int) -> Callable[[Binned], pa.Table]:
-    """The function that grows a forest on all of one region's training rows."""
+def _recipe(forest: RandomForest, n_predictors: int) -> Recipe:
+    """How to grow a forest on all of one region's training rows."""
     n_tried = forest.n_tried(n_predictors)
     limits = Limits(forest.max_depth, n_tried, forest.min_leaf, forest.min_split)
-    return partial(grow_forest, n_trees=forest.n_trees, limits=limits, seed=forest.seed)
+    return Recipe(forest.n_trees, limits, forest.seed)
 
 
 def backtest_by_region(
@@ -45,7 +44,7 @@ def backtest_by_region(
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Walk forward through each region's own rows, with a fresh forest per region and fold."""
-    grow = _grower(forest, len(predictors))
+    recipe = _recipe(forest, len(predictors))
 
     def walk_forward(region: pd.DataFrame) -> pd.DataFrame:
         region = region.sort_values("obs_date")
@@ -57,7 +56,7 @@ def backtest_by_region(
             train = trainable[trainable < first - schedule.gap]
             test = slice(first, first + schedule.step)
             if len(train):
-                trees = Trees.of(grow(Binned.of(x[train], label[train])))
+                trees = Trees.of(grow_forest(Binned.of(x[train], label[train]), *recipe))
                 filled = np.where(np.isnan(x[test]), np.median(x[train], axis=0), x[test])
                 p_up = trees.leaf_values(filled).mean(axis=0)
                 tested = region.iloc[test][[*ROW_KEY, LABEL]]
@@ -76,21 +75,20 @@ def tune_by_region(
 ) -> DataFrame:
     """Each region's best candidate on time-ordered splits of its own first training window."""
     grown, sources = forests_to_grow(candidates, len(predictors))
-    growers = [_grower(forest, len(predictors)) for forest in grown]
-    prunings = [(no, each.min_split) for each, no in zip(candidates, sources)]
+    forests = SmallForests([_recipe(forest, len(predictors)) for forest in grown])
+    prunings = [(forests.span(no), each.min_split) for each, no in zip(candidates, sources)]
     n_splits = schedule.n_splits
     gap = schedule.gap
 
-    def validate(train: Binned, x: np.ndarray, label: np.ndarray) -> pd.DataFrame:
-        nodes = [grow(train) for grow in growers]
-        leaves = {(no, bar): Trees.of(nodes[no], bar).leaf_values(x) for no, bar in set(prunings)}
-        p_up = [leaves[pruning].mean(axis=0) for pruning in prunings]
+    def validate(train: Binned, x: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
+        leaves = forests.grow(train).pruned_values(x, {bar for _, bar in prunings})
+        p_up = [leaves[bar][trees].mean(axis=0) for trees, bar in prunings]
         calls = np.array(p_up) > 0.5
         counts = {
             cell: ((label == actual) & (calls == called)).sum(axis=1)
             for cell, (actual, called) in CELLS.items()
         }
-        return pd.DataFrame({"candidate_no": range(len(candidates))} | counts)
+        return {"candidate_no": np.arange(len(prunings))} | counts
 
     def try_candidates(key: tuple, region: pd.DataFrame) -> pd.DataFrame:
         region = region.sort_values("obs_date")
@@ -105,7 +103,8 @@ def tune_by_region(
             train = slice(first - gap)
             valid = slice(first, first + n_valid)
             trials.append(validate(Binned.of(x[train], label[train]), x[valid], label[valid]))
-        return pd.concat(trials).assign(region_id=key[0], n_rows=n_rows, n_valid=n_valid)
+        counts = {name: np.concatenate([trial[name] for trial in trials]) for name in trials[0]}
+        return pd.DataFrame(counts | {"region_id": key[0], "n_rows": n_rows, "n_valid": n_valid})
 
     window = slice_rows(rows.select(*ROW_KEY, LABEL, *predictors), stop=schedule.start - gap)
     regions = window.where(is_trainable(predictors)).groupBy("region_id")
