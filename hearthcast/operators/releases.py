@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthcast.concurrency import tasks_for
 from hearthcast.functions.dates import date_array, week_end
 from hearthcast.functions.numeric import finite, relative_change
 from hearthcast.functions.series import in_time_order, so_far
@@ -107,12 +108,18 @@ def _chain(runs: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return chained.where("is_last").select(*keys, "closing", *totals)
 
 
-def knowledge_updates(releases: DataFrame, weeks: Sequence[date]) -> DataFrame:
+def knowledge_updates(
+    releases: DataFrame, weeks: Sequence[date], n_tasks: int | None = None
+) -> DataFrame:
     """The freshest known figure of each series, on those of ``weeks`` that brought news of it.
 
     A release is known once it is both observed and published. Among the known ones the latest
     observation wins, so revising an old date never displaces a newer one.
+
+    The work is dealt over ``n_tasks`` tasks, by default as many as the feed's size calls for. Each
+    input split's news is reduced on its own first, so a much restated week fills no single task.
     """
+    n_tasks = n_tasks or tasks_for(releases.sparkSession, releases.count())
     known_from = F.greatest("obs_date", F.col("published_at").cast("date"))
     figure = F.struct("obs_date", *RELEASE_ORDER, "reading")
     by_week = in_time_order(*SERIES_KEY, time="known_on")
@@ -120,10 +127,15 @@ def knowledge_updates(releases: DataFrame, weeks: Sequence[date]) -> DataFrame:
         dated_releases(releases)
         .where(F.col("reading").isNotNull() & F.col("measure").isin(*MEASURES))
         .where(known_from <= F.lit(max(weeks, default=None)).cast("date"))
-        .groupBy(*SERIES_KEY, _first_week_from(known_from, weeks).alias("known_on"))
+        .withColumn("known_on", _first_week_from(known_from, weeks))
+        .withColumn("split", F.spark_partition_id())
+        .repartition(n_tasks, *SERIES_KEY, "split")
+        .groupBy(*SERIES_KEY, "split", "known_on")
         .agg(F.max(figure).alias("news"))
-        .repartition("region_id")
+        .repartition(n_tasks, "region_id")
         .withColumn("freshest", F.max("news").over(so_far(by_week)))
+        .withColumn("next_news_on", F.lead("known_on").over(by_week))
+        .where(~F.col("known_on").eqNullSafe(F.col("next_news_on")))
         .select(*SERIES_KEY, "known_on", "freshest.*")
     )
 
