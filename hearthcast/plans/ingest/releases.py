@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.concurrency import tasks_for
 from hearthcast.operators.joins import shuffled
 from hearthcast.operators.releases import judged_releases
 from hearthcast.operators.standing import (
@@ -35,7 +36,9 @@ def validate_releases(
 
     Returns the quarantine, with a reason for each release.
     """
-    releases = read_releases(spark, data_dir)
+    feed = read_releases(spark, data_dir)
+    # Nearly all releases differ, so merging copies before the shuffle would hold a whole split.
+    releases = feed.repartition(tasks_for(spark, feed.count()), "release_id")
     with storage.cached(judged_releases(releases)) as judged:
         parts = {
             "accepted_releases": judged.where(F.col("reason").isNull()).select(*releases.columns),
