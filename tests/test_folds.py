@@ -100,3 +100,14 @@ def test_the_cascade_prefers_past_then_future_then_median(spark):
 
 def test_the_cascade_drops_rows_that_nothing_can_fill(spark):
     assert fill_in_cascade(weekly(spark, x=[1], y=[None]), ["x", "y"]).count() == 0
+
+
+def test_the_cascade_carries_only_predictors_with_gaps_inside_a_region(spark, capsys):
+    first = weekly(spark, 1, whole=[1, 2], patchy=[None, 3], absent=[4, 6])
+    second = weekly(spark, 2, whole=[7], patchy=[8], absent=[None])
+    filled = fill_in_cascade(first.union(second), ["whole", "patchy", "absent"])
+    filled.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("last(") == plan.count("last(patchy") == 1
+    found = by_week(filled)
+    assert (found["whole"], found["patchy"], found["absent"]) == ([1, 2, 7], [3, 3, 8], [4, 6, 5])
