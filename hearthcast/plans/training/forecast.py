@@ -9,6 +9,7 @@ from hearthcast.models.forecaster import DEFAULT_ENSEMBLE, Forecaster, ModelStor
 from hearthcast.models.history import History
 from hearthcast.models.voting import SoftVote
 from hearthcast.operators.features import priced
+from hearthcast.operators.standing import latest_candidates
 from hearthcast.plans.inputs import past_only_features
 from hearthcast.settings import HORIZON_WEEKS
 from hearthcast.sources import storage
@@ -53,5 +54,6 @@ def latest_forecast(
         forecasts = small_table(spark, [], ddl(layout))
     else:
         target_date = F.date_add("obs_date", 7 * HORIZON_WEEKS)
-        forecasts = forecaster.forecast_latest(history.rows).withColumn("target_date", target_date)
+        last_weeks = latest_candidates(history.rows, "region_id")
+        forecasts = forecaster.forecast_latest(last_weeks).withColumn("target_date", target_date)
     return storage.write_table(forecasts.select(*layout), folder, "latest_forecast")
